@@ -12,6 +12,10 @@ def add_seconds(ts: Column, seconds) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(seconds * MICROS)))
 
 
+def add_seconds_col(ts: Column, seconds: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(ts) + (seconds * F.lit(MICROS)).cast("long"))
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """later - earlier in seconds, exact to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS))

@@ -187,3 +187,16 @@ def largest_payloads(processed: DataFrame, top: int = 100) -> DataFrame:
     df = processed.filter(F.col("data").isNotNull())
     out = top_k(df, [F.col("data_size_bytes").desc(), F.col("msg_id").asc()], top)
     return out.select("rank", "msg_id", "event_type", "source", "data_size_bytes")
+
+
+def heavy_hitters(df: DataFrame, period: str, item: str, share: float) -> DataFrame:
+    """Items holding at least ``share`` of a period's rows, with their counts.
+
+    Counts come from a partial (map-side) aggregation per (period, item), so
+    a hot item costs one combined row per partition; the threshold is
+    applied against the period total, a tiny per-period table.
+    """
+    per = df.groupBy(period, item).agg(F.count(F.lit(1)).alias("estimate"))
+    totals = df.groupBy(period).agg(F.count(F.lit(1)).alias("day_messages"))
+    out = per.join(F.broadcast(totals), period)
+    return out.filter(F.col("estimate") >= F.lit(share) * F.col("day_messages"))

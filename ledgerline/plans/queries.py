@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from ..functions import jsontext, rules
 from ..operators import dedup as D
+from ..operators import delivery as DV
+from ..operators import dlq as Q_DLQ
+from ..operators import alerts as AL
+from ..operators import metrics as MT
+from ..operators import series as SR
+from ..operators import retry as RY
 from ..operators import reports as R
 from ..operators import routing as RT
 from ..operators import transform as TR
 from ..session import work_dir
 from ..sources import events as EV
+from ..sources import tables as TB
 from ..sources.tables import load
 
 
@@ -156,3 +163,303 @@ def payload_size_stats(spark, data_dir):
 
 def largest_payloads(spark, data_dir, top: int = 100):
     return R.largest_payloads(processed_events(spark, data_dir), top)
+
+
+# ---- deliveries, latency and pending work ------------------------------------------
+
+
+
+def recover_pending(spark, data_dir):
+    return DV.recover_pending(TB.deliveries(spark, data_dir), TB.messages(spark, data_dir), route_events(spark, data_dir))
+
+
+def pending_by_consumer(spark, data_dir):
+    return DV.pending_by_consumer(recover_pending(spark, data_dir))
+
+
+def redelivery_stats(spark, data_dir):
+    return DV.redelivery_stats(TB.deliveries(spark, data_dir))
+
+
+def consumer_throughput(spark, data_dir):
+    return DV.consumer_throughput(TB.deliveries(spark, data_dir))
+
+
+def lookup_messages(spark, data_dir):
+    dl = load(spark, data_dir, "dead_letters").select("dlq_id", "original_id")
+    out = EV.lookup_messages(dl, _raw(spark, data_dir))
+    return out.select("dlq_id", "original_id", "found", "arrival_ts", "stream", "fields_json")
+
+
+# ---- retries and dead letters -------------------------------------------------------
+
+def retry_decisions(spark, data_dir):
+    out = RY.retry_decisions(TB.attempts(spark, data_dir))
+    return out.select(
+        "attempt_id", "msg_id", "worker", "error_type", "error_message", "retry_count", "decision", "backoff_seconds"
+    )
+
+
+def backoff_schedule(spark, data_dir):
+    return RY.backoff_schedule(TB.attempts(spark, data_dir))
+
+
+def dead_letter_envelopes(spark, data_dir):
+    out = RY.dead_letter_envelopes(ledger(spark, data_dir), TB.attempts(spark, data_dir))
+    return out.select(
+        "original_id", "original_stream", "event_data", "error_type", "error_message", "retry_count",
+        "dead_lettered_at", "metric_type",
+    )
+
+
+def _dlq(spark, data_dir):
+    return load(spark, data_dir, "dead_letters"), load(spark, data_dir, "dlq_replays")
+
+
+def current_dead_letters(spark, data_dir):
+    return Q_DLQ.current_dead_letters(*_dlq(spark, data_dir))
+
+
+def list_dead_letters(spark, data_dir, n: int = 100):
+    return Q_DLQ.list_dead_letters(current_dead_letters(spark, data_dir), n)
+
+
+def dead_letter_count(spark, data_dir):
+    return Q_DLQ.dead_letter_count(current_dead_letters(spark, data_dir))
+
+
+def replay_dead_letters(spark, data_dir):
+    return Q_DLQ.replay_dead_letters(*_dlq(spark, data_dir))
+
+
+def replay_audit(spark, data_dir):
+    return Q_DLQ.replay_audit(*_dlq(spark, data_dir))
+
+
+def dead_lettered_counts(spark, data_dir):
+    return Q_DLQ.dead_lettered_counts(load(spark, data_dir, "dead_letters"))
+
+
+def dlq_hourly_tier(spark, data_dir):
+    return Q_DLQ.dlq_hourly_tier(load(spark, data_dir, "dead_letters"))
+
+
+def dlq_age_report(spark, data_dir):
+    dl, rp = _dlq(spark, data_dir)
+    return Q_DLQ.dlq_age_report(Q_DLQ.current_dead_letters(dl, rp), dl, rp)
+
+
+def dlq_error_breakdown(spark, data_dir):
+    return Q_DLQ.dlq_error_breakdown(*_dlq(spark, data_dir))
+
+
+REPLAY_SEQ_BASE = 1 << 62
+
+
+def replay_roundtrip(spark, data_dir):
+    """Route replayed dead letters together with the log, each after a release of its content."""
+    new = replay_dead_letters(spark, data_dir)
+    new_raw = new.select(
+        F.col("new_msg_id").alias("msg_id"), F.col("target_stream").alias("stream"), "arrival_ts",
+        (F.lit(REPLAY_SEQ_BASE) + F.col("request_id")).alias("seq"), F.to_json("fields").alias("fields_json"),
+    )
+    combined = _raw(spark, data_dir).unionByName(new_raw)
+    releases = new.select("fingerprint", F.col("arrival_ts").alias("released_at"))
+    led = RT.full_ledger(combined, releases=releases)
+    out = new.select("dlq_id", F.col("new_msg_id").alias("msg_id")).join(led, "msg_id")
+    done = F.col("outcome") == "processed"
+    return out.select(
+        "dlq_id", "outcome", "metric_type", F.when(done, F.col("category")).alias("category"),
+        F.when(done, F.col("priority")).alias("priority"),
+    )
+
+
+def error_failures(spark, data_dir) -> DataFrame:
+    """Every failure with its labels and time: ledger failures and failed attempts."""
+    led = route_events(spark, data_dir)
+    from_ledger = led.filter(F.col("outcome") == "failed").select(
+        "metric_type", "error_type", F.col("arrival_ts").alias("at")
+    )
+    att = TB.attempts(spark, data_dir).filter(F.col("error_type").isNotNull())
+    labels = led.select("msg_id", "metric_type")
+    from_attempts = att.join(labels, "msg_id", "left").select(
+        F.coalesce("metric_type", F.lit("unknown")).alias("metric_type"), "error_type", F.col("finished_at").alias("at")
+    )
+    return from_ledger.unionByName(from_attempts)
+
+
+def error_counts(spark, data_dir):
+    return error_failures(spark, data_dir).groupBy("metric_type", "error_type").agg(F.count(F.lit(1)).alias("count"))
+
+
+def message_lifecycle(spark, data_dir):
+    """One trace row per message across deliveries, attempts, ledger and dead letters."""
+    led = route_events(spark, data_dir).select("msg_id", "arrival_ts", "outcome")
+    pm = DV.per_message(TB.deliveries(spark, data_dir)).select(
+        "msg_id", "deliveries", "first_delivered_at", F.col("first_ack.acked_at").alias("first_acked_at")
+    )
+    att = (
+        TB.attempts(spark, data_dir).filter(F.col("error_type").isNotNull())
+        .groupBy("msg_id").agg(F.count(F.lit(1)).cast("int").alias("failed_attempts"))
+    )
+    dl, rp = _dlq(spark, data_dir)
+    named = rp.select("dlq_id").distinct().withColumn("_named", F.lit(True))
+    dls = (
+        dl.join(named, "dlq_id", "left")
+        .groupBy(F.col("original_id").alias("msg_id"))
+        .agg(F.count(F.lit(1)).cast("int").alias("dead_letters"), F.max(F.coalesce("_named", F.lit(False))).alias("replay_requested"))
+    )
+    out = led.join(pm, "msg_id", "left").join(att, "msg_id", "left").join(dls, "msg_id", "left")
+    return out.select(
+        "msg_id", "arrival_ts", "outcome",
+        F.coalesce("deliveries", F.lit(0)).alias("deliveries"), "first_delivered_at", "first_acked_at",
+        F.coalesce("failed_attempts", F.lit(0)).alias("failed_attempts"),
+        F.coalesce("dead_letters", F.lit(0)).alias("dead_letters"),
+        F.coalesce("replay_requested", F.lit(False)).alias("replay_requested"),
+    )
+
+
+# ---- latency -------------------------------------------------------------------
+
+def processing_latency(spark, data_dir):
+    return DV.processing_latency(route_events(spark, data_dir), TB.deliveries(spark, data_dir))
+
+
+def latency_histogram(spark, data_dir):
+    return MT.latency_histogram(processing_latency(spark, data_dir))
+
+
+def histogram_quantile(spark, data_dir):
+    lat = processing_latency(spark, data_dir).withColumn("hour", F.date_trunc("hour", "acked_at"))
+    out = MT.histogram_quantile(lat, ["metric_type", "hour"], 0.95)
+    return out.select("metric_type", "hour", "messages", F.col("p").alias("p95"))
+
+
+PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+
+
+def ack_latency_percentiles(spark, data_dir):
+    lat = DV.end_to_end_latency(route_events(spark, data_dir), TB.deliveries(spark, data_dir))
+    lat = lat.withColumn("day", F.to_date("arrival_ts"))
+    out = MT.exact_percentiles(lat, ["metric_type", "day"], "latency", PERCENTILES)
+    return out.select("metric_type", "day", "messages", "p50", "p95", "p99")
+
+
+def latency_quantiles_approx(spark, data_dir):
+    lat = DV.end_to_end_latency(route_events(spark, data_dir), TB.deliveries(spark, data_dir))
+    lat = lat.withColumn("hour", F.date_trunc("hour", "arrival_ts"))
+    out = MT.approx_percentiles(lat, ["metric_type", "hour"], "latency", PERCENTILES)
+    return out.select("metric_type", "hour", "messages", "p50", "p95", "p99")
+
+
+# ---- series ----------------------------------------------------------------------
+
+# End of the reporting period for fleet series and worker uptime.
+PERIOD_END = "2025-03-31 00:00:00"
+
+
+def backlog_series(spark, data_dir):
+    return SR.backlog_series(TB.messages(spark, data_dir), TB.deliveries(spark, data_dir))
+
+
+def active_worker_series(spark, data_dir, period_end: str = PERIOD_END):
+    return SR.active_worker_series(load(spark, data_dir, "worker_events"), period_end)
+
+
+def sample_series(spark, data_dir):
+    return SR.sample_series(route_events(spark, data_dir), rules.OUTCOMES)
+
+
+def counter_rate(spark, data_dir):
+    return SR.counter_rate(error_failures(spark, data_dir), ["metric_type", "error_type"])
+
+
+def throughput_series(spark, data_dir):
+    return SR.throughput_series(TB.messages(spark, data_dir), TB.deliveries(spark, data_dir))
+
+
+def worker_uptime(spark, data_dir, period_end: str = PERIOD_END):
+    return SR.worker_uptime(load(spark, data_dir, "worker_events"), period_end)
+
+
+# ---- alerts ------------------------------------------------------------------------
+
+def sustained_alerts(spark, data_dir, threshold: float = 1000, hold_s: int = 300):
+    s = backlog_series(spark, data_dir).filter(F.col("backlog") > threshold).withColumn("value", F.col("backlog"))
+    out = AL.run_ticks(s, [], hold_s)
+    return out.select("tick", "value", "active_since", "state")
+
+
+def alert_backlog(spark, data_dir):
+    s = backlog_series(spark, data_dir)
+    out = None
+    for rule in (AL.BACKLOG_HIGH, AL.BACKLOG_CRITICAL):
+        r = AL.rule_runs(s, [], "backlog", rule)
+        out = r if out is None else out.unionByName(r)
+    return out.select("alert", "severity", "active_since", "last_true_tick", "firing_since", "peak")
+
+
+def alert_error_rate(spark, data_dir):
+    rate = counter_rate(spark, data_dir)
+    out = AL.rule_runs(rate, ["metric_type", "error_type"], "rate", AL.HIGH_ERROR_RATE)
+    return out.select(
+        "metric_type", "error_type", "active_since", "last_true_tick", "firing_since", F.col("peak").alias("peak_rate")
+    )
+
+
+def dlq_growth(spark, data_dir, range_s: int = 3600):
+    dl = Q_DLQ.typed(load(spark, data_dir, "dead_letters"))
+    d = dl.select(Q_DLQ.event_metric_type(F.col("event_data")).alias("metric_type"), F.col("dead_lettered_at").alias("at"))
+    return SR.counter_rate(d.filter(F.col("at").isNotNull()), ["metric_type"], range_s)
+
+
+def alert_dlq_growth(spark, data_dir):
+    out = AL.rule_runs(dlq_growth(spark, data_dir), ["metric_type"], "increase", AL.DLQ_GROWING)
+    return out.select(
+        "metric_type", "active_since", "last_true_tick", "firing_since", F.col("peak").alias("peak_increase")
+    )
+
+
+def alert_no_workers(spark, data_dir):
+    s = active_worker_series(spark, data_dir)
+    out = AL.rule_runs(s, [], "active", AL.NO_WORKERS, op="==")
+    return out.select("active_since", "last_true_tick", "firing_since")
+
+
+def latency_p95_series(spark, data_dir, range_s: int = 300, step_s: int = 15):
+    """Per type label and tick, the bucket-interpolated p95 over the trailing range."""
+    lat = processing_latency(spark, data_dir)
+    from ..functions.timegrid import tick_micros
+
+    per_tick = lat.groupBy("metric_type", tick_micros(F.col("acked_at"), step_s).alias("t")).agg(
+        *MT.bucket_counts(F.col("latency")), F.count(F.lit(1)).alias("n")
+    )
+    nb = len(rules.LATENCY_BOUNDS)
+    k = range_s // step_s
+    fanned = per_tick.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    fanned = fanned.withColumn("T", F.col("t") + F.col("_k").cast("long") * F.lit(step_s * 1_000_000).cast("long"))
+    summed = fanned.groupBy("metric_type", "T").agg(
+        *[F.sum(f"_le{i}").alias(f"_le{i}") for i in range(nb)], F.sum("n").alias("n")
+    )
+    p95 = MT.bucket_quantile(0.95, [F.col(f"_le{i}") for i in range(nb)], F.col("n"))
+    return summed.select("metric_type", F.timestamp_micros("T").alias("tick"), p95.alias("p95"))
+
+
+def alert_latency(spark, data_dir):
+    out = AL.rule_runs(latency_p95_series(spark, data_dir), ["metric_type"], "p95", AL.HIGH_LATENCY)
+    return out.select("metric_type", "active_since", "last_true_tick", "firing_since", F.col("peak").alias("peak_p95"))
+
+
+# ---- approximate content statistics -------------------------------------------------
+
+def distinct_content_approx(spark, data_dir, rsd: float = 0.005):
+    fp = _fingerprinted(spark, data_dir)
+    return fp.groupBy(F.to_date("arrival_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.approx_count_distinct("fingerprint", rsd).cast("double").alias("distinct_estimate"),
+    )
+
+
+def heavy_fingerprints_approx(spark, data_dir, share: float = 0.01):
+    fp = _fingerprinted(spark, data_dir).withColumn("day", F.to_date("arrival_ts"))
+    return R.heavy_hitters(fp, "day", "fingerprint", share).select("day", "fingerprint", "estimate", "day_messages")
