@@ -463,3 +463,18 @@ def distinct_content_approx(spark, data_dir, rsd: float = 0.005):
 def heavy_fingerprints_approx(spark, data_dir, share: float = 0.01):
     fp = _fingerprinted(spark, data_dir).withColumn("day", F.to_date("arrival_ts"))
     return R.heavy_hitters(fp, "day", "fingerprint", share).select("day", "fingerprint", "estimate", "day_messages")
+
+
+# ---- jobs with sinks -------------------------------------------------------------------
+
+def process_events_batch(spark, data_dir):
+    from . import jobs
+
+    out = jobs.process_events_batch(spark, _raw(spark, data_dir), work_dir(spark, "process_events_batch"))
+    return out.select(*RT.PROCESSED_COLUMNS)
+
+
+def evaluate_alert_rules(spark, data_dir):
+    from . import jobs
+
+    return jobs.evaluate_alert_rules(spark, data_dir, work_dir(spark, "evaluate_alert_rules"))
