@@ -478,3 +478,81 @@ def evaluate_alert_rules(spark, data_dir):
     from . import jobs
 
     return jobs.evaluate_alert_rules(spark, data_dir, work_dir(spark, "evaluate_alert_rules"))
+
+
+# ---- streams ---------------------------------------------------------------------------
+
+STREAM_FILES = 6
+
+
+def _stream_ledger(spark, data_dir, stops: int = 1) -> tuple[DataFrame, str]:
+    """Run the routing stream over the log staged as ordered files, stopping and resuming ``stops`` times."""
+    from ..streaming import jobs as SJ
+    from ..streaming import runner
+
+    base = work_dir(spark, "process_events_stream")
+    src = f"{base}/source"
+    cuts = [round(STREAM_FILES * (i + 1) / (stops + 1)) for i in range(stops + 1)]
+    start = 0
+    for cut in cuts:
+        runner.stage_in_file_order(_raw(spark, data_dir), src, STREAM_FILES, start, cut)
+        report = SJ.process_events_stream(spark, src, base)
+        if report["rows_dropped_by_watermark"]:
+            raise RuntimeError(f"rows arrived behind the event-time limit: {report}")
+        start = cut
+    return SJ.ledger_view(spark, base), base
+
+
+def process_events_stream(spark, data_dir):
+    led, _ = _stream_ledger(spark, data_dir)
+    return RT.processed_events(led)
+
+
+def dedup_ttl_stream(spark, data_dir):
+    led, _ = _stream_ledger(spark, data_dir)
+    return led.filter("readable").select(*DEDUP_COLUMNS)
+
+
+def processed_counts_stream(spark, data_dir):
+    led, _ = _stream_ledger(spark, data_dir)
+    return R.processed_counts(led)
+
+
+def _stream_sinks(spark, data_dir, stops: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Distinct messages and deliveries kept by two file streams, each stopped and resumed."""
+    from ..streaming import jobs as SJ
+    from ..streaming import runner
+
+    base = work_dir(spark, "ingest_streams")
+    specs = [("raw_messages", "msg_id", "arrival_ts"), ("deliveries", "delivery_id", "delivered_at")]
+    cuts = [round(STREAM_FILES * (i + 1) / (stops + 1)) for i in range(stops + 1)]
+    for table, key, ts in specs:
+        start = 0
+        for cut in cuts:
+            runner.stage_in_file_order(load(spark, data_dir, table), f"{base}/{table}/source", STREAM_FILES, start, cut)
+            report = SJ.ingest_stream(spark, f"{base}/{table}/source", f"{base}/{table}", table, key, ts)
+            if report["rows_dropped_by_watermark"]:
+                raise RuntimeError(f"rows arrived behind the event-time limit: {report}")
+            start = cut
+    return SJ.sink_rows(spark, f"{base}/raw_messages", "msg_id"), SJ.sink_rows(spark, f"{base}/deliveries", "delivery_id")
+
+
+def backlog_series_stream(spark, data_dir):
+    msgs, dels = _stream_sinks(spark, data_dir)
+    return SR.backlog_series(msgs, dels)
+
+
+def alert_backlog_stream(spark, data_dir):
+    msgs, dels = _stream_sinks(spark, data_dir)
+    s = SR.backlog_series(msgs, dels)
+    out = None
+    for rule in (AL.BACKLOG_HIGH, AL.BACKLOG_CRITICAL):
+        r = AL.rule_runs(s, [], "backlog", rule)
+        out = r if out is None else out.unionByName(r)
+    return out.select("alert", "severity", "active_since", "last_true_tick", "firing_since", "peak")
+
+
+def latency_histogram_stream(spark, data_dir):
+    led, _ = _stream_ledger(spark, data_dir, stops=1)
+    _, dels = _stream_sinks(spark, data_dir)
+    return MT.latency_histogram(DV.processing_latency(led, dels))

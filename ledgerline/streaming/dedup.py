@@ -1,0 +1,106 @@
+"""The anchored duplicate rule over a stream, with keyed state per fingerprint.
+
+Rows are grouped by fingerprint. Each group's state holds its last final
+claim and a buffer of rows not yet behind the event-time watermark
+(``arrival_ts`` minus the allowed lateness). Rows behind the watermark are
+decided for good, in (arrival_ts, seq) order, and leave the buffer; rows
+still in the buffer get a provisional decision that is re-emitted whenever a
+late row changes it. Sinks keep the newest decision per msg_id, so once the
+input is consumed the result equals the batch rule, and no row is dropped as
+long as rows are at most ``lateness`` behind.
+
+Unreadable messages have no fingerprint; they are keyed by their own msg_id
+and decided at once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from ..functions import rules
+from ..functions.timegrid import MICROS
+
+STATE_SCHEMA = (
+    "claim_us long, claim_id string, "
+    "buf_us array<long>, buf_seq array<long>, buf_id array<string>, buf_stream array<string>, "
+    "buf_body array<string>, buf_sent array<string>"
+)
+OUTPUT_SCHEMA = (
+    "group_key string, msg_id string, stream string, arrival_us long, seq long, fields_json string, "
+    "readable boolean, claim_us long, claim_id string, final boolean"
+)
+
+
+def _decider(ttl_s: int):
+    ttl_us = ttl_s * MICROS
+
+    def decide(key, pdfs, state):
+        import pandas as pd
+
+        group_key = key[0]
+        if state.exists:
+            (claim_us, claim_id, b_us, b_seq, b_id, b_stream, b_body, b_sent) = state.get
+            buf = list(zip(b_us, b_seq, b_id, b_stream, b_body, b_sent))
+        else:
+            claim_us, claim_id, buf = None, None, []
+        out = []
+        seen = {r[2] for r in buf}
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                for r in pdf.itertuples(index=False):
+                    if not r.readable:
+                        out.append((group_key, r.msg_id, r.stream, r.arrival_us, r.seq, r.fields_json, False, None, None, True))
+                        continue
+                    if r.msg_id in seen:
+                        continue
+                    seen.add(r.msg_id)
+                    buf.append((int(r.arrival_us), int(r.seq), r.msg_id, r.stream, r.fields_json, None))
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = (wm_ms or 0) * 1000
+        buf.sort(key=lambda x: (x[0], x[1], x[2]))
+        keep = []
+        cur_us, cur_id = claim_us, claim_id
+        final_us, final_id = claim_us, claim_id
+        for us, seq, mid, stream, body, sent in buf:
+            if cur_us is None or us >= cur_us + ttl_us:
+                cur_us, cur_id = us, mid
+            final = us < wm_us and not keep
+            if final:
+                final_us, final_id = cur_us, cur_id
+                out.append((group_key, mid, stream, us, seq, body, True, cur_us, cur_id, True))
+            else:
+                if sent != cur_id:
+                    out.append((group_key, mid, stream, us, seq, body, True, cur_us, cur_id, False))
+                keep.append((us, seq, mid, stream, body, cur_id))
+        if keep:
+            state.update((final_us, final_id, [k[0] for k in keep], [k[1] for k in keep], [k[2] for k in keep],
+                          [k[3] for k in keep], [k[4] for k in keep], [k[5] for k in keep]))
+            state.setTimeoutTimestamp(max(keep[-1][0] // 1000 + 1, (wm_ms or 0) + 1))
+        elif final_us is not None and final_us + ttl_us > wm_us:
+            state.update((final_us, final_id, [], [], [], [], [], []))
+            state.setTimeoutTimestamp(max((final_us + ttl_us) // 1000, (wm_ms or 0) + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
+
+    return decide
+
+
+def dedup_stream(parsed: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, lateness: str = "48 hours") -> DataFrame:
+    """Streaming duplicate decisions.
+
+    ``parsed`` is a streaming frame with msg_id, stream, arrival_ts, seq,
+    fields_json, readable and fingerprint. Output: one change per decided or
+    re-decided message, with ``final`` marking decisions behind the watermark.
+    """
+    keyed = parsed.withColumn("group_key", F.coalesce(F.col("fingerprint"), F.concat(F.lit("unreadable:"), F.col("msg_id"))))
+    keyed = keyed.withWatermark("arrival_ts", lateness).select(
+        "group_key", "msg_id", "stream", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"), "seq", "fields_json",
+        "readable",
+    )
+    return keyed.groupBy("group_key").applyInPandasWithState(
+        _decider(ttl), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )

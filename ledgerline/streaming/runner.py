@@ -1,0 +1,82 @@
+"""File-backed streams: staging a table as ordered files, running to completion, change logs."""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def file_positions(df: DataFrame) -> DataFrame:
+    """Add ``_pos``, the 0-based row position in file order, without a global sort.
+
+    Rows are numbered inside each input partition; a table of per-partition
+    counts (one row per partition) gives each partition's offset.
+    """
+    d = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    d = d.withColumn("_i", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    counts = d.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    out = d.join(F.broadcast(counts.select("_pid", "_off")), "_pid")
+    return out.withColumn("_pos", F.col("_off") + F.col("_i")).drop("_pid", "_mid", "_i", "_off")
+
+
+def stage_in_file_order(df: DataFrame, out_dir: str, files: int, start: int = 0, stop: int | None = None) -> list[str]:
+    """Write ``df`` as numbered parquet files in its file row order, oldest first.
+
+    Chunks ``start`` to ``stop`` are written one after the other, so
+    modification times follow the row order and a file stream reads them in
+    that order.
+    """
+    pos = file_positions(df).persist()
+    n = max(pos.count(), 1)
+    chunked = pos.withColumn("_chunk", F.floor(F.col("_pos") * files / n).cast("int"))
+    written = []
+    for i in range(start, files if stop is None else stop):
+        path = f"{out_dir}/chunk={i:05d}"
+        part = chunked.filter(F.col("_chunk") == i).repartition(1).sortWithinPartitions("_pos")
+        part.drop("_pos", "_chunk").write.mode("overwrite").parquet(path)
+        written.append(path)
+        time.sleep(0.02)
+    pos.unpersist()
+    return written
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(path)
+    )
+
+
+def run_to_completion(writer) -> dict:
+    """Start an ``availableNow`` query, wait for it, and sum rows dropped behind the watermark."""
+    q = writer.trigger(availableNow=True).start()
+    q.awaitTermination()
+    dropped = 0
+    batches = 0
+    for p in q.recentProgress:
+        batches += 1
+        for op in p.get("stateOperators", []) if isinstance(p, dict) else (p.stateOperators or []):
+            dropped += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark) or 0
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return {"batches": batches, "rows_dropped_by_watermark": dropped}
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Overwrite this batch's folder: replaying a batch rewrites the same rows."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{path}/batch={batch_id:09d}")
+
+
+def latest(spark: SparkSession, path: str, keys: list[str], order: list[str] | None = None) -> DataFrame:
+    """The newest change per key of a change log written with ``write_batch``."""
+    log = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    order = order or []
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc(), *[F.col(c).desc() for c in order])
+    return log.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
