@@ -97,3 +97,24 @@ def end_to_end_latency(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     acks = deliveries.filter(F.col("acked_at").isNotNull()).groupBy("msg_id").agg(F.min("acked_at").alias("acked_at"))
     out = ledger.select("msg_id", "metric_type", "arrival_ts").join(acks, "msg_id")
     return out.withColumn("latency", seconds_between(F.col("acked_at"), F.col("arrival_ts")))
+
+
+# Reference SQL (DuckDB, tables as views) for the delivery reports.
+REDELIVERY_STATS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deliveries),
+m AS (
+  SELECT msg_id, count(*) AS n, count(DISTINCT consumer) AS consumers, bool_or(acked_at IS NOT NULL) AS acked
+  FROM d GROUP BY msg_id
+)
+SELECT CAST(n AS INTEGER) AS deliveries, count(*) AS messages,
+       count(*) FILTER (WHERE consumers >= 2) AS handed_over, count(*) FILTER (WHERE acked) AS acked
+FROM m GROUP BY n
+"""
+
+CONSUMER_THROUGHPUT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deliveries)
+SELECT consumer, time_bucket(INTERVAL 1 HOUR, delivered_at) AS hour, count(*) AS deliveries,
+       count(acked_at) AS acked,
+       avg(epoch_us(acked_at) - epoch_us(delivered_at)) / 1e6 AS mean_ack_seconds
+FROM d GROUP BY 1, 2
+"""

@@ -161,3 +161,53 @@ def dlq_error_breakdown(dead_letters: DataFrame, replays: DataFrame) -> DataFram
 
 def metric_type_of(fields) -> F.Column:
     return TR.metric_type(fields)
+
+
+# Reference SQL (DuckDB, tables as views) for the dead-letter reports.
+CURRENT_DEAD_LETTERS_SQL = """
+SELECT dlq_id, original_stream, original_id, event_data, error_message,
+       CASE WHEN regexp_full_match(retry_count, '[0-9]+') THEN TRY_CAST(retry_count AS INTEGER) END AS retry_count,
+       CAST(dead_lettered_at AS TIMESTAMPTZ) AS dead_lettered_at
+FROM dead_letters
+WHERE dlq_id NOT IN (SELECT dlq_id FROM dlq_replays)
+"""
+
+DEAD_LETTER_COUNT_SQL = """
+SELECT count(*) AS entries FROM dead_letters WHERE dlq_id NOT IN (SELECT dlq_id FROM dlq_replays)
+"""
+
+REPLAY_AUDIT_SQL = """
+WITH r AS (
+  SELECT r.*, d.original_stream, d.dlq_id IS NOT NULL AS known,
+         row_number() OVER (PARTITION BY r.dlq_id ORDER BY r.requested_at, r.request_id) AS k
+  FROM dlq_replays r LEFT JOIN dead_letters d USING (dlq_id)
+)
+SELECT request_id, dlq_id, requested_by,
+       CASE WHEN NOT known THEN 'not_found' WHEN k = 1 THEN 'replayed' ELSE 'already_replayed' END AS status,
+       CASE WHEN known AND k = 1 THEN coalesce(target_stream, nullif(original_stream, ''), 'events') END
+         AS resolved_stream
+FROM r
+"""
+
+DLQ_ERROR_BREAKDOWN_SQL = """
+SELECT original_stream, error_message, count(*) AS entries,
+       count(DISTINCT nullif(original_id, '')) AS originals,
+       count(*) FILTER (WHERE dlq_id IN (SELECT dlq_id FROM dlq_replays)) AS replayed,
+       max(CASE WHEN regexp_full_match(retry_count, '[0-9]+') THEN TRY_CAST(retry_count AS INTEGER) END)
+         AS max_retry_count
+FROM dead_letters GROUP BY 1, 2
+"""
+
+DLQ_HOURLY_TIER_SQL = """
+WITH h AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, CAST(dead_lettered_at AS TIMESTAMPTZ)) AS hour, count(*) AS entries
+  FROM dead_letters GROUP BY 1
+),
+g AS (
+  SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h
+)
+SELECT g.hour, coalesce(h.entries, 0) AS entries,
+       CASE WHEN coalesce(h.entries, 0) < 5 THEN 'monitor'
+            WHEN coalesce(h.entries, 0) <= 20 THEN 'investigate' ELSE 'incident' END AS tier
+FROM g LEFT JOIN h USING (hour)
+"""

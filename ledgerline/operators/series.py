@@ -162,3 +162,42 @@ def worker_uptime(worker_events: DataFrame, period_end) -> DataFrame:
         F.sum(F.when(F.col("_state") == 1, secs).otherwise(0.0)).alias("up_seconds"),
         F.coalesce(F.max(F.when(F.col("_state") == 0, secs)), F.lit(0.0)).alias("longest_down_seconds"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the 15-second backlog and the per-minute throughput.
+BACKLOG_SERIES_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, arrival_ts FROM raw_messages),
+a AS (
+  SELECT msg_id, min(acked_at) AS acked_at FROM (SELECT DISTINCT * FROM deliveries)
+  WHERE acked_at IS NOT NULL GROUP BY msg_id
+),
+ta AS (SELECT CAST(ceil(epoch_us(arrival_ts) / 15000000.0) AS BIGINT) AS k, count(*) AS n FROM m GROUP BY 1),
+tk AS (SELECT CAST(ceil(epoch_us(acked_at) / 15000000.0) AS BIGINT) AS k, count(*) AS n FROM a GROUP BY 1),
+b AS (
+  SELECT (SELECT min(k) FROM ta) AS lo, greatest((SELECT max(k) FROM ta), coalesce((SELECT max(k) FROM tk), 0)) AS hi
+),
+g AS (SELECT unnest(generate_series(lo, hi)) AS k FROM b)
+SELECT make_timestamptz(g.k * 15000000) AS tick,
+       CAST(sum(coalesce(ta.n, 0)) OVER w AS BIGINT) AS stream_length,
+       CAST(sum(coalesce(ta.n, 0) - coalesce(tk.n, 0)) OVER w AS BIGINT) AS backlog
+FROM g LEFT JOIN ta USING (k) LEFT JOIN tk USING (k)
+WINDOW w AS (ORDER BY g.k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+THROUGHPUT_SERIES_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, arrival_ts FROM raw_messages),
+d AS (SELECT DISTINCT * FROM deliveries),
+ar AS (SELECT time_bucket(INTERVAL 1 MINUTE, arrival_ts) AS minute, count(*) AS arrived FROM m GROUP BY 1),
+de AS (SELECT time_bucket(INTERVAL 1 MINUTE, delivered_at) AS minute, count(*) AS delivered FROM d GROUP BY 1),
+ac AS (
+  SELECT time_bucket(INTERVAL 1 MINUTE, acked_at) AS minute, count(*) AS acked FROM d
+  WHERE acked_at IS NOT NULL GROUP BY 1
+),
+b AS (
+  SELECT min(minute) AS lo, max(minute) AS hi
+  FROM (SELECT minute FROM ar UNION ALL SELECT minute FROM de UNION ALL SELECT minute FROM ac)
+),
+g AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM b)
+SELECT g.minute, coalesce(arrived, 0) AS arrived, coalesce(delivered, 0) AS delivered, coalesce(acked, 0) AS acked
+FROM g LEFT JOIN ar USING (minute) LEFT JOIN de USING (minute) LEFT JOIN ac USING (minute)
+"""

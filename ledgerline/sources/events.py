@@ -55,3 +55,11 @@ def lookup_messages(ids: DataFrame, raw: DataFrame, id_col: str = "original_id")
     )
     joined = ids.join(log, ids[id_col] == log["_mid"], "left")
     return joined.withColumn("found", F.col("_mid").isNotNull()).drop("_mid")
+
+
+# Reference SQL (DuckDB, tables as views): dead letters looked up in the log by id.
+LOOKUP_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, arrival_ts, stream, fields_json FROM raw_messages)
+SELECT d.dlq_id, d.original_id, m.msg_id IS NOT NULL AS found, m.arrival_ts, m.stream, m.fields_json
+FROM dead_letters d LEFT JOIN m ON m.msg_id = d.original_id
+"""
