@@ -45,7 +45,7 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, float):
-        return round(v, 6)
+        return float(v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
