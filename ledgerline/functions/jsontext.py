@@ -78,7 +78,7 @@ def ascii_json_string(s: Column) -> Column:
     fast = F.replace(F.replace(s, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
     units = F.regexp_extract_all(F.hex(F.encode(s, "UTF-16BE")), F.lit("(.{4})"), 1)
     slow = F.array_join(F.transform(units, _escape_unit), "")
-    body = F.when(s.rlike(r"^[ -~]*$"), fast).otherwise(slow)
+    body = F.when(s.rlike(r"^[ -~]*\z"), fast).otherwise(slow)
     return F.concat(F.lit('"'), body, F.lit('"'))
 
 

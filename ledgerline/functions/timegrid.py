@@ -37,9 +37,9 @@ def slice_index(ts: Column, width_s: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_s * MICROS)).cast("long")
 
 
-_ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
-_PLAIN_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_EPOCH_MILLIS = r"^[0-9]+$"
+_ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
+_PLAIN_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_EPOCH_MILLIS = r"^[0-9]+\z"
 
 
 def parse_instant(text: Column) -> Column:

@@ -17,7 +17,7 @@ from . import transform as TR
 
 def retry_count_value(text) -> F.Column:
     """Integer value of text made only of ASCII digits, else NULL."""
-    return F.when(text.rlike(r"^[0-9]+$") & (F.length(text) <= 9), text.cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z") & (F.length(text) <= 9), text.cast("int"))
 
 
 def typed(dead_letters: DataFrame) -> DataFrame:
