@@ -38,7 +38,11 @@ def parse_object(text: Column) -> Column:
     )
     trimmed = json_trimmed(text)
     whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(raw.isNotNull() & whole_object, F.map_from_entries(last_wins))
+    keys = F.map_keys(raw)
+    unique_keys = F.size(F.array_distinct(keys)) == F.size(keys)
+    # the common case (no repeated key) skips the quadratic last-wins filter
+    decoded = F.when(unique_keys, F.map_filter(raw, lambda k, v: v.isNotNull())).otherwise(F.map_from_entries(last_wins))
+    return F.when(raw.isNotNull() & whole_object, decoded)
 
 
 def unreadable_reason(text: Column) -> Column:

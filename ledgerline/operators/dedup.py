@@ -145,33 +145,32 @@ def slice_claims(long_rows: DataFrame, keys: list[str], ttl: int, checkpoint_eve
     return out.checkpoint(eager=True)
 
 
-def _fold_group(ttl_us: int, keys: list[str]):
-    """Sequential anchored-expiry fold over one key's messages (bounded size)."""
-    import numpy as np
-    import pandas as pd
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "seq", "msg_id"], kind="stable")
-        us = pdf["_us"].to_numpy(dtype=np.int64)
-        ids = pdf["msg_id"].to_numpy(dtype=object)
-        claim_us = np.empty(len(us), dtype=np.int64)
-        claim_id = np.empty(len(us), dtype=object)
-        cur_us, cur_id = None, None
-        for i in range(len(us)):
-            if cur_us is None or us[i] >= cur_us + ttl_us:
-                cur_us, cur_id = us[i], ids[i]
-            claim_us[i] = cur_us
-            claim_id[i] = cur_id
-        out = pdf[[*keys, "msg_id"]].copy()
-        out["_claim_us"] = claim_us
-        out["claim_id"] = claim_id
-        return out
-
-    return fold
+def fold_claims(rows: DataFrame, keys: list[str], ttl: int) -> DataFrame:
+    """Claims of bounded keys by an in-order fold over each key's (time, seq, id) array.
+
+    The fold runs as a JVM higher-order function and only appends when a new
+    claim starts, so its state stays small. Output rows match ``slice_claims``.
+    """
+    ttl_us = ttl * MICROS
+    item = F.struct(F.unix_micros("arrival_ts").alias("us"), F.col("seq").alias("seq"), F.col("msg_id").alias("msg_id"))
+    per_key = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("_arr"))
+    elem = "struct<us:bigint,seq:bigint,msg_id:string>"
+    zero = F.struct(F.lit(None).cast("bigint").alias("cur"), F.array().cast(f"array<{elem}>").alias("claims"))
+
+    def step(acc, x):
+        new_claim = acc["cur"].isNull() | (x["us"] >= acc["cur"] + F.lit(ttl_us))
+        grown = F.struct(x["us"].alias("cur"), F.concat(acc["claims"], F.array(x)).alias("claims"))
+        return F.when(new_claim, grown).otherwise(acc)
+
+    claims = per_key.select(*keys, F.explode(F.aggregate("_arr", zero, step)["claims"]).alias("c"))
+    return claims.select(
+        *keys, F.timestamp_micros("c.us").alias("claim_ts"), F.col("c.seq").alias("claim_seq"),
+        F.col("c.msg_id").alias("claim_id"), slice_index(F.timestamp_micros("c.us"), ttl).alias("_slice"),
+    )
 
 
 def dedup_ttl(
-    msgs: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, keys=("fingerprint",), group_limit: int = 2_000_000
+    msgs: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, keys=("fingerprint",), group_limit: int = 200_000
 ) -> DataFrame:
     """Duplicate decisions for messages (one row per msg_id).
 
@@ -181,8 +180,8 @@ def dedup_ttl(
 
     Three paths, chosen per key from one partial aggregation:
     copies within one ``ttl`` keep the first (a join); long-lived keys with at
-    most ``group_limit`` messages are folded in order by one grouped task
-    each (a proven bound: only their (time, seq, id) triples move); hotter
+    most ``group_limit`` messages are folded in order, one array of
+    (time, seq, id) triples per key (a proven bound); hotter
     keys go through the slice-by-slice claim loop, which never gathers a key.
     """
     keys = list(keys)
@@ -202,18 +201,12 @@ def dedup_ttl(
 
     long_stats = stats.filter(long_lived).select(*keys, "_n").checkpoint(eager=True)
 
-    bounded = base.join(long_stats.filter(F.col("_n") <= group_limit).select(*keys), keys, "left_semi")
-    schema = ", ".join(
-        [f"{k} {bounded.schema[k].dataType.simpleString()}" for k in keys]
-        + ["msg_id string", "_claim_us long", "claim_id string"]
-    )
-    folded = (
-        bounded.withColumn("_us", F.unix_micros("arrival_ts"))
-        .groupBy(*keys)
-        .applyInPandas(_fold_group(ttl * MICROS, keys), schema)
+    bounded = (
+        base.join(long_stats.filter(F.col("_n") <= group_limit).select(*keys), keys, "left_semi")
+        .withColumn("_slice", slice_index(F.col("arrival_ts"), ttl))
     )
-    folded = folded.join(bounded, [*keys, "msg_id"]).withColumn("claim_ts", F.timestamp_micros("_claim_us"))
-    result = result.unionByName(_finish(folded, ttl).select(*cols))
+    claims = fold_claims(bounded, keys, ttl)
+    result = result.unionByName(_decide_by_slice_claims(bounded, claims, keys, ttl).select(*cols))
 
     hot_keys = long_stats.filter(F.col("_n") > group_limit).select(*keys)
     if not hot_keys.isEmpty():

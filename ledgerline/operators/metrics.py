@@ -74,7 +74,8 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str, qs: dict[str,
     buckets, reduced to (value, count) pairs, so no group is ever sorted or
     gathered whole.
     """
-    d = df.select(*group, F.col(value).alias("_v")).withColumn("_b", _coarse_bucket(F.col("_v")))
+    # the narrow (group, value) input is read by both passes: write it once and cut the lineage
+    d = df.select(*group, F.col(value).alias("_v")).withColumn("_b", _coarse_bucket(F.col("_v"))).checkpoint(eager=True)
     per_b = d.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     w = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     per_b = per_b.withColumn("_cum", F.sum("_nb").over(w)).withColumn("_n", F.sum("_nb").over(Window.partitionBy(*group)))

@@ -276,7 +276,8 @@ def replay_roundtrip(spark, data_dir):
 
 def error_failures(spark, data_dir) -> DataFrame:
     """Every failure with its labels and time: ledger failures and failed attempts."""
-    led = route_events(spark, data_dir)
+    # read twice below (failures and labels): keep the narrow ledger once
+    led = route_events(spark, data_dir).select("msg_id", "metric_type", "outcome", "error_type", "arrival_ts").checkpoint(eager=True)
     from_ledger = led.filter(F.col("outcome") == "failed").select(
         "metric_type", "error_type", F.col("arrival_ts").alias("at")
     )
