@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..session import checkpoint_root
 
 
 def bucket_counts(latency: Column, bounds=rules.LATENCY_BOUNDS) -> list[Column]:
@@ -74,6 +75,7 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str, qs: dict[str,
     buckets, reduced to (value, count) pairs, so no group is ever sorted or
     gathered whole.
     """
+    checkpoint_root(df.sparkSession)
     # the narrow (group, value) input is read by both passes: write it once and cut the lineage
     d = df.select(*group, F.col(value).alias("_v")).withColumn("_b", _coarse_bucket(F.col("_v"))).checkpoint(eager=True)
     per_b = d.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_nb"))

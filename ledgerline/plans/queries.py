@@ -21,7 +21,7 @@ from ..operators import retry as RY
 from ..operators import reports as R
 from ..operators import routing as RT
 from ..operators import transform as TR
-from ..session import work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources import events as EV
 from ..sources import tables as TB
 from ..sources.tables import load
@@ -276,6 +276,7 @@ def replay_roundtrip(spark, data_dir):
 
 def error_failures(spark, data_dir) -> DataFrame:
     """Every failure with its labels and time: ledger failures and failed attempts."""
+    checkpoint_root(spark)
     # read twice below (failures and labels): keep the narrow ledger once
     led = route_events(spark, data_dir).select("msg_id", "metric_type", "outcome", "error_type", "arrival_ts").checkpoint(eager=True)
     from_ledger = led.filter(F.col("outcome") == "failed").select(
