@@ -283,7 +283,10 @@ def dedup_incremental(msgs: DataFrame, out_dir: str, ttl: int = rules.DEDUP_TTL_
         raise ValueError("slices must not be wider than the ttl")
     spark = msgs.sparkSession
     keys = ["fingerprint"]
-    base = msgs.select(*keys, *_ORDER).withColumn("_slice", slice_index(F.col("arrival_ts"), slice_seconds))
+    # the slices' input, written once and partitioned by slice, so each run reads only its own slice
+    staged = msgs.select(*keys, *_ORDER).withColumn("_slice", slice_index(F.col("arrival_ts"), slice_seconds))
+    staged.write.mode("overwrite").partitionBy("_slice").parquet(f"{out_dir}/input")
+    base = spark.read.parquet(f"{out_dir}/input")
     slices = [r[0] for r in base.select("_slice").distinct().orderBy("_slice").collect()]
     carried_path = None
     for s in slices:
