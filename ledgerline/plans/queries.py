@@ -42,8 +42,20 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- parsing and transformation ------------------------------------------------
 
-def read_events(spark, data_dir):
-    return EV.read_events(_raw(spark, data_dir))
+def read_events(spark, data_dir, files: int = 4):
+    """The parsed log, read as a stream of ordered files with one stop and restart.
+
+    The stream writes an events change log and a quarantine under its
+    checkpointed work folder; the result is one row per msg_id.
+    """
+    from ..streaming import jobs as SJ
+    from ..streaming import runner
+
+    base = work_dir(spark, "read_events")
+    for start, stop in ((0, files // 2), (files // 2, files)):
+        runner.stage_in_file_order(_raw(spark, data_dir), f"{base}/source", files, start, stop)
+        SJ.read_events_stream(spark, f"{base}/source", base)
+    return SJ.events_view(spark, base).select("msg_id", "stream", "arrival_ts", "seq", "fields", "readable")
 
 
 def quarantine_report(spark, data_dir):
@@ -94,6 +106,13 @@ def route_events(spark, data_dir):
     return ledger(spark, data_dir).select(*RT.LEDGER_COLUMNS)
 
 
+def route_events_table(spark, data_dir):
+    """Route the whole log and write the ledger table; returns the table as written."""
+    from . import jobs
+
+    return jobs.write_ledger(ledger(spark, data_dir), work_dir(spark, "ledger"))
+
+
 def category_priority_counts(spark, data_dir):
     return RT.category_priority_counts(ledger(spark, data_dir))
 
@@ -170,11 +189,16 @@ def largest_payloads(spark, data_dir, top: int = 100):
 
 
 def recover_pending(spark, data_dir):
-    return DV.recover_pending(TB.deliveries(spark, data_dir), TB.messages(spark, data_dir), route_events(spark, data_dir))
+    from . import jobs
+
+    out = work_dir(spark, "recover_pending")
+    jobs.write_ledger(ledger(spark, data_dir), out)
+    return jobs.recover_pending(spark, _raw(spark, data_dir), TB.deliveries(spark, data_dir), out)
 
 
 def pending_by_consumer(spark, data_dir):
-    return DV.pending_by_consumer(recover_pending(spark, data_dir))
+    rec = DV.recover_pending(TB.deliveries(spark, data_dir), TB.messages(spark, data_dir), route_events(spark, data_dir))
+    return DV.pending_by_consumer(rec)
 
 
 def redelivery_stats(spark, data_dir):
@@ -205,7 +229,11 @@ def backoff_schedule(spark, data_dir):
 
 
 def dead_letter_envelopes(spark, data_dir):
-    out = RY.dead_letter_envelopes(ledger(spark, data_dir), TB.attempts(spark, data_dir))
+    from . import jobs
+
+    out = jobs.append_dead_letter_envelopes(
+        spark, ledger(spark, data_dir), TB.attempts(spark, data_dir), work_dir(spark, "dead_letters")
+    )
     return out.select(
         "original_id", "original_stream", "event_data", "error_type", "error_message", "retry_count",
         "dead_lettered_at", "metric_type",
@@ -217,19 +245,24 @@ def _dlq(spark, data_dir):
 
 
 def current_dead_letters(spark, data_dir):
-    return Q_DLQ.current_dead_letters(*_dlq(spark, data_dir))
+    from . import jobs
+
+    return jobs.write_current_dead_letters(spark, *_dlq(spark, data_dir), work_dir(spark, "dead_letter_queue"))
 
 
 def list_dead_letters(spark, data_dir, n: int = 100):
-    return Q_DLQ.list_dead_letters(current_dead_letters(spark, data_dir), n)
+    return Q_DLQ.list_dead_letters(Q_DLQ.current_dead_letters(*_dlq(spark, data_dir)), n)
 
 
 def dead_letter_count(spark, data_dir):
-    return Q_DLQ.dead_letter_count(current_dead_letters(spark, data_dir))
+    return Q_DLQ.dead_letter_count(Q_DLQ.current_dead_letters(*_dlq(spark, data_dir)))
 
 
 def replay_dead_letters(spark, data_dir):
-    return Q_DLQ.replay_dead_letters(*_dlq(spark, data_dir))
+    from . import jobs
+
+    out = jobs.replay_dead_letters(spark, *_dlq(spark, data_dir), work_dir(spark, "replay"))
+    return out.select("dlq_id", "request_id", "new_msg_id", "target_stream", "arrival_ts", "fields", "fingerprint")
 
 
 def replay_audit(spark, data_dir):
@@ -258,7 +291,7 @@ REPLAY_SEQ_BASE = 1 << 62
 
 def replay_roundtrip(spark, data_dir):
     """Route replayed dead letters together with the log, each after a release of its content."""
-    new = replay_dead_letters(spark, data_dir)
+    new = Q_DLQ.replay_dead_letters(*_dlq(spark, data_dir))
     new_raw = new.select(
         F.col("new_msg_id").alias("msg_id"), F.col("target_stream").alias("stream"), "arrival_ts",
         (F.lit(REPLAY_SEQ_BASE) + F.col("request_id")).alias("seq"), F.to_json("fields").alias("fields_json"),

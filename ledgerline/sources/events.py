@@ -18,6 +18,13 @@ def parse_log(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("readable", F.col("fields").isNotNull())
 
 
+def parse_log_rows(raw: DataFrame) -> DataFrame:
+    """Row-wise parse (no de-duplication): fields, readable and the unreadable reason."""
+    fields = jsontext.parse_object(F.col("fields_json"))
+    out = raw.withColumn("fields", fields).withColumn("readable", F.col("fields").isNotNull())
+    return out.withColumn("reason", F.when(~F.col("readable"), jsontext.unreadable_reason(F.col("fields_json"))))
+
+
 def read_events(raw: DataFrame) -> DataFrame:
     return parse_log(raw).select("msg_id", "stream", "arrival_ts", "seq", "fields", "readable")
 

@@ -84,3 +84,32 @@ def ingest_stream(spark: SparkSession, source_dir: str, sink_dir: str, table: st
 
 def sink_rows(spark: SparkSession, sink_dir: str, key: str) -> DataFrame:
     return runner.latest(spark, f"{sink_dir}/rows", [key]).drop("batch_id")
+
+
+def read_events_stream(spark: SparkSession, source_dir: str, out_dir: str) -> dict:
+    """Parse the log as a stream into an events change log and a quarantine change log.
+
+    Batches are written under their batch id, so a replayed batch rewrites
+    the same rows and a restart from the checkpoint neither loses nor
+    repeats any. Copies of a msg_id are resolved by the view.
+    """
+    from ..sources.events import parse_log_rows
+
+    raw = runner.file_stream(spark, source_dir, SCHEMAS["raw_messages"])
+    parsed = parse_log_rows(raw)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        runner.write_batch(rows.select("msg_id", "stream", "arrival_ts", "seq", "fields", "readable"), f"{out_dir}/events", batch_id)
+        runner.write_batch(
+            rows.filter(~F.col("readable")).select("msg_id", "stream", "arrival_ts", "seq", "fields_json", "reason"),
+            f"{out_dir}/quarantine", batch_id,
+        )
+        rows.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint/read")
+    return runner.run_to_completion(writer)
+
+
+def events_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    return runner.latest(spark, f"{out_dir}/events", ["msg_id"]).drop("batch_id")
