@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
@@ -10,25 +10,19 @@ from . import rules
 
 STRING_MAP = MapType(StringType(), StringType())
 
-# Python's json whitespace set; a body is trimmed of it before it is judged.
-_JSON_WS_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false"}
 
 
-def json_trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, _JSON_WS_EDGES, "")
+_JSON_WS = " \t\n\r"
 
 
-def parse_object(text: Column) -> Column:
-    """Decode JSON object text into ``map<string,string>``.
+def json_trimmed(text: Column) -> Column:
+    """Text without leading and trailing JSON whitespace (space, tab, newline, carriage return)."""
+    return F.ltrim(F.rtrim(text, F.lit(_JSON_WS)), F.lit(_JSON_WS))
 
-    String members keep their exact value, members whose value is ``null`` are
-    dropped, numbers / booleans / nested values become compact JSON text and,
-    when a key repeats, its last occurrence wins. Anything that is not a
-    single JSON object (bad JSON, arrays, scalars, empty text, trailing junk)
-    gives NULL.
-    """
-    raw = F.from_json(text, STRING_MAP, _READ_OPTIONS)
+
+def _decode(raw: Column, text: Column) -> Column:
+    """Map rules on an already decoded ``map<string,string>`` (``raw`` should be a column reference)."""
     entries = F.map_entries(raw)
     # keep an entry only if no later entry repeats its key, and drop nulls
     last_wins = F.filter(
@@ -36,8 +30,7 @@ def parse_object(text: Column) -> Column:
         lambda e, i: e["value"].isNotNull()
         & ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda x: x["key"] == e["key"]),
     )
-    trimmed = json_trimmed(text)
-    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
+    whole_object = F.rtrim(text, F.lit(_JSON_WS)).endswith("}") & F.ltrim(text, F.lit(_JSON_WS)).startswith("{")
     keys = F.map_keys(raw)
     unique_keys = F.size(F.array_distinct(keys)) == F.size(keys)
     # the common case (no repeated key) skips the quadratic last-wins filter
@@ -45,6 +38,30 @@ def parse_object(text: Column) -> Column:
     return F.when(raw.isNotNull() & whole_object, decoded)
 
 
+def parse_object(text: Column) -> Column:
+    """Decode JSON object text into ``map<string,string>``.
+
+    String members keep their exact value, members whose value is ``null`` are
+    dropped, numbers / booleans / nested values become compact JSON text and,
+    when a key repeats, its last occurrence wins. Anything that is not a
+    single JSON object (bad JSON, arrays, scalars, empty text, trailing junk)
+    gives NULL. For whole tables prefer :func:`with_parsed_object`, which
+    decodes each body once.
+    """
+    return _decode(F.from_json(text, STRING_MAP, _READ_OPTIONS), text)
+
+
+def with_parsed_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out`` = ``parse_object(text)``, decoding each body exactly once.
+
+    The decoded map sits in its own projection column; Spark does not inline
+    an expensive expression that the next projection reads several times.
+    """
+    tmp = f"_{out}_decoded"
+    d = df.withColumn(tmp, F.from_json(F.col(text), STRING_MAP, _READ_OPTIONS))
+    return d.withColumn(out, _decode(F.col(tmp), F.col(text))).drop(tmp)
+
+
 def unreadable_reason(text: Column) -> Column:
     """Why a body gives no map: missing, invalid_json or not_object (NULL if readable)."""
     trimmed = F.trim(F.regexp_replace(text, r"^\s+|\s+$", ""))

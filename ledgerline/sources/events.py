@@ -14,14 +14,13 @@ def parse_log(raw: DataFrame) -> DataFrame:
     ``readable`` is false (and ``fields`` NULL) for NULL, empty, invalid or
     non-object bodies. ``fields_json`` is kept for the quarantine.
     """
-    parsed = raw.dropDuplicates(["msg_id"]).withColumn("fields", jsontext.parse_object(F.col("fields_json")))
+    parsed = jsontext.with_parsed_object(raw.dropDuplicates(["msg_id"]), "fields_json", "fields")
     return parsed.withColumn("readable", F.col("fields").isNotNull())
 
 
 def parse_log_rows(raw: DataFrame) -> DataFrame:
     """Row-wise parse (no de-duplication): fields, readable and the unreadable reason."""
-    fields = jsontext.parse_object(F.col("fields_json"))
-    out = raw.withColumn("fields", fields).withColumn("readable", F.col("fields").isNotNull())
+    out = jsontext.with_parsed_object(raw, "fields_json", "fields").withColumn("readable", F.col("fields").isNotNull())
     return out.withColumn("reason", F.when(~F.col("readable"), jsontext.unreadable_reason(F.col("fields_json"))))
 
 
@@ -36,9 +35,9 @@ def readable_events(raw: DataFrame) -> DataFrame:
 def quarantine(raw: DataFrame) -> DataFrame:
     """Unreadable bodies with their text and the reason they cannot be read."""
     return (
-        raw.dropDuplicates(["msg_id"])
+        parse_log(raw)
+        .filter(~F.col("readable"))
         .withColumn("reason", jsontext.unreadable_reason(F.col("fields_json")))
-        .filter(F.col("reason").isNotNull())
         .select("msg_id", "stream", "arrival_ts", "seq", "fields_json", "reason")
     )
 

@@ -19,8 +19,7 @@ LEDGER_CHANGE_COLUMNS = [
 
 
 def parse_stream(raw: DataFrame) -> DataFrame:
-    fields = jsontext.parse_object(F.col("fields_json"))
-    out = raw.withColumn("fields", fields).withColumn("readable", F.col("fields").isNotNull())
+    out = jsontext.with_parsed_object(raw, "fields_json", "fields").withColumn("readable", F.col("fields").isNotNull())
     return out.withColumn("fingerprint", jsontext.fingerprint(F.col("fields")))
 
 
