@@ -87,15 +87,32 @@ def active_worker_series(worker_events: DataFrame, period_end, step_s: int = 15)
 
 
 def sample_series(ledger: DataFrame, outcomes, step_s: int = 15) -> DataFrame:
-    """Cumulative count per outcome at every tick, carried through quiet ticks."""
-    per_tick = ledger.groupBy("outcome", tick_micros(F.col("arrival_ts"), step_s).alias("t")).agg(
-        F.count(F.lit(1)).alias("n")
+    """Cumulative count per outcome at every tick, carried through quiet ticks.
+
+    Outcomes are pivoted into one row per tick so a single block-wise
+    running sum serves all of them; rows are unpivoted at the end.
+    """
+    t = tick_micros(F.col("arrival_ts"), step_s).alias("t")
+    per_tick = ledger.groupBy(t).agg(
+        *[F.sum(F.when(F.col("outcome") == o, 1).otherwise(0)).alias(f"_n{i}") for i, o in enumerate(outcomes)]
     )
     bounds = per_tick.agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
-    names = ledger.sparkSession.createDataFrame([(o,) for o in outcomes], "outcome string")
-    grid = tick_grid(bounds, step_s).crossJoin(F.broadcast(names))
-    out = _cumulate(grid, per_tick, ["outcome"], "n", "value")
-    return out.select("outcome", F.timestamp_micros("t").alias("tick"), F.col("value").cast("long"))
+    g = tick_grid(bounds, step_s).join(per_tick, "t", "left").fillna(0)
+    from pyspark.sql import Window
+
+    block = F.floor(F.col("t") / DAY_US)
+    d = g.withColumn("_block", block)
+    w = Window.partitionBy("_block").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    n = len(outcomes)
+    for i in range(n):
+        d = d.withColumn(f"_c{i}", F.sum(f"_n{i}").over(w))
+    totals = d.groupBy("_block").agg(*[F.sum(f"_n{i}").alias(f"_t{i}") for i in range(n)])
+    wo = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_block", *[F.coalesce(F.sum(f"_t{i}").over(wo), F.lit(0)).alias(f"_o{i}") for i in range(n)])
+    d = d.join(totals, "_block")
+    pairs = [F.struct(F.lit(o).alias("outcome"), (F.col(f"_c{i}") + F.col(f"_o{i}")).alias("value")) for i, o in enumerate(outcomes)]
+    out = d.select("t", F.explode(F.array(*pairs)).alias("p"))
+    return out.select("p.outcome", F.timestamp_micros("t").alias("tick"), F.col("p.value").cast("long").alias("value"))
 
 
 def trailing_sum(per_tick: DataFrame, labels: list[str], value: str, range_s: int, step_s: int = 15) -> DataFrame:

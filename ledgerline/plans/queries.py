@@ -192,8 +192,9 @@ def recover_pending(spark, data_dir):
     from . import jobs
 
     out = work_dir(spark, "recover_pending")
-    jobs.write_ledger(ledger(spark, data_dir), out)
-    return jobs.recover_pending(spark, _raw(spark, data_dir), TB.deliveries(spark, data_dir), out)
+    wide = ledger(spark, data_dir).persist()
+    jobs.write_ledger(wide, out)
+    return jobs.recover_pending(spark, wide, _raw(spark, data_dir), TB.deliveries(spark, data_dir), out)
 
 
 def pending_by_consumer(spark, data_dir):
@@ -426,7 +427,9 @@ def sustained_alerts(spark, data_dir, threshold: float = 1000, hold_s: int = 300
 
 
 def alert_backlog(spark, data_dir):
-    s = backlog_series(spark, data_dir)
+    checkpoint_root(spark)
+    # both rules read the series: build it once
+    s = backlog_series(spark, data_dir).checkpoint(eager=True)
     out = None
     for rule in (AL.BACKLOG_HIGH, AL.BACKLOG_CRITICAL):
         r = AL.rule_runs(s, [], "backlog", rule)
@@ -579,7 +582,7 @@ def backlog_series_stream(spark, data_dir):
 
 def alert_backlog_stream(spark, data_dir):
     msgs, dels = _stream_sinks(spark, data_dir)
-    s = SR.backlog_series(msgs, dels)
+    s = SR.backlog_series(msgs, dels).checkpoint(eager=True)
     out = None
     for rule in (AL.BACKLOG_HIGH, AL.BACKLOG_CRITICAL):
         r = AL.rule_runs(s, [], "backlog", rule)

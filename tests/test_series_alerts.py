@@ -54,3 +54,19 @@ def test_backlog_series_laws(spark, small_dir):
     assert (s.backlog >= 0).all()
     ticks = s.tick.astype("int64") // 10**9
     assert (ticks.diff().dropna() == 15).all()
+
+
+def test_sample_series_matches_brute_force(spark, small_dir):
+    import numpy as np
+
+    from ledgerline.functions import rules
+    from ledgerline.plans import queries as Q
+
+    led = Q.route_events(spark, small_dir).select("outcome", "arrival_ts").toPandas()
+    us = led.arrival_ts.astype("datetime64[us]").astype("int64")
+    led["t"] = np.ceil(us / 15e6).astype("int64") * 15_000_000
+    got = series.sample_series(spark.createDataFrame(led[["outcome", "arrival_ts"]]), rules.OUTCOMES).toPandas()
+    got["t"] = got.tick.astype("datetime64[us]").astype("int64")
+    assert len(got) == 4 * got.t.nunique()
+    for r in got.sample(300, random_state=3).itertuples():
+        assert r.value == int(((led.outcome == r.outcome) & (led.t <= r.t)).sum())
