@@ -44,3 +44,13 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """First ``k`` rows in ``order`` with a 1-based rank (per-partition top-k, then merge)."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    The one-row side is broadcast and joined on a constant key, so the plan
+    is a broadcast hash join, never a cartesian product.
+    """
+    one = scalars.withColumn("_one", F.lit(1))
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one").drop("_one")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsontext
-from ..functions.ranking import top_k
+from ..functions.ranking import attach_scalars, top_k
 from ..functions.timegrid import parse_instant
 from . import transform as TR
 
@@ -133,10 +133,10 @@ def dlq_hourly_tier(dead_letters: DataFrame) -> DataFrame:
 
 
 def dlq_age_report(current: DataFrame, dead_letters: DataFrame, replays: DataFrame) -> DataFrame:
-    as_of = typed(dead_letters).agg(F.max("dead_lettered_at").alias("a")).crossJoin(
-        replays.agg(F.max("requested_at").alias("b"))
+    as_of = attach_scalars(
+        typed(dead_letters).agg(F.max("dead_lettered_at").alias("a")), replays.agg(F.max("requested_at").alias("b"))
     ).select(F.greatest("a", "b").alias("as_of"))
-    d = current.crossJoin(F.broadcast(as_of))
+    d = attach_scalars(current, as_of)
     age = F.unix_micros("as_of") - F.unix_micros("dead_lettered_at")
     hour = 3600 * 1_000_000
     bucket = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ranking import running_sum
+from ..functions.ranking import attach_scalars, running_sum
 from ..functions.timegrid import MICROS, tick_micros
 
 DAY_US = 86_400 * MICROS
@@ -50,7 +50,7 @@ def backlog_series(messages: DataFrame, deliveries: DataFrame, step_s: int = 15)
     )
     arr_n = arr.groupBy("t").agg(F.count(F.lit(1)).alias("n_arr"))
     ack_n = acks.groupBy("t").agg(F.count(F.lit(1)).alias("n_ack"))
-    bounds = arr_n.agg(F.min("t").alias("lo"), F.max("t").alias("a_hi")).crossJoin(ack_n.agg(F.max("t").alias("k_hi")))
+    bounds = attach_scalars(arr_n.agg(F.min("t").alias("lo"), F.max("t").alias("a_hi")), ack_n.agg(F.max("t").alias("k_hi")))
     bounds = bounds.select("lo", F.greatest("a_hi", F.coalesce("k_hi", "a_hi")).alias("hi"))
     grid = tick_grid(bounds, step_s)
     counts = grid.join(arr_n, "t", "left").join(ack_n, "t", "left").fillna(0, ["n_arr", "n_ack"])
