@@ -118,3 +118,13 @@ SELECT consumer, time_bucket(INTERVAL 1 HOUR, delivered_at) AS hour, count(*) AS
        avg(epoch_us(acked_at) - epoch_us(delivered_at)) / 1e6 AS mean_ack_seconds
 FROM d GROUP BY 1, 2
 """
+
+PENDING_BY_CONSUMER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM deliveries),
+p AS (SELECT msg_id FROM d GROUP BY msg_id HAVING count(acked_at) = 0),
+l AS (
+  SELECT d.*, row_number() OVER (PARTITION BY d.msg_id ORDER BY delivered_at DESC, delivery_id DESC) AS k
+  FROM d JOIN p USING (msg_id)
+)
+SELECT consumer, count(*) AS pending, min(delivered_at) AS oldest_delivered_at FROM l WHERE k = 1 GROUP BY consumer
+"""
