@@ -542,18 +542,17 @@ def _stream_ledger(spark, data_dir, stops: int = 1) -> tuple[DataFrame, str]:
 
 
 def process_events_stream(spark, data_dir):
-    led, _ = _stream_ledger(spark, data_dir)
-    return RT.processed_events(led)
+    return RT.processed_events(_sliced_ledger(spark, data_dir))
 
 
 def dedup_ttl_stream(spark, data_dir):
-    led, _ = _stream_ledger(spark, data_dir)
-    return led.filter("readable").select(*DEDUP_COLUMNS)
+    from ..streaming import sliced
+
+    return sliced.decisions(spark, _sliced_stream(spark, data_dir)).select(*DEDUP_COLUMNS)
 
 
 def processed_counts_stream(spark, data_dir):
-    led, _ = _stream_ledger(spark, data_dir)
-    return R.processed_counts(led)
+    return R.processed_counts(_sliced_ledger(spark, data_dir))
 
 
 def _stream_sinks(spark, data_dir, stops: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -591,6 +590,35 @@ def alert_backlog_stream(spark, data_dir):
 
 
 def latency_histogram_stream(spark, data_dir):
-    led, _ = _stream_ledger(spark, data_dir, stops=1)
+    led = _sliced_ledger(spark, data_dir)
     _, dels = _stream_sinks(spark, data_dir)
     return MT.latency_histogram(DV.processing_latency(led, dels))
+
+
+def _sliced_stream(spark, data_dir, files: int = STREAM_FILES, stops: int = 1) -> str:
+    """Run the slice-finalizing dedup stream over the staged log with stops and restarts; returns its folder."""
+    from ..streaming import runner
+    from ..streaming import sliced
+
+    base = work_dir(spark, "sliced_stream")
+    cuts = [round(files * (i + 1) / (stops + 1)) for i in range(stops + 1)]
+    start = 0
+    for cut in cuts:
+        runner.stage_in_file_order(_raw(spark, data_dir), f"{base}/source", files, start, cut)
+        report = sliced.run(spark, f"{base}/source", base)
+        if report["late_rows"]:
+            raise RuntimeError(f"rows arrived behind the event-time limit: {report}")
+        start = cut
+    sliced.flush(spark, base)
+    return base
+
+
+def _sliced_ledger(spark, data_dir) -> DataFrame:
+    """Ledger of the streamed log: routing rules over the stream's final decisions."""
+    from ..streaming import sliced
+
+    base = _sliced_stream(spark, data_dir)
+    log = sliced.parsed_log(spark, base)
+    parsed = EV.parse_log(log.select("msg_id", "stream", "arrival_ts", "seq", "fields_json"))
+    parsed = D.add_fingerprint(parsed)
+    return RT.route_parsed(parsed, sliced.decisions(spark, base))

@@ -1,0 +1,132 @@
+"""The duplicate rule over a stream, finalized one time slice at a time.
+
+Each micro-batch appends its parsed rows to a log partitioned by
+``ttl``-wide time slice. A slice is final once the event-time watermark
+(latest arrival seen minus the allowed lateness) has passed its end: no row
+of it can still arrive. Final slices are decided in order by the batch slice
+step (one claim per key and slice, a partial aggregation), carrying the
+previous slice's claims, so a key that holds a third of the log is never
+gathered into one task and no per-key state is kept between batches.
+``flush`` decides the slices still open, which is what a finished input
+needs; in a continuous deployment they become final as the watermark moves.
+
+Layout under ``out_dir``: ``log/batch=N/_slice=S`` (parsed rows),
+``progress/batch=N`` (latest arrival per batch), ``claims/_slice=S`` and
+``decisions/_slice=S`` (final results), ``late/batch=N`` (rows that arrived
+for an already final slice; must stay empty).
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions import rules
+from ..functions.timegrid import MICROS, slice_index
+from ..operators import dedup as D
+from ..session import is_local, local_path
+from ..sources.tables import SCHEMAS
+from . import runner
+
+KEYS = ["fingerprint"]
+
+
+def _listed_slices(spark: SparkSession, path: str) -> list[int]:
+    if is_local(path):
+        p = local_path(path)
+        if not os.path.isdir(p):
+            return []
+        return sorted(int(n.split("=", 1)[1]) for n in os.listdir(p) if n.startswith("_slice="))
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hp):
+        return []
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hp) if st.getPath().getName().startswith("_slice="))
+
+
+def _log(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/log")
+
+
+def finalize(spark: SparkSession, out_dir: str, ttl: int, lateness_s: int, everything: bool = False) -> list[int]:
+    """Decide, in order, every slice that is complete (or every slice when ``everything``)."""
+    done = set(_listed_slices(spark, f"{out_dir}/decisions"))
+    seen = _listed_slices_in_log(spark, out_dir)
+    if not seen:
+        return []
+    if everything:
+        ready = [s for s in seen if s not in done]
+    else:
+        latest = spark.read.parquet(f"{out_dir}/progress").agg(F.max("latest_us")).first()[0]
+        watermark_us = latest - lateness_s * MICROS
+        ready = [s for s in seen if s not in done and (s + 1) * ttl * MICROS <= watermark_us]
+    log = _log(spark, out_dir)
+    for s in sorted(ready):
+        rows = (
+            log.filter((F.col("_slice") == s) & F.col("readable"))
+            .select(*KEYS, "arrival_ts", "seq", "msg_id")
+            .dropDuplicates(["msg_id"])
+        )
+        prev = s - 1
+        carried = spark.read.parquet(f"{out_dir}/claims/_slice={prev}") if prev in done else None
+        claims = D.claim_step(rows, carried, KEYS, ttl)
+        claims.write.mode("overwrite").parquet(f"{out_dir}/claims/_slice={s}")
+        claims = spark.read.parquet(f"{out_dir}/claims/_slice={s}")
+        decided = D.decide_slice(rows, carried, claims, KEYS, ttl)
+        decided.select(*KEYS, "msg_id", "arrival_ts", "seq", "duplicate", "claimed_at", "expires_at", "claim_id").write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/decisions/_slice={s}")
+        done.add(s)
+    return sorted(ready)
+
+
+def _listed_slices_in_log(spark: SparkSession, out_dir: str) -> list[int]:
+    path = f"{out_dir}/log"
+    if is_local(path) and not os.path.isdir(local_path(path)):
+        return []
+    return [r[0] for r in spark.read.parquet(path).select("_slice").distinct().collect()]
+
+
+def run(spark: SparkSession, source_dir: str, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS,
+        lateness_s: int = 48 * 3600) -> dict:
+    """Consume every file present, finalizing slices as the watermark passes them."""
+    from .jobs import parse_stream
+
+    raw = runner.file_stream(spark, source_dir, SCHEMAS["raw_messages"])
+    parsed = parse_stream(raw).withColumn("_slice", slice_index(F.col("arrival_ts"), ttl))
+    report = {"late_rows": 0}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("msg_id", "stream", "arrival_ts", "seq", "fields_json", "readable", "fingerprint", "_slice").persist()
+        done = set(_listed_slices(spark, f"{out_dir}/decisions"))
+        late = rows.filter(F.col("_slice").isin(*done)) if done else rows.limit(0)
+        late.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id:09d}")
+        rows.write.mode("overwrite").partitionBy("_slice").parquet(f"{out_dir}/log/batch={batch_id:09d}")
+        rows.agg(F.max(F.unix_micros("arrival_ts")).alias("latest_us")).write.mode("overwrite").parquet(
+            f"{out_dir}/progress/batch={batch_id:09d}"
+        )
+        rows.unpersist()
+        finalize(spark, out_dir, ttl, lateness_s)
+
+    writer = parsed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint/sliced")
+    out = runner.run_to_completion(writer)
+    late_dir = f"{out_dir}/late"
+    out["late_rows"] = spark.read.parquet(late_dir).count() if (not is_local(late_dir) or os.path.isdir(local_path(late_dir))) else 0
+    return out
+
+
+def flush(spark: SparkSession, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS) -> None:
+    """Decide the slices still open (the input is finished)."""
+    finalize(spark, out_dir, ttl, 0, everything=True)
+
+
+def decisions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/decisions")
+
+
+def parsed_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every message seen by the stream, one row per msg_id."""
+    return _log(spark, out_dir).drop("batch").dropDuplicates(["msg_id"])
