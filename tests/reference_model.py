@@ -58,14 +58,25 @@ def priority(t):
     return "normal"
 
 
-def ledger(rows, ttl_s=86400.0):
-    """rows: iterable of (msg_id, arrival_ts datetime, seq, fields_json). Returns msg_id -> dict."""
+def ledger(rows, ttl_s=86400.0, releases=()):
+    """rows: iterable of (msg_id, arrival_ts datetime, seq, fields_json). Returns msg_id -> dict.
+
+    ``releases`` holds (fingerprint, datetime) pairs; a release ends the active claim and is applied
+    before a message at the same instant.
+    """
     uniq = {}
     for m, ts, seq, body in rows:
         uniq.setdefault(m, (ts, seq, body))
     out = {}
     claims = {}
-    for m, (ts, seq, body) in sorted(uniq.items(), key=lambda kv: (kv[1][0], kv[1][1], kv[0])):
+    events = [(ts, 1, seq, m, body) for m, (ts, seq, body) in uniq.items()]
+    events += [(ts, 0, 0, fp, None) for fp, ts in releases]
+    for ts, kind, seq, m, body in sorted(events, key=lambda e: (e[0], e[1], e[2], e[3])):
+        if kind == 0:
+            c = claims.get(m)
+            if c is not None and c <= ts.timestamp() < c + ttl_s:
+                claims.pop(m)
+            continue
         fields = parse(body)
         if fields is None:
             out[m] = {"outcome": "failed", "error_type": "processing_error", "metric_type": "unknown"}
