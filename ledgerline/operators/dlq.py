@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..functions import jsontext
 from ..functions.ranking import attach_scalars, top_k
 from ..functions.timegrid import parse_instant
-from . import transform as TR
 
 
 def retry_count_value(text) -> F.Column:
@@ -159,10 +158,6 @@ def dlq_error_breakdown(dead_letters: DataFrame, replays: DataFrame) -> DataFram
     )
 
 
-def metric_type_of(fields) -> F.Column:
-    return TR.metric_type(fields)
-
-
 # Reference SQL (DuckDB, tables as views) for the dead-letter reports.
 CURRENT_DEAD_LETTERS_SQL = """
 SELECT dlq_id, original_stream, original_id, event_data, error_message,
