@@ -308,11 +308,17 @@ def replay_roundtrip(spark, data_dir):
     )
 
 
-def error_failures(spark, data_dir) -> DataFrame:
-    """Every failure with its labels and time: ledger failures and failed attempts."""
+def narrow_ledger(spark, data_dir) -> DataFrame:
+    """msg_id, metric_type, outcome, error_type and arrival_ts of every message, written once."""
     checkpoint_root(spark)
-    # read twice below (failures and labels): keep the narrow ledger once
-    led = route_events(spark, data_dir).select("msg_id", "metric_type", "outcome", "error_type", "arrival_ts").checkpoint(eager=True)
+    return route_events(spark, data_dir).select("msg_id", "metric_type", "outcome", "error_type", "arrival_ts").checkpoint(
+        eager=True
+    )
+
+
+def error_failures(spark, data_dir, led: DataFrame | None = None) -> DataFrame:
+    """Every failure with its labels and time: ledger failures and failed attempts."""
+    led = led if led is not None else narrow_ledger(spark, data_dir)
     from_ledger = led.filter(F.col("outcome") == "failed").select(
         "metric_type", "error_type", F.col("arrival_ts").alias("at")
     )
@@ -357,8 +363,9 @@ def message_lifecycle(spark, data_dir):
 
 # ---- latency -------------------------------------------------------------------
 
-def processing_latency(spark, data_dir):
-    return DV.processing_latency(route_events(spark, data_dir), TB.deliveries(spark, data_dir))
+def processing_latency(spark, data_dir, led: DataFrame | None = None):
+    led = led if led is not None else route_events(spark, data_dir)
+    return DV.processing_latency(led, TB.deliveries(spark, data_dir))
 
 
 def latency_histogram(spark, data_dir):
@@ -406,8 +413,8 @@ def sample_series(spark, data_dir):
     return SR.sample_series(route_events(spark, data_dir), rules.OUTCOMES)
 
 
-def counter_rate(spark, data_dir):
-    return SR.counter_rate(error_failures(spark, data_dir), ["metric_type", "error_type"])
+def counter_rate(spark, data_dir, led: DataFrame | None = None):
+    return SR.counter_rate(error_failures(spark, data_dir, led), ["metric_type", "error_type"])
 
 
 def throughput_series(spark, data_dir):
@@ -464,9 +471,9 @@ def alert_no_workers(spark, data_dir):
     return out.select("active_since", "last_true_tick", "firing_since")
 
 
-def latency_p95_series(spark, data_dir, range_s: int = 300, step_s: int = 15):
+def latency_p95_series(spark, data_dir, range_s: int = 300, step_s: int = 15, led: DataFrame | None = None):
     """Per type label and tick, the bucket-interpolated p95 over the trailing range."""
-    lat = processing_latency(spark, data_dir)
+    lat = processing_latency(spark, data_dir, led)
     from ..functions.timegrid import tick_micros
 
     per_tick = lat.groupBy("metric_type", tick_micros(F.col("acked_at"), step_s).alias("t")).agg(
