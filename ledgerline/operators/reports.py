@@ -189,14 +189,39 @@ def largest_payloads(processed: DataFrame, top: int = 100) -> DataFrame:
     return out.select("rank", "msg_id", "event_type", "source", "data_size_bytes")
 
 
+def _local_heavy(period: str, item: str, share: float):
+    """Per partition: items holding at least ``share`` of the partition's rows of their period."""
+    import collections
+
+    import pandas as pd
+
+    def scan(batches):
+        counts = collections.Counter()
+        totals = collections.Counter()
+        for pdf in batches:
+            counts.update(zip(pdf[period], pdf[item]))
+            totals.update(pdf[period])
+        rows = [(p, i) for (p, i), n in counts.items() if n >= share * totals[p]]
+        yield pd.DataFrame(rows, columns=[period, item])
+
+    return scan
+
+
 def heavy_hitters(df: DataFrame, period: str, item: str, share: float) -> DataFrame:
-    """Items holding at least ``share`` of a period's rows, with their counts.
+    """Items holding at least ``share`` of a period's rows, with their exact counts.
 
-    Counts come from a partial (map-side) aggregation per (period, item), so
-    a hot item costs one combined row per partition; the threshold is
-    applied against the period total, a tiny per-period table.
+    An item with ``share`` of a period overall holds at least ``share`` of that
+    period's rows in some partition, so each partition proposes its locally
+    heavy items (at most 1/share per period) and only those candidates are
+    counted, with a partial aggregation. The shuffle carries candidates and
+    their counts, not every (period, item) pair.
     """
-    per = df.groupBy(period, item).agg(F.count(F.lit(1)).alias("estimate"))
+    narrow = df.select(period, item)
+    schema = f"{period} {narrow.schema[period].dataType.simpleString()}, {item} {narrow.schema[item].dataType.simpleString()}"
+    candidates = narrow.mapInPandas(_local_heavy(period, item, share), schema).distinct()
+    counts = narrow.join(candidates, [period, item], "left_semi").groupBy(period, item).agg(
+        F.count(F.lit(1)).alias("estimate")
+    )
     totals = df.groupBy(period).agg(F.count(F.lit(1)).alias("day_messages"))
-    out = per.join(F.broadcast(totals), period)
+    out = counts.join(F.broadcast(totals), period)
     return out.filter(F.col("estimate") >= F.lit(share) * F.col("day_messages"))
