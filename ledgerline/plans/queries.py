@@ -59,18 +59,22 @@ def read_events(spark, data_dir, files: int = 4):
 
 
 def quarantine_report(spark, data_dir):
+    """Unreadable bodies per arrival day and reason (missing, invalid_json, not_object)."""
     return EV.quarantine_report(_raw(spark, data_dir))
 
 
 def fingerprint_messages(spark, data_dir):
+    """Content fingerprint of every readable message."""
     return _fingerprinted(spark, data_dir).select("msg_id", "fingerprint")
 
 
 def transform_events(spark, data_dir):
+    """Readable messages normalized, filtered, enriched and validated into the fixed event shape."""
     return TR.transform_events(EV.readable_events(_raw(spark, data_dir)))
 
 
 def validation_failures(spark, data_dir):
+    """Unfiltered messages without a type, with the missing fields and the failure text."""
     return RT.validation_failures(EV.readable_events(_raw(spark, data_dir)))
 
 
@@ -80,22 +84,26 @@ DEDUP_COLUMNS = ["msg_id", "fingerprint", "arrival_ts", "duplicate", "claimed_at
 
 
 def dedup_ttl(spark, data_dir):
+    """Duplicate decision of every readable message under the anchored 24-hour expiry."""
     return D.dedup_ttl(_fingerprinted(spark, data_dir)).select(*DEDUP_COLUMNS)
 
 
 def dedup_ttl_released(spark, data_dir):
+    """The duplicate rule with operator releases: a release ends the active claim at once."""
     releases = load(spark, data_dir, "fingerprint_releases")
     out = D.dedup_ttl_released(_fingerprinted(spark, data_dir), releases)
     return out.select(*DEDUP_COLUMNS, "released_at")
 
 
 def clear_fingerprints(spark, data_dir):
+    """Claims with the earliest operator release that ended each of them."""
     decided = D.dedup_ttl(_fingerprinted(spark, data_dir))
     claims = decided.filter(~F.col("duplicate")).select("fingerprint", "msg_id", "claimed_at", "expires_at")
     return D.clear_fingerprints(claims, load(spark, data_dir, "fingerprint_releases"))
 
 
 def dedup_incremental(spark, data_dir):
+    """The duplicate rule backfilled day by day, carrying open claims in a written table."""
     out = D.dedup_incremental(_fingerprinted(spark, data_dir), work_dir(spark, "dedup_incremental"))
     return out.select(*DEDUP_COLUMNS)
 
@@ -103,6 +111,7 @@ def dedup_incremental(spark, data_dir):
 # ---- the ledger and its summaries -----------------------------------------------
 
 def route_events(spark, data_dir):
+    """The ledger: one outcome per message (duplicate, filtered, failed, processed)."""
     return ledger(spark, data_dir).select(*RT.LEDGER_COLUMNS)
 
 
@@ -114,54 +123,67 @@ def route_events_table(spark, data_dir):
 
 
 def category_priority_counts(spark, data_dir):
+    """Processed messages by category and priority."""
     return RT.category_priority_counts(ledger(spark, data_dir))
 
 
 def outcome_counts_daily(spark, data_dir):
+    """Messages per arrival day and outcome."""
     return R.outcome_counts_daily(ledger(spark, data_dir))
 
 
 def ledger_totals(spark, data_dir):
+    """Per input stream: messages and their split by outcome."""
     return R.ledger_totals(ledger(spark, data_dir))
 
 
 def processed_counts(spark, data_dir):
+    """The processed counter per raw type label."""
     return R.processed_counts(ledger(spark, data_dir))
 
 
 def duplicate_count(spark, data_dir):
+    """The duplicate counter."""
     return R.duplicate_count(ledger(spark, data_dir))
 
 
 def source_health_daily(spark, data_dir):
+    """Per day and producing source: messages by outcome."""
     return R.source_health_daily(ledger(spark, data_dir))
 
 
 def filtered_breakdown(spark, data_dir):
+    """Filtered messages by reason (noise type or empty)."""
     return R.filtered_breakdown(ledger(spark, data_dir))
 
 
 def event_type_catalog(spark, data_dir):
+    """Raw type texts with their normalized type, category, priority, noise flag and volume."""
     return R.event_type_catalog(EV.readable_events(_raw(spark, data_dir)))
 
 
 def alias_conflicts(spark, data_dir):
+    """Messages carrying several spellings of one field, and how often the spellings disagree."""
     return R.alias_conflicts(EV.readable_events(_raw(spark, data_dir)))
 
 
 def key_frequency(spark, data_dir):
+    """Every body key with its message count and first and last sighting."""
     return R.key_frequency(EV.readable_events(_raw(spark, data_dir)))
 
 
 def source_lag_report(spark, data_dir):
+    """Per source: producer timestamps present, unparsed, late, ahead, and the largest lag."""
     return R.source_lag_report(EV.readable_events(_raw(spark, data_dir)))
 
 
 def duplicate_clusters(spark, data_dir):
+    """Contents that arrived more than once: copies, kept copies and time span."""
     return R.duplicate_clusters(D.dedup_ttl(_fingerprinted(spark, data_dir)))
 
 
 def top_duplicate_fingerprints(spark, data_dir, top: int = 20):
+    """The contents with the most suppressed duplicates, with the fields of their first copy."""
     fp = _fingerprinted(spark, data_dir)
     return R.top_duplicate_fingerprints(D.dedup_ttl(fp), fp, top)
 
@@ -169,18 +191,22 @@ def top_duplicate_fingerprints(spark, data_dir, top: int = 20):
 # ---- processed events -------------------------------------------------------------
 
 def processed_events(spark, data_dir):
+    """Processed messages with every transformed column."""
     return RT.processed_events(ledger(spark, data_dir))
 
 
 def processed_to_wire(spark, data_dir):
+    """Processed events flattened to the string map written to the output stream."""
     return R.processed_to_wire(processed_events(spark, data_dir))
 
 
 def payload_size_stats(spark, data_dir):
+    """Payload size statistics of processed events per category."""
     return R.payload_size_stats(processed_events(spark, data_dir))
 
 
 def largest_payloads(spark, data_dir, top: int = 100):
+    """The processed events with the largest payloads."""
     return R.largest_payloads(processed_events(spark, data_dir), top)
 
 
@@ -189,6 +215,7 @@ def largest_payloads(spark, data_dir, top: int = 100):
 
 
 def recover_pending(spark, data_dir):
+    """Delivered but never acknowledged messages, routed again and appended without repeats."""
     from . import jobs
 
     out = work_dir(spark, "recover_pending")
@@ -198,19 +225,23 @@ def recover_pending(spark, data_dir):
 
 
 def pending_by_consumer(spark, data_dir):
+    """Pending messages per consumer with the oldest delivery time."""
     rec = DV.recover_pending(TB.deliveries(spark, data_dir), TB.messages(spark, data_dir), route_events(spark, data_dir))
     return DV.pending_by_consumer(rec)
 
 
 def redelivery_stats(spark, data_dir):
+    """Messages by number of deliveries, with hand-overs between consumers and acknowledgements."""
     return DV.redelivery_stats(TB.deliveries(spark, data_dir))
 
 
 def consumer_throughput(spark, data_dir):
+    """Per consumer and hour: deliveries, acknowledgements and mean time to acknowledge."""
     return DV.consumer_throughput(TB.deliveries(spark, data_dir))
 
 
 def lookup_messages(spark, data_dir):
+    """The original log message of each dead letter, noting ids that are gone."""
     dl = load(spark, data_dir, "dead_letters").select("dlq_id", "original_id")
     out = EV.lookup_messages(dl, _raw(spark, data_dir))
     return out.select("dlq_id", "original_id", "found", "arrival_ts", "stream", "fields_json")
@@ -219,6 +250,7 @@ def lookup_messages(spark, data_dir):
 # ---- retries and dead letters -------------------------------------------------------
 
 def retry_decisions(spark, data_dir):
+    """Failed attempts numbered per message with the retry or dead-letter decision and backoff."""
     out = RY.retry_decisions(TB.attempts(spark, data_dir))
     return out.select(
         "attempt_id", "msg_id", "worker", "error_type", "error_message", "retry_count", "decision", "backoff_seconds"
@@ -226,10 +258,12 @@ def retry_decisions(spark, data_dir):
 
 
 def backoff_schedule(spark, data_dir):
+    """When each retry was due and whether the next attempt came early."""
     return RY.backoff_schedule(TB.attempts(spark, data_dir))
 
 
 def dead_letter_envelopes(spark, data_dir):
+    """Dead letters owed by the ledger and attempts, appended under derived ids."""
     from . import jobs
 
     out = jobs.append_dead_letter_envelopes(
@@ -246,20 +280,24 @@ def _dlq(spark, data_dir):
 
 
 def current_dead_letters(spark, data_dir):
+    """The current queue (entries minus replay tombstones), written as a table."""
     from . import jobs
 
     return jobs.write_current_dead_letters(spark, *_dlq(spark, data_dir), work_dir(spark, "dead_letter_queue"))
 
 
 def list_dead_letters(spark, data_dir, n: int = 100):
+    """The oldest queued dead letters with their event decoded where possible."""
     return Q_DLQ.list_dead_letters(Q_DLQ.current_dead_letters(*_dlq(spark, data_dir)), n)
 
 
 def dead_letter_count(spark, data_dir):
+    """Number of entries still queued."""
     return Q_DLQ.dead_letter_count(Q_DLQ.current_dead_letters(*_dlq(spark, data_dir)))
 
 
 def replay_dead_letters(spark, data_dir):
+    """Requested dead letters republished as new messages, tombstoned and released, idempotently."""
     from . import jobs
 
     out = jobs.replay_dead_letters(spark, *_dlq(spark, data_dir), work_dir(spark, "replay"))
@@ -267,23 +305,28 @@ def replay_dead_letters(spark, data_dir):
 
 
 def replay_audit(spark, data_dir):
+    """Status of every replay request."""
     return Q_DLQ.replay_audit(*_dlq(spark, data_dir))
 
 
 def dead_lettered_counts(spark, data_dir):
+    """Dead letters ever written per raw type label."""
     return Q_DLQ.dead_lettered_counts(load(spark, data_dir, "dead_letters"))
 
 
 def dlq_hourly_tier(spark, data_dir):
+    """Dead letters per hour with the response tier."""
     return Q_DLQ.dlq_hourly_tier(load(spark, data_dir, "dead_letters"))
 
 
 def dlq_age_report(spark, data_dir):
+    """Queued dead letters by error message and age bucket."""
     dl, rp = _dlq(spark, data_dir)
     return Q_DLQ.dlq_age_report(Q_DLQ.current_dead_letters(dl, rp), dl, rp)
 
 
 def dlq_error_breakdown(spark, data_dir):
+    """All dead letters by stream and error message, with replays."""
     return Q_DLQ.dlq_error_breakdown(*_dlq(spark, data_dir))
 
 
@@ -331,6 +374,7 @@ def error_failures(spark, data_dir, led: DataFrame | None = None) -> DataFrame:
 
 
 def error_counts(spark, data_dir):
+    """The error counter: ledger failures and failed attempts per type label and error type."""
     return error_failures(spark, data_dir).groupBy("metric_type", "error_type").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -364,15 +408,18 @@ def message_lifecycle(spark, data_dir):
 # ---- latency -------------------------------------------------------------------
 
 def processing_latency(spark, data_dir, led: DataFrame | None = None):
+    """Processed messages with the latency of their deciding delivery."""
     led = led if led is not None else route_events(spark, data_dir)
     return DV.processing_latency(led, TB.deliveries(spark, data_dir))
 
 
 def latency_histogram(spark, data_dir):
+    """Cumulative processing-latency histogram per type label, with sum and count."""
     return MT.latency_histogram(processing_latency(spark, data_dir))
 
 
 def histogram_quantile(spark, data_dir):
+    """Hourly p95 processing latency per type label, interpolated from the buckets."""
     lat = processing_latency(spark, data_dir).withColumn("hour", F.date_trunc("hour", "acked_at"))
     out = MT.histogram_quantile(lat, ["metric_type", "hour"], 0.95)
     return out.select("metric_type", "hour", "messages", F.col("p").alias("p95"))
@@ -382,6 +429,7 @@ PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def ack_latency_percentiles(spark, data_dir):
+    """Daily exact nearest-rank p50, p95, p99 of arrival-to-acknowledgement latency per type label."""
     lat = DV.end_to_end_latency(route_events(spark, data_dir), TB.deliveries(spark, data_dir))
     lat = lat.withColumn("day", F.to_date("arrival_ts"))
     out = MT.exact_percentiles(lat, ["metric_type", "day"], "latency", PERCENTILES)
@@ -389,6 +437,7 @@ def ack_latency_percentiles(spark, data_dir):
 
 
 def latency_quantiles_approx(spark, data_dir):
+    """Hourly approximate p50, p95, p99 of arrival-to-acknowledgement latency per type label."""
     lat = DV.end_to_end_latency(route_events(spark, data_dir), TB.deliveries(spark, data_dir))
     lat = lat.withColumn("hour", F.date_trunc("hour", "arrival_ts"))
     out = MT.approx_percentiles(lat, ["metric_type", "hour"], "latency", PERCENTILES)
@@ -402,38 +451,46 @@ PERIOD_END = "2025-03-31 00:00:00"
 
 
 def backlog_series(spark, data_dir):
+    """Stream length and unacknowledged backlog on the 15-second grid."""
     return SR.backlog_series(TB.messages(spark, data_dir), TB.deliveries(spark, data_dir))
 
 
 def active_worker_series(spark, data_dir, period_end: str = PERIOD_END):
+    """Running workers on the 15-second grid up to the period end."""
     return SR.active_worker_series(load(spark, data_dir, "worker_events"), period_end)
 
 
 def sample_series(spark, data_dir):
+    """Cumulative outcome counters on the 15-second grid."""
     return SR.sample_series(route_events(spark, data_dir), rules.OUTCOMES)
 
 
 def counter_rate(spark, data_dir, led: DataFrame | None = None):
+    """Exact five-minute increase and rate of the error counter per label pair."""
     return SR.counter_rate(error_failures(spark, data_dir, led), ["metric_type", "error_type"])
 
 
 def throughput_series(spark, data_dir):
+    """Messages arrived, delivered and acknowledged per minute."""
     return SR.throughput_series(TB.messages(spark, data_dir), TB.deliveries(spark, data_dir))
 
 
 def worker_uptime(spark, data_dir, period_end: str = PERIOD_END):
+    """Per worker: restarts, running time and longest stop."""
     return SR.worker_uptime(load(spark, data_dir, "worker_events"), period_end)
 
 
 # ---- alerts ------------------------------------------------------------------------
 
 def sustained_alerts(spark, data_dir, threshold: float = 1000, hold_s: int = 300):
+    """Pending or firing state of 'backlog above 1000 for 5 minutes', tick by tick."""
     s = backlog_series(spark, data_dir).filter(F.col("backlog") > threshold).withColumn("value", F.col("backlog"))
     out = AL.run_ticks(s, [], hold_s)
     return out.select("tick", "value", "active_since", "state")
 
 
 def alert_backlog(spark, data_dir):
+    """Runs of the two backlog alert rules."""
     checkpoint_root(spark)
     # both rules read the series: build it once
     s = backlog_series(spark, data_dir).checkpoint(eager=True)
@@ -445,6 +502,7 @@ def alert_backlog(spark, data_dir):
 
 
 def alert_error_rate(spark, data_dir):
+    """Runs of the error-rate alert per type label and error type."""
     rate = counter_rate(spark, data_dir)
     out = AL.rule_runs(rate, ["metric_type", "error_type"], "rate", AL.HIGH_ERROR_RATE)
     return out.select(
@@ -453,12 +511,14 @@ def alert_error_rate(spark, data_dir):
 
 
 def dlq_growth(spark, data_dir, range_s: int = 3600):
+    """Dead letters within the trailing hour per type label and tick."""
     dl = Q_DLQ.typed(load(spark, data_dir, "dead_letters"))
     d = dl.select(Q_DLQ.event_metric_type(F.col("event_data")).alias("metric_type"), F.col("dead_lettered_at").alias("at"))
     return SR.counter_rate(d.filter(F.col("at").isNotNull()), ["metric_type"], range_s)
 
 
 def alert_dlq_growth(spark, data_dir):
+    """Runs of the dead-letter growth alert per type label."""
     out = AL.rule_runs(dlq_growth(spark, data_dir), ["metric_type"], "increase", AL.DLQ_GROWING)
     return out.select(
         "metric_type", "active_since", "last_true_tick", "firing_since", F.col("peak").alias("peak_increase")
@@ -466,6 +526,7 @@ def alert_dlq_growth(spark, data_dir):
 
 
 def alert_no_workers(spark, data_dir):
+    """Runs of the no-active-worker alert."""
     s = active_worker_series(spark, data_dir)
     out = AL.rule_runs(s, [], "active", AL.NO_WORKERS, op="==")
     return out.select("active_since", "last_true_tick", "firing_since")
@@ -491,6 +552,7 @@ def latency_p95_series(spark, data_dir, range_s: int = 300, step_s: int = 15, le
 
 
 def alert_latency(spark, data_dir):
+    """Runs of the p95 latency alert per type label."""
     out = AL.rule_runs(latency_p95_series(spark, data_dir), ["metric_type"], "p95", AL.HIGH_LATENCY)
     return out.select("metric_type", "active_since", "last_true_tick", "firing_since", F.col("peak").alias("peak_p95"))
 
@@ -498,6 +560,7 @@ def alert_latency(spark, data_dir):
 # ---- approximate content statistics -------------------------------------------------
 
 def distinct_content_approx(spark, data_dir, rsd: float = 0.005):
+    """Messages and estimated distinct contents per day (HyperLogLog++)."""
     fp = _fingerprinted(spark, data_dir)
     return fp.groupBy(F.to_date("arrival_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -506,6 +569,7 @@ def distinct_content_approx(spark, data_dir, rsd: float = 0.005):
 
 
 def heavy_fingerprints_approx(spark, data_dir, share: float = 0.01):
+    """Per day, the contents holding at least 1% of messages."""
     fp = _fingerprinted(spark, data_dir).withColumn("day", F.to_date("arrival_ts"))
     return R.heavy_hitters(fp, "day", "fingerprint", share).select("day", "fingerprint", "estimate", "day_messages")
 
@@ -513,6 +577,7 @@ def heavy_fingerprints_approx(spark, data_dir, share: float = 0.01):
 # ---- jobs with sinks -------------------------------------------------------------------
 
 def process_events_batch(spark, data_dir):
+    """Backfill job: writes quarantine, ledger, claims, processed events and dead letters."""
     from . import jobs
 
     out = jobs.process_events_batch(spark, _raw(spark, data_dir), work_dir(spark, "process_events_batch"))
@@ -520,6 +585,7 @@ def process_events_batch(spark, data_dir):
 
 
 def evaluate_alert_rules(spark, data_dir):
+    """Monitoring job: writes the rule series and one table of firing alert runs."""
     from . import jobs
 
     return jobs.evaluate_alert_rules(spark, data_dir, work_dir(spark, "evaluate_alert_rules"))
@@ -549,16 +615,19 @@ def _stream_ledger(spark, data_dir, stops: int = 1) -> tuple[DataFrame, str]:
 
 
 def process_events_stream(spark, data_dir):
+    """Processed events of the log routed as a stream, once the input is consumed."""
     return RT.processed_events(_sliced_ledger(spark, data_dir))
 
 
 def dedup_ttl_stream(spark, data_dir):
+    """Duplicate decisions of the log read as a stream, finalized slice by slice."""
     from ..streaming import sliced
 
     return sliced.decisions(spark, _sliced_stream(spark, data_dir)).select(*DEDUP_COLUMNS)
 
 
 def processed_counts_stream(spark, data_dir):
+    """The processed counter kept by the routing stream."""
     return R.processed_counts(_sliced_ledger(spark, data_dir))
 
 
@@ -582,11 +651,13 @@ def _stream_sinks(spark, data_dir, stops: int = 1) -> tuple[DataFrame, DataFrame
 
 
 def backlog_series_stream(spark, data_dir):
+    """Backlog series from de-duplicated message and delivery streams."""
     msgs, dels = _stream_sinks(spark, data_dir)
     return SR.backlog_series(msgs, dels)
 
 
 def alert_backlog_stream(spark, data_dir):
+    """Backlog alert runs from the streamed series."""
     msgs, dels = _stream_sinks(spark, data_dir)
     s = SR.backlog_series(msgs, dels).checkpoint(eager=True)
     out = None
@@ -597,6 +668,7 @@ def alert_backlog_stream(spark, data_dir):
 
 
 def latency_histogram_stream(spark, data_dir):
+    """Latency histogram from the routing stream and the delivery stream."""
     led = _sliced_ledger(spark, data_dir)
     _, dels = _stream_sinks(spark, data_dir)
     return MT.latency_histogram(DV.processing_latency(led, dels))
