@@ -136,17 +136,25 @@ def duplicate_clusters(decided: DataFrame) -> DataFrame:
     )
 
 
-def top_duplicate_fingerprints(decided: DataFrame, fingerprinted: DataFrame, top: int = 20) -> DataFrame:
+def top_duplicate_fingerprints(decided: DataFrame, raw: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` contents with the most duplicates and the fields of their earliest message.
+
+    The earliest message of each selected content comes from the duplicate
+    decisions; only those few bodies are fetched from the log and parsed.
+    """
+    from ..functions import jsontext
+
     clusters = duplicate_clusters(decided).filter(F.col("duplicates") > 0)
     head = top_k(clusters, [F.col("duplicates").desc(), F.col("fingerprint").asc()], top)
-    # at most `top` fingerprints: a bounded broadcast
+    # at most `top` fingerprints and message ids: bounded broadcasts
     firsts = (
-        fingerprinted.join(F.broadcast(head.select("fingerprint")), "fingerprint", "left_semi")
+        decided.join(F.broadcast(head.select("fingerprint")), "fingerprint", "left_semi")
         .groupBy("fingerprint")
         .agg(F.min(F.struct("arrival_ts", "seq", "msg_id")).alias("_first"))
         .select("fingerprint", F.col("_first.msg_id").alias("msg_id"))
     )
-    fields = fingerprinted.join(firsts, ["fingerprint", "msg_id"], "left_semi").select("fingerprint", "fields")
+    bodies = raw.join(F.broadcast(firsts), "msg_id").dropDuplicates(["msg_id"])
+    fields = jsontext.with_parsed_object(bodies, "fields_json", "fields").select("fingerprint", "fields")
     out = head.join(fields, "fingerprint", "left")
     return out.select("rank", "fingerprint", "duplicates", "messages", "fields")
 

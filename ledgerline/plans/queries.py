@@ -185,7 +185,7 @@ def duplicate_clusters(spark, data_dir):
 def top_duplicate_fingerprints(spark, data_dir, top: int = 20):
     """The contents with the most suppressed duplicates, with the fields of their first copy."""
     fp = _fingerprinted(spark, data_dir)
-    return R.top_duplicate_fingerprints(D.dedup_ttl(fp), fp, top)
+    return R.top_duplicate_fingerprints(D.dedup_ttl(fp), _raw(spark, data_dir), top)
 
 
 # ---- processed events -------------------------------------------------------------
