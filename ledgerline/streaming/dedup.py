@@ -23,12 +23,13 @@ from ..functions import rules
 from ..functions.timegrid import MICROS
 
 STATE_SCHEMA = (
-    "claim_us long, claim_id string, "
-    "buf_us array<long>, buf_seq array<long>, buf_id array<string>, buf_stream array<string>, "
-    "buf_body array<string>, buf_sent array<string>"
+    "claim_us long, claim_id string, buf_us array<long>, buf_seq array<long>, buf_id array<string>, "
+    "buf_sent array<string>"
 )
+# kind 'row' carries a message body once, when the message first arrives (bodies never enter the
+# state); kind 'decision' carries a new or revised duplicate decision without a body.
 OUTPUT_SCHEMA = (
-    "group_key string, msg_id string, stream string, arrival_us long, seq long, fields_json string, "
+    "kind string, group_key string, msg_id string, stream string, arrival_us long, seq long, fields_json string, "
     "readable boolean, claim_us long, claim_id string, final boolean"
 )
 
@@ -41,8 +42,8 @@ def _decider(ttl_s: int):
 
         group_key = key[0]
         if state.exists:
-            (claim_us, claim_id, b_us, b_seq, b_id, b_stream, b_body, b_sent) = state.get
-            buf = list(zip(b_us, b_seq, b_id, b_stream, b_body, b_sent))
+            (claim_us, claim_id, b_us, b_seq, b_id, b_sent) = state.get
+            buf = list(zip(b_us, b_seq, b_id, b_sent))
         else:
             claim_us, claim_id, buf = None, None, []
         out = []
@@ -50,36 +51,38 @@ def _decider(ttl_s: int):
         if not state.hasTimedOut:
             for pdf in pdfs:
                 for r in pdf.itertuples(index=False):
-                    if not r.readable:
-                        out.append((group_key, r.msg_id, r.stream, r.arrival_us, r.seq, r.fields_json, False, None, None, True))
-                        continue
                     if r.msg_id in seen:
                         continue
                     seen.add(r.msg_id)
-                    buf.append((int(r.arrival_us), int(r.seq), r.msg_id, r.stream, r.fields_json, None))
+                    out.append(("row", group_key, r.msg_id, r.stream, int(r.arrival_us), int(r.seq), r.fields_json,
+                                bool(r.readable), None, None, None))
+                    if not r.readable:
+                        out.append(("decision", group_key, r.msg_id, None, int(r.arrival_us), int(r.seq), None,
+                                    False, None, None, True))
+                        continue
+                    buf.append((int(r.arrival_us), int(r.seq), r.msg_id, None))
         wm_ms = state.getCurrentWatermarkMs()
         wm_us = (wm_ms or 0) * 1000
         buf.sort(key=lambda x: (x[0], x[1], x[2]))
         keep = []
         cur_us, cur_id = claim_us, claim_id
         final_us, final_id = claim_us, claim_id
-        for us, seq, mid, stream, body, sent in buf:
+        for us, seq, mid, sent in buf:
             if cur_us is None or us >= cur_us + ttl_us:
                 cur_us, cur_id = us, mid
-            final = us < wm_us and not keep
-            if final:
+            if us < wm_us and not keep:
                 final_us, final_id = cur_us, cur_id
-                out.append((group_key, mid, stream, us, seq, body, True, cur_us, cur_id, True))
+                out.append(("decision", group_key, mid, None, us, seq, None, True, cur_us, cur_id, True))
             else:
                 if sent != cur_id:
-                    out.append((group_key, mid, stream, us, seq, body, True, cur_us, cur_id, False))
-                keep.append((us, seq, mid, stream, body, cur_id))
+                    out.append(("decision", group_key, mid, None, us, seq, None, True, cur_us, cur_id, False))
+                keep.append((us, seq, mid, cur_id))
         if keep:
             state.update((final_us, final_id, [k[0] for k in keep], [k[1] for k in keep], [k[2] for k in keep],
-                          [k[3] for k in keep], [k[4] for k in keep], [k[5] for k in keep]))
+                          [k[3] for k in keep]))
             state.setTimeoutTimestamp(max(keep[-1][0] // 1000 + 1, (wm_ms or 0) + 1))
         elif final_us is not None and final_us + ttl_us > wm_us:
-            state.update((final_us, final_id, [], [], [], [], [], []))
+            state.update((final_us, final_id, [], [], [], []))
             state.setTimeoutTimestamp(max((final_us + ttl_us) // 1000, (wm_ms or 0) + 1))
         elif state.exists:
             state.remove()

@@ -24,7 +24,7 @@ def parse_stream(raw: DataFrame) -> DataFrame:
 
 
 def route_changes(changes: DataFrame) -> DataFrame:
-    """Ledger rows for a micro-batch of decision changes (the batch routing rules)."""
+    """Ledger rows for a micro-batch of decision changes joined with their bodies (the batch routing rules)."""
     base = changes.select(
         "msg_id", "stream", F.timestamp_micros("arrival_us").alias("arrival_ts"), "seq", "fields_json", "final",
         "claim_us", "claim_id",
@@ -53,10 +53,26 @@ def process_events_stream(
     decisions = dedup_stream(parse_stream(raw), ttl, lateness)
     ledger_path = f"{out_dir}/ledger"
 
+    messages_path = f"{out_dir}/messages"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # the changes are read twice by the routing plan; keep the stateful step from running twice
+        # the batch is read twice below; keep the stateful step from running twice
         changes = batch.persist()
-        runner.write_batch(route_changes(changes).select(*LEDGER_CHANGE_COLUMNS), ledger_path, batch_id)
+        bodies = changes.filter(F.col("kind") == "row").select("msg_id", "stream", "arrival_us", "fields_json").withColumn(
+            "_day", F.to_date(F.timestamp_micros("arrival_us"))
+        )
+        bodies.write.mode("overwrite").partitionBy("_day").parquet(f"{messages_path}/batch={batch_id:09d}")
+        decided = changes.filter(F.col("kind") == "decision").select(
+            "msg_id", "arrival_us", "seq", "final", "claim_us", "claim_id"
+        ).withColumn("_day", F.to_date(F.timestamp_micros("arrival_us")))
+        days = [r[0] for r in decided.select("_day").distinct().collect()]
+        if days:
+            # only the arrival days of this batch's decisions are read (partition pruning)
+            known = spark.read.parquet(messages_path).filter(F.col("_day").isin(*days)).select(
+                "msg_id", "stream", "fields_json", "_day"
+            )
+            full = decided.join(known, ["msg_id", "_day"]).drop("_day")
+            runner.write_batch(route_changes(full).select(*LEDGER_CHANGE_COLUMNS), ledger_path, batch_id)
         changes.unpersist()
 
     writer = decisions.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint/route")
