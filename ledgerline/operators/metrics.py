@@ -35,7 +35,7 @@ def latency_histogram(lat: DataFrame, labels=("metric_type",), bounds=rules.LATE
 
 
 def bucket_quantile(q: float, cum: list[Column], total: Column, bounds=rules.LATENCY_BOUNDS) -> Column:
-    """Quantile interpolated from cumulative bucket counts (Prometheus rule).
+    """Quantile interpolated linearly from cumulative bucket counts.
 
     rank = q * total; the first bucket whose cumulative count reaches it is
     interpolated linearly from its lower bound (0 for the first bucket); the
