@@ -118,7 +118,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int
 
     counts = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
-    counts = counts.filter((F.col("n") > 1) & (F.col("rate") >= SHARE * F.max("rate").over(Window.partitionBy("gram"))))
+    counts = counts.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).filter((F.col("n") > 1) & (F.col("rate") >= SHARE * F.col("most")))
     top = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     kept = counts.withColumn("at", top).filter(F.col("at") <= GRAMS_PER_LANGUAGE).select("lang", "gram").toPandas()
     return LanguageFilter.build({name: part["gram"].to_numpy().astype(np.uint32) for name, part in kept.groupby("lang")})
