@@ -30,7 +30,9 @@ def _decode(raw: Column, text: Column) -> Column:
         lambda e, i: e["value"].isNotNull()
         & ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda x: x["key"] == e["key"]),
     )
-    whole_object = F.rtrim(text, F.lit(_JSON_WS)).endswith("}") & F.ltrim(text, F.lit(_JSON_WS)).startswith("{")
+    # the parser stops after the first object; as the only member of an array, nothing may follow it
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole_object = F.rtrim(text, F.lit(_JSON_WS)).endswith("}") & F.ltrim(text, F.lit(_JSON_WS)).startswith("{") & alone
     keys = F.map_keys(raw)
     unique_keys = F.size(F.array_distinct(keys)) == F.size(keys)
     # the common case (no repeated key) skips the quadratic last-wins filter

@@ -40,6 +40,8 @@ def slice_index(ts: Column, width_s: int) -> Column:
 _ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 _PLAIN_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _EPOCH_MILLIS = r"^[0-9]+\z"
+#: The end of year 9999; larger numbers are no instant.
+_LAST_MILLIS = 253_402_300_799_999
 
 
 def parse_instant(text: Column) -> Column:
@@ -48,11 +50,12 @@ def parse_instant(text: Column) -> Column:
 
 
 def parse_source_time(text: Column) -> Column:
-    """A producer timestamp: ISO with offset or Z, ``yyyy-MM-dd HH:mm:ss`` (UTC) or epoch millis."""
+    """A producer timestamp: ISO with offset or Z, ``yyyy-MM-dd HH:mm:ss`` (UTC) or epoch millis; NULL if none of them."""
+    millis = text.try_cast("long")
     return (
         F.when(text.rlike(_ISO_WITH_ZONE), F.try_to_timestamp(text))
         .when(text.rlike(_PLAIN_UTC), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(text.rlike(_EPOCH_MILLIS) & (F.length(text) <= 18), F.timestamp_millis(text.cast("long")))
+        .when(text.rlike(_EPOCH_MILLIS) & (millis <= _LAST_MILLIS), F.timestamp_millis(millis))
     )
 
 

@@ -15,8 +15,8 @@ from ..functions.timegrid import parse_instant
 
 
 def retry_count_value(text) -> F.Column:
-    """Integer value of text made only of ASCII digits, else NULL."""
-    return F.when(text.rlike(r"^[0-9]+\z") & (F.length(text) <= 9), text.cast("int"))
+    """Integer value of text made only of ASCII digits, else NULL; so are numbers that no integer column can hold."""
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def typed(dead_letters: DataFrame) -> DataFrame:

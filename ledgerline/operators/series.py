@@ -50,7 +50,9 @@ def backlog_series(messages: DataFrame, deliveries: DataFrame, step_s: int = 15)
     )
     arr_n = arr.groupBy("t").agg(F.count(F.lit(1)).alias("n_arr"))
     ack_n = acks.groupBy("t").agg(F.count(F.lit(1)).alias("n_ack"))
-    bounds = attach_scalars(arr_n.agg(F.min("t").alias("lo"), F.max("t").alias("a_hi")), ack_n.agg(F.max("t").alias("k_hi")))
+    # a message may be acknowledged again later: the grid reaches to the last acknowledgement, the counts use the first
+    last_ack = deliveries.agg(F.max(tick_micros(F.col("acked_at"), step_s)).alias("k_hi"))
+    bounds = attach_scalars(arr_n.agg(F.min("t").alias("lo"), F.max("t").alias("a_hi")), last_ack)
     bounds = bounds.select("lo", F.greatest("a_hi", F.coalesce("k_hi", "a_hi")).alias("hi"))
     grid = tick_grid(bounds, step_s)
     counts = grid.join(arr_n, "t", "left").join(ack_n, "t", "left").fillna(0, ["n_arr", "n_ack"])
@@ -191,7 +193,7 @@ a AS (
 ta AS (SELECT CAST(ceil(epoch_us(arrival_ts) / 15000000.0) AS BIGINT) AS k, count(*) AS n FROM m GROUP BY 1),
 tk AS (SELECT CAST(ceil(epoch_us(acked_at) / 15000000.0) AS BIGINT) AS k, count(*) AS n FROM a GROUP BY 1),
 b AS (
-  SELECT (SELECT min(k) FROM ta) AS lo, greatest((SELECT max(k) FROM ta), coalesce((SELECT max(k) FROM tk), 0)) AS hi
+  SELECT (SELECT min(k) FROM ta) AS lo, greatest((SELECT max(k) FROM ta), coalesce((SELECT CAST(ceil(epoch_us(max(acked_at)) / 15000000.0) AS BIGINT) FROM deliveries), 0)) AS hi
 ),
 g AS (SELECT unnest(generate_series(lo, hi)) AS k FROM b)
 SELECT make_timestamptz(g.k * 15000000) AS tick,

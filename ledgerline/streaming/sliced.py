@@ -18,7 +18,6 @@ for an already final slice; must stay empty).
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.timegrid import MICROS, slice_index
 from ..operators import dedup as D
-from ..session import is_local, local_path
+from ..session import child_names
 from ..sources.tables import SCHEMAS
 from . import runner
 
@@ -34,17 +33,7 @@ KEYS = ["fingerprint"]
 
 
 def _listed_slices(spark: SparkSession, path: str) -> list[int]:
-    if is_local(path):
-        p = local_path(path)
-        if not os.path.isdir(p):
-            return []
-        return sorted(int(n.split("=", 1)[1]) for n in os.listdir(p) if n.startswith("_slice="))
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hp):
-        return []
-    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hp) if st.getPath().getName().startswith("_slice="))
+    return sorted(int(n.split("=", 1)[1]) for n in child_names(spark, path) or [] if n.startswith("_slice="))
 
 
 def _log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -85,7 +74,7 @@ def finalize(spark: SparkSession, out_dir: str, ttl: int, lateness_s: int, every
 
 def _listed_slices_in_log(spark: SparkSession, out_dir: str) -> list[int]:
     path = f"{out_dir}/log"
-    if is_local(path) and not os.path.isdir(local_path(path)):
+    if child_names(spark, path) is None:
         return []
     return [r[0] for r in spark.read.parquet(path).select("_slice").distinct().collect()]
 
@@ -114,7 +103,7 @@ def run(spark: SparkSession, source_dir: str, out_dir: str, ttl: int = rules.DED
     writer = parsed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint/sliced")
     out = runner.run_to_completion(writer)
     late_dir = f"{out_dir}/late"
-    out["late_rows"] = spark.read.parquet(late_dir).count() if (not is_local(late_dir) or os.path.isdir(local_path(late_dir))) else 0
+    out["late_rows"] = spark.read.parquet(late_dir).count() if child_names(spark, late_dir) is not None else 0
     return out
 
 

@@ -1,5 +1,3 @@
-import re
-
 from pyspark.sql import functions as F
 
 from ledgerline.functions import text as T
@@ -10,18 +8,15 @@ from ledgerline.sources import events as EV
 from .helpers import raw_frame
 
 
-def _py_snake(name):
-    s = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", name)
-    s = re.sub(r"([a-z\d])([A-Z])", r"\1_\2", s)
-    return s.lower().replace("-", "_").replace(" ", "_")
+SNAKE = {
+    "DNSLookup": "dns_lookup", "readFTPFolder7AB": "read_ftp_folder7_ab", "Door Opened": "door_opened", "m.n": "m.n", "parcelSent": "parcel_sent",
+    "bus-late": "bus_late", "Tea-Break": "tea_break", "KLmNOp": "k_lm_n_op", "y٤Z": "y٤_z", "  Wide ": "__wide_", "ÉtéFini": "étéfini", "ＢＣｄ": "ｂｃｄ", "q__R": "q__r",
+}
 
 
 def test_snake_case(spark):
-    names = ["HTTPError", "parseHTTPResponse2XX", "User Login", "a.b", "userSignup", "OrderCreated", "order-updated",
-             "Health-Check", "ABcDEf", "x٣Y", "  Padded ", "ÉvénementCréé", "ＡＢｃ", "a__B"]
-    got = [r[0] for r in spark.createDataFrame([(n,) for n in names], "n string").select(T.snake_case(F.col("n"))).collect()]
-    assert got == [_py_snake(n) for n in names]
-    assert got[:4] == ["http_error", "parse_http_response2_xx", "user_login", "a.b"]
+    rows = spark.createDataFrame([(n,) for n in SNAKE], "n string").select("n", T.snake_case(F.col("n")).alias("s")).collect()
+    assert {r.n: r.s for r in rows} == SNAKE
 
 
 def _transform(spark, bodies):
@@ -30,38 +25,31 @@ def _transform(spark, bodies):
 
 
 def test_aliases_rules_and_filters(spark):
+    # invented events
     bodies = [
-        {"type": "userSignup", "payload": '{"a": 1}'},
-        {"eventType": "OrderCreated"},
-        {"event_type": "heartbeat"}, {"type": "ping"}, {"type": "Health-Check"}, {"type": "ping_x"},
-        {"event_type": "error_critical"}, {"event_type": "analytics_click"},
-        {"event_type": "user_login", "custom_field": "value"},
-        {"type": "a", "event_type": "b", "eventType": "c"},
-        {"type": "a", "data": "x", "body": ""},
-        {"source": "s"}, {"data": "{}"}, {"type": "", "data": "x"}, {"type": "login"},
-        {"type": "system_alert"}, {"type": "t", "data": "é\U0001F600"},
+        {"type": "userMoved", "payload": "[7]"}, {"eventType": "OrderPacked"}, {"type": "Test-Event"}, {"event_type": "ping"}, {"type": "pinged"},
+        {"type": "errorDisk"}, {"type": "analytics"}, {"type": "user_left", "shoe": "42"}, {"type": "x", "event_type": "y", "eventType": "z"},
+        {"type": "x", "data": "k", "body": ""}, {"origin": "pump"}, {"body": "{}"}, {"type": "", "payload": "k"}, {"type": "system_boot"}, {"type": "t", "data": "ñ\U0001F30D"},
     ]
     out = _transform(spark, bodies)
-    assert out["0"].event_type == "user_signup" and out["0"].data == '{"a": 1}'
-    assert out["1"].event_type == "order_created" and out["1"].category == "commerce"
-    assert not {"2", "3", "4", "11"} & set(out)
-    assert out["5"].event_type == "ping_x"
-    assert out["6"].priority == "high" and out["7"].priority == "low"
-    assert out["8"].category == "user_activity" and dict(out["8"].metadata) == {"custom_field": "value"}
-    assert out["9"].event_type == "c" and out["9"].metadata is None
-    assert out["10"].data == "" and out["10"].data_size_bytes == 0
-    assert out["12"].valid is False and out["12"].event_type is None
-    assert out["13"].valid and out["13"].category == "general" and out["13"].priority == "normal"
-    assert out["14"].category == "observability" and out["14"].priority == "low"
-    assert out["15"].category == "infrastructure" and out["15"].priority == "normal"
-    assert out["16"].data_size_bytes == 2
-    assert out["8"].processed_at == out["8"].processed_at
+    assert not {"2", "3", "10"} & set(out)
+    expected = {
+        "0": ("user_moved", "[7]", "user_activity", "normal"), "1": ("order_packed", None, "commerce", "normal"), "4": ("pinged", None, "general", "normal"),
+        "5": ("error_disk", None, "monitoring", "high"), "6": ("analytics", None, "general", "low"), "7": ("user_left", None, "user_activity", "normal"),
+        "8": ("z", None, "general", "normal"), "9": ("x", "", "general", "normal"), "13": ("system_boot", None, "infrastructure", "normal"),
+    }
+    assert {k: (out[k].event_type, out[k].data, out[k].category, out[k].priority) for k in expected} == expected
+    assert dict(out["7"].metadata) == {"shoe": "42"} and out["8"].metadata is None
+    assert (out["11"].valid, out["11"].event_type, out["12"].valid) == (False, None, True)
+    assert out["14"].data_size_bytes == 2
+    arrived = {r.msg_id.split("-")[1]: r.arrival_ts for r in raw_frame(spark, bodies).collect()}
+    assert all(out[k].processed_at == arrived[k] for k in out)
 
 
 def test_metric_type_and_validation_message(spark):
-    raw = raw_frame(spark, [{"type": "a", "event_type": "b", "eventType": "c"}, {"data": "x"}, "not json"])
+    raw = raw_frame(spark, [{"type": "k", "event_type": "m", "eventType": "n"}, {"data": "x"}, "not json"])
     led = {r.msg_id.split("-")[1]: r for r in routing.route_events(raw).collect()}
-    assert led["0"].metric_type == "b" and led["0"].outcome == "processed"
+    assert led["0"].metric_type == "m" and led["0"].outcome == "processed"
     assert led["1"].outcome == "failed" and led["1"].error_type == "transformation_error"
     assert led["1"].error_message == "Transformed event missing required fields: ['event_type']"
     assert led["1"].metric_type == "unknown"
