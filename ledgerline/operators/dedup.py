@@ -6,21 +6,20 @@ message is kept when no claim is active and then claims the fingerprint for
 active are duplicates and do not extend it (copies at 0, 20, 30 and 50 h
 keep 0 and 30).
 
-How it scales:
-
-* Most contents have all copies within one ``ttl`` of the first. They keep
-  the first copy; that is a single partial aggregation (min / max per key),
-  so even a content that is a third of the log costs one map-side combine.
-* Contents spanning ``ttl`` or more go through a loop over ``ttl``-wide time
-  slices. A claim made inside a slice always outlives it, so each slice adds
-  at most one claim per key: the earliest eligible message, again a partial
-  aggregation, never a sort of the whole key. Each step's claims are
-  checkpointed, so the lineage stays short and lost executors only repeat
-  one step. The loop length follows the time span (ttl-wide slices), not
-  the data volume.
-* Operator releases end the active claim, after which nothing is claimed,
-  so releases cut a key's timeline into independent segments; the same
-  machinery runs with (fingerprint, segment) as the key.
+How it scales, for every key alike:
+
+* Messages are first reduced to the earliest one of each key and minute, by a
+  partial aggregation. What is gathered per key therefore grows with the
+  minutes of the period and not with the key's messages, also for a content
+  that makes up a third of the log.
+* Claims are found by walking a key's minutes in order. Only where a claim
+  runs out in the middle of a minute that holds later messages must the
+  messages of that one minute be read; the walk then goes on from there.
+* Operator releases end the active claim, after which nothing is claimed, so
+  releases cut a key's timeline into independent segments; the same steps run
+  with (fingerprint, segment) as the key.
+* A carried claim is the first point of its key's walk, so a backfill by day
+  and a stream use the same steps as the whole log.
 """
 
 from __future__ import annotations
@@ -34,68 +33,103 @@ from ..session import checkpoint_root
 
 _ORDER = ("arrival_ts", "seq", "msg_id")
 
+#: A claim's lifetime is walked in this many steps: minutes, for a lifetime of a day.
+STEPS_PER_TTL = 1440
+
 
 def add_fingerprint(events: DataFrame, fields: str = "fields") -> DataFrame:
     return events.withColumn("fingerprint", jsontext.fingerprint(F.col(fields)))
 
 
-def _claim_struct() -> Column:
-    return F.min(F.struct(*[F.col(c) for c in _ORDER]))
+def _point() -> Column:
+    return F.struct(F.unix_micros("arrival_ts").alias("us"), F.col("seq").alias("seq"), F.col("msg_id").alias("msg_id"))
 
 
-def _finish(df: DataFrame, ttl: int) -> DataFrame:
-    return (
-        df.withColumn("duplicate", F.col("msg_id") != F.col("claim_id"))
-        .withColumn("claimed_at", F.col("claim_ts"))
-        .withColumn("expires_at", add_seconds(F.col("claim_ts"), ttl))
-    )
+_STOP = "struct<us:bigint,seq:bigint,msg_id:string,last:bigint>"
 
 
-def claim_step(rows: DataFrame, carried: DataFrame | None, keys: list[str], ttl: int) -> DataFrame:
-    """New claims of one slice: per key, the earliest message not covered by the carried claim.
+def _stop(point: Column, last: Column) -> Column:
+    """One step of a walk: its earliest message and the time of its latest one."""
+    return F.struct(point["us"].alias("us"), point["seq"].alias("seq"), point["msg_id"].alias("msg_id"), last.alias("last"))
 
-    ``rows`` must come from one slice at most ``ttl`` wide; ``carried`` holds
-    at most one open claim per key (``claim_ts``). Returns keys, claim_ts,
-    claim_seq, claim_id.
-    """
-    eligible = rows
-    if carried is not None:
-        prev = carried.select(*keys, F.col("claim_ts").alias("_prev_ts"))
-        eligible = rows.join(prev, keys, "left").filter(
-            F.col("_prev_ts").isNull() | (F.col("arrival_ts") >= add_seconds(F.col("_prev_ts"), ttl))
-        )
-    agg = eligible.groupBy(*keys).agg(_claim_struct().alias("c"))
-    return agg.select(
-        *keys, F.col("c.arrival_ts").alias("claim_ts"), F.col("c.seq").alias("claim_seq"),
-        F.col("c.msg_id").alias("claim_id"),
+
+def _walk(path: Column, ttl_us: int) -> Column:
+    """Claims along a key's stops; ``ask`` is set where one runs out between a stop's first and last message."""
+    start = F.struct(
+        F.lit(None).cast("bigint").alias("ends"), F.lit(None).cast("bigint").alias("ask"),
+        F.array().cast(f"array<{_STOP}>").alias("claims"),
     )
 
+    def step(state, stop):
+        claimed = F.struct(
+            (stop["us"] + F.lit(ttl_us)).alias("ends"), state["ask"].alias("ask"),
+            F.concat(state["claims"], F.array(stop)).alias("claims"),
+        )
+        unclear = F.struct(state["ends"].alias("ends"), state["ends"].alias("ask"), state["claims"].alias("claims"))
+        return (
+            F.when(state["ask"].isNotNull(), state)
+            .when(state["ends"].isNull() | (stop["us"] >= state["ends"]), claimed)
+            .when(stop["last"] >= state["ends"], unclear)
+            .otherwise(state)
+        )
 
-def decide_slice(rows: DataFrame, carried: DataFrame | None, new_claims: DataFrame, keys: list[str], ttl: int) -> DataFrame:
-    """Decisions for the rows of one slice given the carried and the new claims."""
-    own = new_claims.select(
-        *keys, F.col("claim_ts").alias("_own_ts"), F.col("claim_seq").alias("_own_seq"),
-        F.col("claim_id").alias("_own_id"),
-    )
-    out = rows.join(own, keys, "left")
+    return F.aggregate(path, start, step)
+
+
+def find_claims(rows: DataFrame, keys: list[str], ttl: int, carried: DataFrame | None = None) -> DataFrame:
+    """All claims of the given messages: keys, claim_ts, claim_seq, claim_id and the ``ttl``-wide ``_slice``.
+
+    ``carried`` holds at most one earlier, perhaps still open claim per key, in
+    the same columns; it is returned among the claims. A claim outlasts its
+    slice, so a key has at most one per slice.
+    """
+    checkpoint_root(rows.sparkSession)
+    points = rows.select(*keys, *_ORDER)
     if carried is not None:
-        prev = carried.select(*keys, F.col("claim_ts").alias("_prev_ts"), F.col("claim_id").alias("_prev_id"))
-        out = out.join(prev, keys, "left")
-    else:
-        out = out.withColumn("_prev_ts", F.lit(None).cast("timestamp")).withColumn("_prev_id", F.lit(None).cast("string"))
-    after_own = F.col("_own_ts").isNotNull() & (
-        F.struct("arrival_ts", "seq") >= F.struct(F.col("_own_ts").alias("arrival_ts"), F.col("_own_seq").alias("seq"))
+        earlier = carried.select(
+            *keys, F.col("claim_ts").alias("arrival_ts"), F.col("claim_seq").alias("seq"), F.col("claim_id").alias("msg_id")
+        )
+        points = points.unionByName(earlier)
+    ttl_us = ttl * MICROS
+    width = max(ttl_us // STEPS_PER_TTL, 1)
+    points = points.withColumn("_step", F.floor(F.unix_micros("arrival_ts") / F.lit(width)).cast("long"))
+    steps = points.groupBy(*keys, "_step").agg(F.min(_point()).alias("first"), F.max(F.unix_micros("arrival_ts")).alias("last"))
+    walks = steps.groupBy(*keys).agg(F.array_sort(F.collect_list(_stop(F.col("first"), F.col("last")))).alias("path"))
+    found = None
+    while True:
+        walked = walks.withColumn("walk", _walk(F.col("path"), ttl_us)).select(
+            *keys, "walk.claims", "walk.ask",
+            F.when(F.col("walk.ask").isNotNull(), F.filter("path", lambda p: p["us"] >= F.col("walk.ask"))).alias("path"),
+        ).checkpoint()
+        claims = walked.select(*keys, F.explode("claims").alias("c"))
+        claimed = found is None
+        found = claims if claimed else found.unionByName(claims)
+        asking = walked.filter(F.col("ask").isNotNull()).drop("claims")
+        if asking.isEmpty():
+            break
+        if claimed:
+            # later rounds need the messages of these keys alone
+            points = points.join(asking.select(*keys), keys, "left_semi").checkpoint()
+        asked = asking.select(*keys, "ask", F.floor(F.col("ask") / F.lit(width)).cast("long").alias("_step"))
+        answers = (
+            points.join(asked, [*keys, "_step"]).filter(F.unix_micros("arrival_ts") >= F.col("ask"))
+            .groupBy(*keys).agg(F.min(_point()).alias("next"))
+        )
+        walks = asking.join(answers, keys).select(
+            *keys, F.concat(F.array(_stop(F.col("next"), F.col("next.us"))), F.col("path")).alias("path")
+        )
+    at = F.timestamp_micros("c.us")
+    return found.select(
+        *keys, at.alias("claim_ts"), F.col("c.seq").alias("claim_seq"), F.col("c.msg_id").alias("claim_id"),
+        slice_index(at, ttl).alias("_slice"),
     )
-    out = out.withColumn("claim_ts", F.when(after_own, F.col("_own_ts")).otherwise(F.col("_prev_ts")))
-    out = out.withColumn("claim_id", F.when(after_own, F.col("_own_id")).otherwise(F.col("_prev_id")))
-    return _finish(out.drop("_own_ts", "_own_seq", "_own_id", "_prev_ts", "_prev_id"), ttl)
 
 
-def _decide_by_slice_claims(rows: DataFrame, claims: DataFrame, keys: list[str], ttl: int) -> DataFrame:
-    """Decide every row from the claims table (one claim per key and slice at most).
+def decide(rows: DataFrame, claims: DataFrame, keys: list[str], ttl: int) -> DataFrame:
+    """Decide every message from the claims (at most one per key and slice).
 
-    A row at or after its own slice's claim is decided by that claim; an
-    earlier row falls inside the claim carried over from the previous slice.
+    A message at or after its own slice's claim is decided by that claim; an
+    earlier one falls inside the claim of the slice before.
     """
     own = claims.select(
         *keys, "_slice", F.col("claim_ts").alias("_own_ts"), F.col("claim_seq").alias("_own_seq"),
@@ -105,119 +139,31 @@ def _decide_by_slice_claims(rows: DataFrame, claims: DataFrame, keys: list[str],
         *keys, (F.col("_slice") + 1).alias("_slice"), F.col("claim_ts").alias("_prev_ts"),
         F.col("claim_id").alias("_prev_id"),
     )
-    out = rows.join(own, [*keys, "_slice"], "left").join(prev, [*keys, "_slice"], "left")
+    out = rows.withColumn("_slice", slice_index(F.col("arrival_ts"), ttl))
+    out = out.join(own, [*keys, "_slice"], "left").join(prev, [*keys, "_slice"], "left")
     after_own = F.col("_own_ts").isNotNull() & (
         F.struct("arrival_ts", "seq") >= F.struct(F.col("_own_ts").alias("arrival_ts"), F.col("_own_seq").alias("seq"))
     )
-    out = out.withColumn("claim_ts", F.when(after_own, F.col("_own_ts")).otherwise(F.col("_prev_ts")))
-    out = out.withColumn("claim_id", F.when(after_own, F.col("_own_id")).otherwise(F.col("_prev_id")))
-    return _finish(out, ttl)
-
-
-def slice_claims(long_rows: DataFrame, keys: list[str], ttl: int, checkpoint_every: int = 8) -> DataFrame:
-    """Claims of long-lived keys, one ``ttl``-wide slice after the other.
-
-    ``long_rows`` carries a ``_slice`` column. Each step is a join of the
-    previous step's claims (at most one per key) with one slice of rows and
-    a partial aggregation; steps are cached and the lineage is cut with a
-    reliable checkpoint every ``checkpoint_every`` steps.
-    """
-    slices = [r[0] for r in long_rows.select("_slice").distinct().orderBy("_slice").collect()]
-    carried = None
-    steps = []
-    for i, s in enumerate(slices):
-        rows = long_rows.filter(F.col("_slice") == s)
-        new = claim_step(rows, carried, keys, ttl).withColumn("_slice", F.lit(s).cast("long"))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.cache()
-            new.count()
-        steps.append(new)
-        carried = new
-    spark = long_rows.sparkSession
-    if not steps:
-        schema = f"{', '.join(k + ' string' for k in keys)}, claim_ts timestamp, claim_seq bigint, claim_id string, _slice bigint"
-        return spark.createDataFrame([], schema)
-    out = steps[0]
-    for st in steps[1:]:
-        out = out.unionByName(st)
-    return out.checkpoint(eager=True)
-
-
-def fold_claims(rows: DataFrame, keys: list[str], ttl: int) -> DataFrame:
-    """Claims of bounded keys by an in-order fold over each key's (time, seq, id) array.
-
-    The fold runs as a JVM higher-order function and only appends when a new
-    claim starts, so its state stays small. Output rows match ``slice_claims``.
-    """
-    ttl_us = ttl * MICROS
-    item = F.struct(F.unix_micros("arrival_ts").alias("us"), F.col("seq").alias("seq"), F.col("msg_id").alias("msg_id"))
-    per_key = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias("_arr"))
-    elem = "struct<us:bigint,seq:bigint,msg_id:string>"
-    zero = F.struct(F.lit(None).cast("bigint").alias("cur"), F.array().cast(f"array<{elem}>").alias("claims"))
-
-    def step(acc, x):
-        new_claim = acc["cur"].isNull() | (x["us"] >= acc["cur"] + F.lit(ttl_us))
-        grown = F.struct(x["us"].alias("cur"), F.concat(acc["claims"], F.array(x)).alias("claims"))
-        return F.when(new_claim, grown).otherwise(acc)
-
-    claims = per_key.select(*keys, F.explode(F.aggregate("_arr", zero, step)["claims"]).alias("c"))
-    return claims.select(
-        *keys, F.timestamp_micros("c.us").alias("claim_ts"), F.col("c.seq").alias("claim_seq"),
-        F.col("c.msg_id").alias("claim_id"), slice_index(F.timestamp_micros("c.us"), ttl).alias("_slice"),
+    claimed_at = F.when(after_own, F.col("_own_ts")).otherwise(F.col("_prev_ts"))
+    claim_id = F.when(after_own, F.col("_own_id")).otherwise(F.col("_prev_id"))
+    return out.select(
+        *keys, *_ORDER, (F.col("msg_id") != claim_id).alias("duplicate"), claimed_at.alias("claimed_at"),
+        add_seconds(claimed_at, ttl).alias("expires_at"), claim_id.alias("claim_id"),
     )
 
 
-def dedup_ttl(
-    msgs: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, keys=("fingerprint",), group_limit: int = 200_000
-) -> DataFrame:
+def dedup_ttl(msgs: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, keys=("fingerprint",)) -> DataFrame:
     """Duplicate decisions for messages (one row per msg_id).
 
     Input needs msg_id, arrival_ts, seq and the key columns. Output adds
     duplicate, claimed_at, expires_at and claim_id (msg_id of the deciding
     claim). The result does not depend on file order or partitioning.
-
-    Three paths, chosen per key from one partial aggregation:
-    copies within one ``ttl`` keep the first (a join); long-lived keys with at
-    most ``group_limit`` messages are folded in order, one array of
-    (time, seq, id) triples per key (a proven bound); hotter
-    keys go through the slice-by-slice claim loop, which never gathers a key.
     """
     keys = list(keys)
-    spark = msgs.sparkSession
-    checkpoint_root(spark)
-    base = msgs.select(*keys, *_ORDER).persist()
-    stats = base.groupBy(*keys).agg(
-        _claim_struct().alias("first"), F.max("arrival_ts").alias("last"), F.count(F.lit(1)).alias("_n")
-    )
-    long_lived = F.col("last") >= add_seconds(F.col("first.arrival_ts"), ttl)
-    cols = [*keys, *_ORDER, "duplicate", "claimed_at", "expires_at", "claim_id"]
-
-    short_claims = stats.filter(~long_lived).select(
-        *keys, F.col("first.arrival_ts").alias("claim_ts"), F.col("first.msg_id").alias("claim_id")
-    )
-    result = _finish(base.join(short_claims, keys, "inner"), ttl).select(*cols)
-
-    long_stats = stats.filter(long_lived).select(*keys, "_n").checkpoint(eager=True)
-
-    bounded = (
-        base.join(long_stats.filter(F.col("_n") <= group_limit).select(*keys), keys, "left_semi")
-        .withColumn("_slice", slice_index(F.col("arrival_ts"), ttl))
-    )
-    claims = fold_claims(bounded, keys, ttl)
-    result = result.unionByName(_decide_by_slice_claims(bounded, claims, keys, ttl).select(*cols))
-
-    hot_keys = long_stats.filter(F.col("_n") > group_limit).select(*keys)
-    if not hot_keys.isEmpty():
-        long_rows = (
-            base.join(hot_keys, keys, "left_semi")
-            .withColumn("_slice", slice_index(F.col("arrival_ts"), ttl))
-            .checkpoint(eager=True)
-        )
-        claims = slice_claims(long_rows, keys, ttl)
-        result = result.unionByName(_decide_by_slice_claims(long_rows, claims, keys, ttl).select(*cols))
-    return result
+    checkpoint_root(msgs.sparkSession)
+    # read for the claims and again for the decisions: written once, without bodies
+    rows = msgs.select(*keys, *_ORDER).checkpoint()
+    return decide(rows, find_claims(rows, keys, ttl), keys, ttl)
 
 
 def release_segments(msgs: DataFrame, releases: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
@@ -226,12 +172,12 @@ def release_segments(msgs: DataFrame, releases: DataFrame, broadcast_limit: int
     A release at the same instant as a message is applied first. Adds
     ``segment`` (0 when none) and ``next_release`` (the first later release).
     Releases are grouped into one sorted array per fingerprint; the table of
-    arrays is broadcast only when its row count is within ``broadcast_limit``.
+    arrays is broadcast only when it holds at most ``broadcast_limit`` releases.
     """
     per_fp = releases.groupBy(F.col("fingerprint").alias("_rfp")).agg(
         F.array_sort(F.collect_list("released_at")).alias("_rel")
     )
-    n = per_fp.count()
+    n = releases.count()
     side = F.broadcast(per_fp) if n <= broadcast_limit else per_fp
     out = msgs.join(side, msgs["fingerprint"] == side["_rfp"], "left")
     rel = F.coalesce(F.col("_rel"), F.array().cast("array<timestamp>"))
@@ -279,33 +225,25 @@ def dedup_incremental(msgs: DataFrame, out_dir: str, ttl: int = rules.DEDUP_TTL_
     can be re-run alone with the same carried claims. Returns the union of
     the written slice outputs.
     """
-    if slice_seconds > ttl:
-        raise ValueError("slices must not be wider than the ttl")
     spark = msgs.sparkSession
     keys = ["fingerprint"]
     # the slices' input, written once and partitioned by slice, so each run reads only its own slice
-    staged = msgs.select(*keys, *_ORDER).withColumn("_slice", slice_index(F.col("arrival_ts"), slice_seconds))
-    staged.write.mode("overwrite").partitionBy("_slice").parquet(f"{out_dir}/input")
+    staged = msgs.select(*keys, *_ORDER).withColumn("_part", slice_index(F.col("arrival_ts"), slice_seconds))
+    staged.write.mode("overwrite").partitionBy("_part").parquet(f"{out_dir}/input")
     base = spark.read.parquet(f"{out_dir}/input")
-    slices = [r[0] for r in base.select("_slice").distinct().orderBy("_slice").collect()]
-    carried_path = None
-    for s in slices:
-        rows = base.filter(F.col("_slice") == s)
-        carried = spark.read.parquet(carried_path) if carried_path else None
-        if carried is not None:
-            start = F.timestamp_micros(F.lit(s * slice_seconds * MICROS))
-            carried = carried.filter(add_seconds(F.col("claim_ts"), ttl) > start)
-        new_claims = claim_step(rows, carried, keys, ttl).withColumn("claim_slice", F.lit(s))
-        claims_path = f"{out_dir}/claims/slice={s}"
-        # open claims handed to the next slice: the newest claim per key
-        nxt = new_claims
-        if carried is not None:
-            nxt = carried.join(new_claims.select(*keys), keys, "left_anti").unionByName(new_claims)
-        nxt.write.mode("overwrite").parquet(claims_path)
-        new_claims = spark.read.parquet(claims_path).filter(F.col("claim_slice") == s)
-        decided = decide_slice(rows, carried, new_claims, keys, ttl)
-        decided.select(*keys, *_ORDER, "duplicate", "claimed_at", "expires_at", "claim_id").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/decisions/slice={s}")
-        carried_path = claims_path
+    carried = None
+    for part in [r[0] for r in base.select("_part").distinct().orderBy("_part").collect()]:
+        rows = base.filter(F.col("_part") == part).drop("_part")
+        claims_path = f"{out_dir}/claims/slice={part}"
+        find_claims(rows, keys, ttl, carried).write.mode("overwrite").parquet(claims_path)
+        claims = spark.read.parquet(claims_path)
+        decide(rows, claims, keys, ttl).write.mode("overwrite").parquet(f"{out_dir}/decisions/slice={part}")
+        end = F.timestamp_micros(F.lit((part + 1) * slice_seconds * MICROS))
+        carried = newest_claims(claims.filter(add_seconds(F.col("claim_ts"), ttl) > end), keys)
     return spark.read.parquet(f"{out_dir}/decisions")
+
+
+def newest_claims(claims: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest claim of each key."""
+    latest = F.max(F.struct("claim_ts", "claim_seq", "claim_id")).alias("c")
+    return claims.groupBy(*keys).agg(latest).select(*keys, "c.*")

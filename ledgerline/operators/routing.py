@@ -1,10 +1,10 @@
 """Give every message one outcome: duplicate, filtered, failed or processed.
 
 The ledger built here is the single source all sinks and counters derive
-from. Its plan: the log is de-duplicated by msg_id (one shuffle, no skew),
-bodies are parsed and fingerprinted in one projection, the duplicate rule
-runs on a narrow (fingerprint, time, id) projection, and its decisions are
-joined back on msg_id, the key the parsed log is already partitioned by.
+from. Its plan: bodies are decoded and described row by row, then copies are
+dropped by msg_id with only the columns a job asks for; the duplicate rule
+runs on a narrow (fingerprint, time, id) table, and its decisions are joined
+back on msg_id, the key the described log is already partitioned by.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsontext, rules
-from ..sources.events import parse_log
+from ..sources.events import one_per_message, parse_rows
 from . import dedup as D
 from . import transform as TR
 
@@ -26,20 +26,22 @@ def unreadable_message(reason) -> F.Column:
     return F.concat(F.lit("unreadable message body: "), reason)
 
 
-def route_parsed(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Ledger rows from the parsed log and duplicate decisions keyed by msg_id.
+def describe(rows: DataFrame) -> DataFrame:
+    """Everything about a message that its own body tells: labels, normalized and enriched columns, faults.
 
-    Keeps every normalized and enriched column so that downstream jobs
-    (processed sink, dead letters, reports) select from one plan.
+    Works row by row on the output of ``parse_rows``, so it can run before
+    copies are dropped; columns that a job doesn't ask for are then never shuffled.
     """
+    df = D.add_fingerprint(rows)
+    label = F.when(F.col("readable"), TR.metric_type(F.col("fields"))).otherwise(F.lit("unknown"))
+    df = TR.normalize_event_type(TR.normalize_fields(df.withColumn("metric_type", label)))
+    df = TR.validate(TR.enrich(df.withColumn("kept", TR.keep_predicate())))
+    return df.withColumn("unreadable_reason", F.when(~F.col("readable"), jsontext.unreadable_reason(F.col("fields_json"))))
+
+
+def with_outcomes(described: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Ledger rows: described messages with the duplicate decisions of the readable ones."""
     dec = decisions.select("msg_id", "duplicate", "claimed_at", "expires_at", "claim_id")
-    df = parsed.join(dec, "msg_id", "left")
-    fields = F.col("fields")
-    df = df.withColumn("metric_type", F.when(F.col("readable"), TR.metric_type(fields)).otherwise(F.lit("unknown")))
-    df = TR.normalize_event_type(TR.normalize_fields(df))
-    df = df.withColumn("kept", TR.keep_predicate())
-    df = TR.validate(TR.enrich(df))
-    reason = jsontext.unreadable_reason(F.col("fields_json"))
     outcome = (
         F.when(~F.col("readable"), F.lit("failed"))
         .when(F.col("duplicate"), F.lit("duplicate"))
@@ -47,31 +49,29 @@ def route_parsed(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
         .when(~F.col("valid"), F.lit("failed"))
         .otherwise(F.lit("processed"))
     )
-    df = df.withColumn("outcome", outcome)
-    df = df.withColumn(
-        "error_type",
-        F.when(~F.col("readable"), F.lit(rules.ERROR_PROCESSING)).when(
-            F.col("outcome") == "failed", F.lit(rules.ERROR_TRANSFORMATION)
-        ),
-    )
-    df = df.withColumn(
-        "error_message",
-        F.when(~F.col("readable"), unreadable_message(reason)).when(
-            F.col("outcome") == "failed", TR.validation_message(F.col("missing_fields"))
-        ),
+    df = described.join(dec, "msg_id", "left").withColumn("outcome", outcome)
+    failed = F.col("outcome") == "failed"
+    error_type = F.when(~F.col("readable"), F.lit(rules.ERROR_PROCESSING)).when(failed, F.lit(rules.ERROR_TRANSFORMATION))
+    error_message = F.when(~F.col("readable"), unreadable_message(F.col("unreadable_reason"))).when(
+        failed, TR.validation_message(F.col("missing_fields"))
     )
-    return df
+    return df.withColumn("error_type", error_type).withColumn("error_message", error_message)
+
+
+def fingerprints(raw: DataFrame) -> DataFrame:
+    """msg_id, arrival_ts, seq and content fingerprint of every readable message."""
+    rows = D.add_fingerprint(parse_rows(raw)).select("msg_id", "arrival_ts", "seq", "fingerprint")
+    return one_per_message(rows).filter(F.col("fingerprint").isNotNull())
 
 
 def full_ledger(raw: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, releases: DataFrame | None = None) -> DataFrame:
     """Wide ledger: every column of the parsed, deduplicated and transformed message."""
-    parsed = D.add_fingerprint(parse_log(raw))
-    readable = parsed.filter("readable").select("msg_id", "fingerprint", "arrival_ts", "seq")
+    readable = fingerprints(raw)
     if releases is None:
         decisions = D.dedup_ttl(readable, ttl)
     else:
         decisions = D.dedup_ttl_released(readable, releases, ttl)
-    return route_parsed(parsed, decisions)
+    return with_outcomes(one_per_message(describe(parse_rows(raw))), decisions)
 
 
 def route_events(raw: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS) -> DataFrame:

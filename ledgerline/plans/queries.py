@@ -32,7 +32,7 @@ def _raw(spark, data_dir):
 
 
 def _fingerprinted(spark, data_dir) -> DataFrame:
-    return D.add_fingerprint(EV.readable_events(_raw(spark, data_dir)))
+    return RT.fingerprints(_raw(spark, data_dir))
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,38 +8,34 @@ from pyspark.sql import functions as F
 from ..functions import jsontext
 
 
-def parse_log(raw: DataFrame) -> DataFrame:
-    """One row per distinct ``msg_id`` with the body decoded into ``fields``.
+def parse_rows(raw: DataFrame) -> DataFrame:
+    """Every row with its body decoded into ``fields``; copies of a message are kept.
 
     ``readable`` is false (and ``fields`` NULL) for NULL, empty, invalid or
-    non-object bodies. ``fields_json`` is kept for the quarantine.
+    non-object bodies.
     """
-    parsed = jsontext.with_parsed_object(raw.dropDuplicates(["msg_id"]), "fields_json", "fields")
-    return parsed.withColumn("readable", F.col("fields").isNotNull())
+    return jsontext.with_parsed_object(raw, "fields_json", "fields").withColumn("readable", F.col("fields").isNotNull())
 
 
-def parse_log_rows(raw: DataFrame) -> DataFrame:
-    """Row-wise parse (no de-duplication): fields, readable and the unreadable reason."""
-    out = jsontext.with_parsed_object(raw, "fields_json", "fields").withColumn("readable", F.col("fields").isNotNull())
-    return out.withColumn("reason", F.when(~F.col("readable"), jsontext.unreadable_reason(F.col("fields_json"))))
+def one_per_message(rows: DataFrame) -> DataFrame:
+    """Drop copies of a ``msg_id``. Call it after the columns are worked out, so that bodies nobody asks for aren't shuffled."""
+    return rows.dropDuplicates(["msg_id"])
 
 
 def read_events(raw: DataFrame) -> DataFrame:
-    return parse_log(raw).select("msg_id", "stream", "arrival_ts", "seq", "fields", "readable")
+    """One row per distinct ``msg_id`` with its body as a string map."""
+    return one_per_message(parse_rows(raw).select("msg_id", "stream", "arrival_ts", "seq", "fields", "readable"))
 
 
 def readable_events(raw: DataFrame) -> DataFrame:
-    return parse_log(raw).filter("readable").select("msg_id", "stream", "arrival_ts", "seq", "fields")
+    return read_events(raw).filter("readable").drop("readable")
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Unreadable bodies with their text and the reason they cannot be read."""
-    return (
-        parse_log(raw)
-        .filter(~F.col("readable"))
-        .withColumn("reason", jsontext.unreadable_reason(F.col("fields_json")))
-        .select("msg_id", "stream", "arrival_ts", "seq", "fields_json", "reason")
-    )
+    reason = jsontext.unreadable_reason(F.col("fields_json"))
+    bad = parse_rows(raw).filter(~F.col("readable")).withColumn("reason", reason)
+    return one_per_message(bad.select("msg_id", "stream", "arrival_ts", "seq", "fields_json", "reason"))
 
 
 def quarantine_report(raw: DataFrame) -> DataFrame:
@@ -53,10 +49,11 @@ def quarantine_report(raw: DataFrame) -> DataFrame:
 def lookup_messages(ids: DataFrame, raw: DataFrame, id_col: str = "original_id") -> DataFrame:
     """Fetch log messages by exact id; ids that are gone give ``found`` false and NULLs.
 
-    The log side is reduced to one row per id before the join, so copies
-    cannot multiply the result.
+    Only messages that are asked for are kept before copies are dropped, so
+    the rest of the log is neither shuffled nor sorted with its bodies.
     """
-    log = raw.dropDuplicates(["msg_id"]).select(
+    wanted = ids.select(F.col(id_col).alias("msg_id")).distinct()
+    log = one_per_message(raw.join(wanted, "msg_id", "left_semi")).select(
         F.col("msg_id").alias("_mid"), "arrival_ts", "stream", "fields_json"
     )
     joined = ids.join(log, ids[id_col] == log["_mid"], "left")

@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import dedup as D
@@ -61,17 +60,22 @@ def _random_rows(seed, n=400):
     return rows
 
 
-@pytest.mark.parametrize("group_limit", [2_000_000, 0])
-def test_dedup_paths_match_sequential_model(spark, group_limit):
+def test_decisions_match_sequential_model(spark):
     rows = _random_rows(7)
-    got = _decisions(D.dedup_ttl(_msgs(spark, rows), group_limit=group_limit))
-    assert got == _model(rows)
+    assert _decisions(D.dedup_ttl(_msgs(spark, rows))) == _model(rows)
+
+
+def test_claims_that_run_out_within_a_busy_minute(spark):
+    """Copies every seven seconds: each claim ends between two messages of one minute."""
+    rows = [(f"m{i}", "busy", i * 7.0, i) for i in range(3000)]
+    got = _decisions(D.dedup_ttl(_msgs(spark, rows), ttl=3600))
+    assert got == _model(rows, ttl=3600.0)
 
 
 def test_partitioning_does_not_change_result(spark):
     rows = _random_rows(11)
     a = _decisions(D.dedup_ttl(_msgs(spark, rows).repartition(1)))
-    b = _decisions(D.dedup_ttl(_msgs(spark, rows).repartition(7, "msg_id"), group_limit=0))
+    b = _decisions(D.dedup_ttl(_msgs(spark, rows).repartition(7, "msg_id")))
     assert a == b
 
 
@@ -104,7 +108,7 @@ def test_clear_fingerprints(spark):
         "release_id bigint, fingerprint string, released_at timestamp, reason string",
     )
     got = {r.msg_id: r.released_at for r in D.clear_fingerprints(claims, rel).collect()}
-    assert got["a0"] == T0.replace(tzinfo=None) + dt.timedelta(hours=1) or got["a0"].hour == 1
+    assert got["a0"].astimezone(dt.timezone.utc) == T0 + dt.timedelta(hours=1)
     assert got["a30"] is None and got["b0"] is None
 
 
