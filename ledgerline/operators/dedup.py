@@ -152,18 +152,21 @@ def decide(rows: DataFrame, claims: DataFrame, keys: list[str], ttl: int) -> Dat
     )
 
 
-def dedup_ttl(msgs: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, keys=("fingerprint",)) -> DataFrame:
+def dedup_ttl(
+    msgs: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, keys=("fingerprint",), carried: DataFrame | None = None
+) -> DataFrame:
     """Duplicate decisions for messages (one row per msg_id).
 
     Input needs msg_id, arrival_ts, seq and the key columns. Output adds
     duplicate, claimed_at, expires_at and claim_id (msg_id of the deciding
     claim). The result does not depend on file order or partitioning.
+    ``carried`` holds earlier claims that may still be open (see ``find_claims``).
     """
     keys = list(keys)
     checkpoint_root(msgs.sparkSession)
     # read for the claims and again for the decisions: written once, without bodies
     rows = msgs.select(*keys, *_ORDER).checkpoint()
-    return decide(rows, find_claims(rows, keys, ttl), keys, ttl)
+    return decide(rows, find_claims(rows, keys, ttl, carried), keys, ttl)
 
 
 def release_segments(msgs: DataFrame, releases: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:

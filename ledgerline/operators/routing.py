@@ -16,6 +16,7 @@ from ..functions import jsontext, rules
 from ..sources.events import one_per_message, parse_rows
 from . import dedup as D
 from . import transform as TR
+from .retry import invalid_envelopes
 
 LEDGER_COLUMNS = [
     "msg_id", "stream", "arrival_ts", "seq", "fingerprint", "metric_type", "outcome", "error_type", "error_message",
@@ -88,6 +89,24 @@ def processed_events(ledger: DataFrame) -> DataFrame:
     return ledger.filter(F.col("outcome") == "processed").select(*PROCESSED_COLUMNS)
 
 
+def sink_tables(routed: DataFrame) -> dict[str, DataFrame]:
+    """The tables that routing feeds, by name, from the wide ledger."""
+    return {
+        "ledger": routed.select(*LEDGER_COLUMNS),
+        "decisions": routed.filter("readable").select(
+            "msg_id", "fingerprint", "arrival_ts", "duplicate", "claimed_at", "expires_at"
+        ),
+        "claims": routed.filter(F.col("readable") & ~F.col("duplicate")).select(
+            "fingerprint", "msg_id", "seq", "claimed_at", "expires_at"
+        ),
+        "processed": processed_events(routed),
+        "dead_letters": invalid_envelopes(routed),
+        "quarantine": routed.filter(~F.col("readable")).select(
+            "msg_id", "stream", "arrival_ts", "seq", "fields_json", F.col("unreadable_reason").alias("reason")
+        ),
+    }
+
+
 def validation_failures(events: DataFrame) -> DataFrame:
     """Readable, unfiltered messages that fail validation, naming the missing fields.
 

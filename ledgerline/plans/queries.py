@@ -25,6 +25,8 @@ from ..session import checkpoint_root, work_dir
 from ..sources import events as EV
 from ..sources import tables as TB
 from ..sources.tables import load
+from ..streaming import jobs as SJ
+from ..streaming.sinks import table_stream
 
 
 def _raw(spark, data_dir):
@@ -42,20 +44,11 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- parsing and transformation ------------------------------------------------
 
-def read_events(spark, data_dir, files: int = 4):
-    """The parsed log, read as a stream of ordered files with one stop and restart.
-
-    The stream writes an events change log and a quarantine under its
-    checkpointed work folder; the result is one row per msg_id.
-    """
-    from ..streaming import jobs as SJ
-    from ..streaming import runner
-
-    base = work_dir(spark, "read_events")
-    for start, stop in ((0, files // 2), (files // 2, files)):
-        runner.stage_in_file_order(_raw(spark, data_dir), f"{base}/source", files, start, stop)
-        SJ.read_events_stream(spark, f"{base}/source", base)
-    return SJ.events_view(spark, base).select("msg_id", "stream", "arrival_ts", "seq", "fields", "readable")
+def read_events(spark, data_dir):
+    """The parsed log, read as a stream: one string map per message; unreadable bodies go to a quarantine table."""
+    out = work_dir(spark, "read_events")
+    SJ.parse_stream(table_stream(spark, data_dir, "raw_messages"), out)
+    return EV.one_per_message(spark.read.parquet(f"{out}/events").drop("batch"))
 
 
 def quarantine_report(spark, data_dir):
@@ -226,8 +219,7 @@ def recover_pending(spark, data_dir):
 
 def pending_by_consumer(spark, data_dir):
     """Pending messages per consumer with the oldest delivery time."""
-    rec = DV.recover_pending(TB.deliveries(spark, data_dir), TB.messages(spark, data_dir), route_events(spark, data_dir))
-    return DV.pending_by_consumer(rec)
+    return DV.pending_by_consumer(DV.pending(TB.deliveries(spark, data_dir)))
 
 
 def redelivery_stats(spark, data_dir):
@@ -489,16 +481,17 @@ def sustained_alerts(spark, data_dir, threshold: float = 1000, hold_s: int = 300
     return out.select("tick", "value", "active_since", "state")
 
 
+def _backlog_alerts(series: DataFrame) -> DataFrame:
+    # both rules read the series: build it once
+    checkpoint_root(series.sparkSession)
+    series = series.checkpoint(eager=True)
+    high, critical = (AL.rule_runs(series, [], "backlog", rule) for rule in (AL.BACKLOG_HIGH, AL.BACKLOG_CRITICAL))
+    return high.unionByName(critical).select("alert", "severity", "active_since", "last_true_tick", "firing_since", "peak")
+
+
 def alert_backlog(spark, data_dir):
     """Runs of the two backlog alert rules."""
-    checkpoint_root(spark)
-    # both rules read the series: build it once
-    s = backlog_series(spark, data_dir).checkpoint(eager=True)
-    out = None
-    for rule in (AL.BACKLOG_HIGH, AL.BACKLOG_CRITICAL):
-        r = AL.rule_runs(s, [], "backlog", rule)
-        out = r if out is None else out.unionByName(r)
-    return out.select("alert", "severity", "active_since", "last_true_tick", "firing_since", "peak")
+    return _backlog_alerts(backlog_series(spark, data_dir))
 
 
 def alert_error_rate(spark, data_dir):
@@ -593,111 +586,51 @@ def evaluate_alert_rules(spark, data_dir):
 
 # ---- streams ---------------------------------------------------------------------------
 
-STREAM_FILES = 6
-
-
-def _stream_ledger(spark, data_dir, stops: int = 1) -> tuple[DataFrame, str]:
-    """Run the routing stream over the log staged as ordered files, stopping and resuming ``stops`` times."""
-    from ..streaming import jobs as SJ
-    from ..streaming import runner
-
-    base = work_dir(spark, "process_events_stream")
-    src = f"{base}/source"
-    cuts = [round(STREAM_FILES * (i + 1) / (stops + 1)) for i in range(stops + 1)]
-    start = 0
-    for cut in cuts:
-        runner.stage_in_file_order(_raw(spark, data_dir), src, STREAM_FILES, start, cut)
-        report = SJ.process_events_stream(spark, src, base)
-        if report["rows_dropped_by_watermark"]:
-            raise RuntimeError(f"rows arrived behind the event-time limit: {report}")
-        start = cut
-    return SJ.ledger_view(spark, base), base
+def _routed_stream(spark, data_dir) -> str:
+    """Route the message log as a stream; returns the folder of its tables."""
+    out = work_dir(spark, "routed_stream")
+    SJ.route_stream(table_stream(spark, data_dir, "raw_messages"), out)
+    return out
 
 
 def process_events_stream(spark, data_dir):
     """Processed events of the log routed as a stream, once the input is consumed."""
-    return RT.processed_events(_sliced_ledger(spark, data_dir))
+    return SJ.routed_table(spark, _routed_stream(spark, data_dir), "processed")
 
 
 def dedup_ttl_stream(spark, data_dir):
-    """Duplicate decisions of the log read as a stream, finalized slice by slice."""
-    from ..streaming import sliced
-
-    return sliced.decisions(spark, _sliced_stream(spark, data_dir)).select(*DEDUP_COLUMNS)
+    """Duplicate decisions of the log read as a stream; late messages revise earlier decisions."""
+    routed = SJ.decisions(spark, _routed_stream(spark, data_dir))
+    return routed.select(*DEDUP_COLUMNS)
 
 
 def processed_counts_stream(spark, data_dir):
-    """The processed counter kept by the routing stream."""
-    return R.processed_counts(_sliced_ledger(spark, data_dir))
+    """The processed counter, brought up to date with every micro-batch."""
+    return SJ.processed_counts(spark, _routed_stream(spark, data_dir))
+
 
+def _streamed(spark, data_dir, name, key, *columns) -> DataFrame:
+    """Rows of a table kept from its stream, each key once."""
+    rows = table_stream(spark, data_dir, name).select(key, *columns)
+    return SJ.keep_rows(rows, work_dir(spark, f"{name}_stream"), name, key)
 
-def _stream_sinks(spark, data_dir, stops: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Distinct messages and deliveries kept by two file streams, each stopped and resumed."""
-    from ..streaming import jobs as SJ
-    from ..streaming import runner
 
-    base = work_dir(spark, "ingest_streams")
-    specs = [("raw_messages", "msg_id", "arrival_ts"), ("deliveries", "delivery_id", "delivered_at")]
-    cuts = [round(STREAM_FILES * (i + 1) / (stops + 1)) for i in range(stops + 1)]
-    for table, key, ts in specs:
-        start = 0
-        for cut in cuts:
-            runner.stage_in_file_order(load(spark, data_dir, table), f"{base}/{table}/source", STREAM_FILES, start, cut)
-            report = SJ.ingest_stream(spark, f"{base}/{table}/source", f"{base}/{table}", table, key, ts)
-            if report["rows_dropped_by_watermark"]:
-                raise RuntimeError(f"rows arrived behind the event-time limit: {report}")
-            start = cut
-    return SJ.sink_rows(spark, f"{base}/raw_messages", "msg_id"), SJ.sink_rows(spark, f"{base}/deliveries", "delivery_id")
+def _delivery_stream(spark, data_dir) -> DataFrame:
+    return _streamed(spark, data_dir, "deliveries", "delivery_id", "msg_id", "consumer", "delivered_at", "acked_at")
 
 
 def backlog_series_stream(spark, data_dir):
-    """Backlog series from de-duplicated message and delivery streams."""
-    msgs, dels = _stream_sinks(spark, data_dir)
-    return SR.backlog_series(msgs, dels)
+    """Backlog series of the messages and deliveries kept from their streams."""
+    messages = _streamed(spark, data_dir, "raw_messages", "msg_id", "arrival_ts", "seq")
+    return SR.backlog_series(messages, _delivery_stream(spark, data_dir))
 
 
 def alert_backlog_stream(spark, data_dir):
     """Backlog alert runs from the streamed series."""
-    msgs, dels = _stream_sinks(spark, data_dir)
-    s = SR.backlog_series(msgs, dels).checkpoint(eager=True)
-    out = None
-    for rule in (AL.BACKLOG_HIGH, AL.BACKLOG_CRITICAL):
-        r = AL.rule_runs(s, [], "backlog", rule)
-        out = r if out is None else out.unionByName(r)
-    return out.select("alert", "severity", "active_since", "last_true_tick", "firing_since", "peak")
+    return _backlog_alerts(backlog_series_stream(spark, data_dir))
 
 
 def latency_histogram_stream(spark, data_dir):
-    """Latency histogram from the routing stream and the delivery stream."""
-    led = _sliced_ledger(spark, data_dir)
-    _, dels = _stream_sinks(spark, data_dir)
-    return MT.latency_histogram(DV.processing_latency(led, dels))
-
-
-def _sliced_stream(spark, data_dir, files: int = STREAM_FILES, stops: int = 1) -> str:
-    """Run the slice-finalizing dedup stream over the staged log with stops and restarts; returns its folder."""
-    from ..streaming import runner
-    from ..streaming import sliced
-
-    base = work_dir(spark, "sliced_stream")
-    cuts = [round(files * (i + 1) / (stops + 1)) for i in range(stops + 1)]
-    start = 0
-    for cut in cuts:
-        runner.stage_in_file_order(_raw(spark, data_dir), f"{base}/source", files, start, cut)
-        report = sliced.run(spark, f"{base}/source", base)
-        if report["late_rows"]:
-            raise RuntimeError(f"rows arrived behind the event-time limit: {report}")
-        start = cut
-    sliced.flush(spark, base)
-    return base
-
-
-def _sliced_ledger(spark, data_dir) -> DataFrame:
-    """Ledger of the streamed log: routing rules over the stream's final decisions."""
-    from ..streaming import sliced
-
-    base = _sliced_stream(spark, data_dir)
-    log = sliced.parsed_log(spark, base)
-    parsed = EV.parse_log(log.select("msg_id", "stream", "arrival_ts", "seq", "fields_json"))
-    parsed = D.add_fingerprint(parsed)
-    return RT.route_parsed(parsed, sliced.decisions(spark, base))
+    """Latency histogram of the streamed ledger and the streamed deliveries."""
+    ledger = SJ.routed_table(spark, _routed_stream(spark, data_dir), "ledger")
+    return MT.latency_histogram(DV.processing_latency(ledger, _delivery_stream(spark, data_dir)))

@@ -1,7 +1 @@
-"""The event rules applied to logs read as streams.
-
-Sinks are change logs written per micro-batch (``batch_id=N`` folders,
-overwritten when a batch is replayed), and every view reads the latest
-change per key, so a repeated micro-batch never counts twice and decisions
-revised by late rows replace earlier ones.
-"""
+"""The event jobs on tables read as streams: routing, parsing, and tables of the newest rows."""

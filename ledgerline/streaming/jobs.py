@@ -1,130 +1,102 @@
-"""Continuous jobs: routing the log as a stream, and keeping de-duplicated message and delivery sinks."""
+"""Continuous jobs over the message and delivery logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import jsontext, rules
+from ..functions.timegrid import slice_index
+from ..operators import dedup as D
 from ..operators import routing as RT
-from ..sources.tables import SCHEMAS
-from . import runner
-from .dedup import dedup_stream
+from ..sources.events import one_per_message, parse_rows
+from . import sinks
 
-LEDGER_CHANGE_COLUMNS = [
-    *RT.LEDGER_COLUMNS, "fields", "readable", "duplicate", "claimed_at", "expires_at", "event_id", "event_type",
-    "source", "source_timestamp", "data", "metadata", "processed_at", "category", "priority", "data_size_bytes",
-    "missing_fields", "final",
-]
+#: Which time places a row of a sink in its slice; the arrival where not named.
+_SLICE_TIMES = {"claims": "claimed_at", "dead_letters": "dead_lettered_at"}
 
 
-def parse_stream(raw: DataFrame) -> DataFrame:
-    out = jsontext.with_parsed_object(raw, "fields_json", "fields").withColumn("readable", F.col("fields").isNotNull())
-    return out.withColumn("fingerprint", jsontext.fingerprint(F.col("fields")))
+def _slice(time: str, ttl: int) -> Column:
+    """The time slice of a row; rows without a time belong to slice 0."""
+    return F.coalesce(slice_index(F.col(time), ttl), F.lit(0).cast("long")).alias("_slice")
 
 
-def route_changes(changes: DataFrame) -> DataFrame:
-    """Ledger rows for a micro-batch of decision changes joined with their bodies (the batch routing rules)."""
-    base = changes.select(
-        "msg_id", "stream", F.timestamp_micros("arrival_us").alias("arrival_ts"), "seq", "fields_json", "final",
-        "claim_us", "claim_id",
-    )
-    parsed = parse_stream(base)
-    decisions = parsed.filter("readable").select(
-        "msg_id",
-        (F.col("claim_id") != F.col("msg_id")).alias("duplicate"),
-        F.timestamp_micros("claim_us").alias("claimed_at"),
-        F.timestamp_micros(F.col("claim_us") + F.lit(rules.DEDUP_TTL_SECONDS * 1_000_000)).alias("expires_at"),
-        "claim_id",
-    )
-    return RT.route_parsed(parsed.drop("claim_us", "claim_id"), decisions)
-
+def route_stream(
+    messages: DataFrame, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS, checkpoint: str | None = None
+) -> None:
+    """Route a streamed message log into ledger, processed, dead-letter, quarantine and claims tables.
 
-def process_events_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS, lateness: str = "48 hours"
-) -> dict:
-    """Route the log read as a stream; writes a ledger change log under ``out_dir/ledger``.
+    A claim outlives only the slice it was made in, so a micro-batch can change
+    decisions in its earliest slice and later ones, and in no earlier one.
+    These are decided anew, starting from the claims of the slice before, and
+    written to every table. Rows may therefore come in any order and however
+    late: nothing is dropped, and what a late row changes is corrected in all
+    tables. Its cost is that of the slices since its arrival.
 
-    One run consumes every file present and stops; a later run resumes from
-    the checkpoint. Returns the run's report (batches, rows dropped behind
-    the watermark, which must be zero).
+    The processed counter is kept per slice in ``processed_counts``. Read the
+    tables with :func:`routed_table`.
     """
-    raw = runner.file_stream(spark, source_dir, SCHEMAS["raw_messages"])
-    decisions = dedup_stream(parse_stream(raw), ttl, lateness)
-    ledger_path = f"{out_dir}/ledger"
-
-    messages_path = f"{out_dir}/messages"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # the batch is read twice below; keep the stateful step from running twice
-        changes = batch.persist()
-        bodies = changes.filter(F.col("kind") == "row").select("msg_id", "stream", "arrival_us", "fields_json").withColumn(
-            "_day", F.to_date(F.timestamp_micros("arrival_us"))
-        )
-        bodies.write.mode("overwrite").partitionBy("_day").parquet(f"{messages_path}/batch={batch_id:09d}")
-        decided = changes.filter(F.col("kind") == "decision").select(
-            "msg_id", "arrival_us", "seq", "final", "claim_us", "claim_id"
-        ).withColumn("_day", F.to_date(F.timestamp_micros("arrival_us")))
-        days = [r[0] for r in decided.select("_day").distinct().collect()]
-        if days:
-            # only the arrival days of this batch's decisions are read (partition pruning)
-            known = spark.read.parquet(messages_path).filter(F.col("_day").isin(*days)).select(
-                "msg_id", "stream", "fields_json", "_day"
-            )
-            full = decided.join(known, ["msg_id", "_day"]).drop("_day")
-            runner.write_batch(route_changes(full).select(*LEDGER_CHANGE_COLUMNS), ledger_path, batch_id)
-        changes.unpersist()
-
-    writer = decisions.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint/route")
-    return runner.run_to_completion(writer)
-
-
-def ledger_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current ledger: the newest decision per msg_id (final decisions win over provisional ones)."""
-    return runner.latest(spark, f"{out_dir}/ledger", ["msg_id"], ["final"])
-
 
-def ingest_stream(spark: SparkSession, source_dir: str, sink_dir: str, table: str, key: str, time_col: str,
-                  lateness: str = "48 hours") -> dict:
-    """Keep a sink of distinct rows of a streamed table (copies share ``key`` and ``time_col``)."""
-    src = runner.file_stream(spark, source_dir, SCHEMAS[table])
-    distinct = src.withWatermark(time_col, lateness).dropDuplicates([key, time_col])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(batch, f"{sink_dir}/rows", batch_id)
-
-    writer = distinct.writeStream.foreachBatch(sink).option("checkpointLocation", f"{sink_dir}/_checkpoint")
-    return runner.run_to_completion(writer)
-
-
-def sink_rows(spark: SparkSession, sink_dir: str, key: str) -> DataFrame:
-    return runner.latest(spark, f"{sink_dir}/rows", [key]).drop("batch_id")
-
-
-def read_events_stream(spark: SparkSession, source_dir: str, out_dir: str) -> dict:
-    """Parse the log as a stream into an events change log and a quarantine change log.
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sinks.write_batch(batch.withColumn("_slice", _slice("arrival_ts", ttl)), out_dir, "log", batch_id)
+        log = spark.read.parquet(f"{out_dir}/log").filter(F.col("batch") <= batch_id)
+        first = log.filter(F.col("batch") == batch_id).agg(F.min("_slice")).first()[0]
+        older = sinks.versions(spark, out_dir, before=batch_id)
+        if first is not None:
+            open_claims = None
+            if older:
+                open_claims = sinks.newest(spark, out_dir, "claims", older).filter(F.col("_slice") == first - 1).select(
+                    "fingerprint", F.col("claimed_at").alias("claim_ts"), F.col("seq").alias("claim_seq"),
+                    F.col("msg_id").alias("claim_id"),
+                )
+            log = log.filter(F.col("_slice") >= first).drop("batch", "_slice")
+            decisions = D.dedup_ttl(RT.fingerprints(log), ttl, carried=open_claims)
+            routed = RT.with_outcomes(one_per_message(RT.describe(parse_rows(log))), decisions)
+            sinks.write_batch(routed, out_dir, "routed", batch_id)
+            routed = spark.read.parquet(f"{out_dir}/routed/batch={batch_id}")
+            for name, rows in RT.sink_tables(routed).items():
+                time = _SLICE_TIMES.get(name, "arrival_ts")
+                sinks.write_batch(rows.withColumn("_slice", _slice(time, ttl)), out_dir, name, batch_id)
+            counts = routed.filter(F.col("outcome") == "processed").groupBy(_slice("arrival_ts", ttl), "metric_type")
+            sinks.write_batch(counts.agg(F.count(F.lit(1)).alias("count")), out_dir, "processed_counts", batch_id)
+        sinks.commit(spark, out_dir, batch_id, older, first)
+
+    sinks.consume(messages, absorb, checkpoint or f"{out_dir}/checkpoint")
+
+
+def routed_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table kept by :func:`route_stream`, as of the last finished micro-batch."""
+    return sinks.newest(spark, out_dir, name).drop("_slice")
+
+
+def decisions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The duplicate decision of every readable message, with the claim that made it."""
+    return routed_table(spark, out_dir, "decisions")
+
+
+def processed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The processed counter per type label, summed over the slices."""
+    per_slice = routed_table(spark, out_dir, "processed_counts")
+    return per_slice.groupBy("metric_type").agg(F.sum("count").alias("count")).select(
+        "metric_type", F.lit("success").alias("status"), "count"
+    )
 
-    Batches are written under their batch id, so a replayed batch rewrites
-    the same rows and a restart from the checkpoint neither loses nor
-    repeats any. Copies of a msg_id are resolved by the view.
-    """
-    from ..sources.events import parse_log_rows
 
-    raw = runner.file_stream(spark, source_dir, SCHEMAS["raw_messages"])
-    parsed = parse_log_rows(raw)
+def parse_stream(messages: DataFrame, out_dir: str, checkpoint: str | None = None) -> None:
+    """Parse a streamed message log into an ``events`` table and a ``quarantine`` of unreadable bodies."""
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        runner.write_batch(rows.select("msg_id", "stream", "arrival_ts", "seq", "fields", "readable"), f"{out_dir}/events", batch_id)
-        runner.write_batch(
-            rows.filter(~F.col("readable")).select("msg_id", "stream", "arrival_ts", "seq", "fields_json", "reason"),
-            f"{out_dir}/quarantine", batch_id,
-        )
-        rows.unpersist()
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        rows = parse_rows(batch)
+        sinks.write_batch(rows.select("msg_id", "stream", "arrival_ts", "seq", "fields", "readable"), out_dir, "events", batch_id)
+        bad = rows.filter(~F.col("readable")).withColumn("reason", jsontext.unreadable_reason(F.col("fields_json")))
+        sinks.write_batch(bad.drop("fields", "readable"), out_dir, "quarantine", batch_id)
 
-    writer = parsed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint/read")
-    return runner.run_to_completion(writer)
+    sinks.consume(messages, absorb, checkpoint or f"{out_dir}/checkpoint")
 
 
-def events_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    return runner.latest(spark, f"{out_dir}/events", ["msg_id"]).drop("batch_id")
+def keep_rows(rows: DataFrame, out_dir: str, name: str, key: str) -> DataFrame:
+    """Append a streamed table to ``name`` and return all of it so far, each ``key`` once."""
+    spark = rows.sparkSession
+    sinks.consume(rows, lambda batch, n: sinks.write_batch(batch, out_dir, name, n), f"{out_dir}/checkpoint-{name}")
+    return spark.read.parquet(f"{out_dir}/{name}").drop("batch").dropDuplicates([key])
