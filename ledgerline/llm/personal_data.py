@@ -27,14 +27,16 @@ LABELLED = (
     "reach [carla (at) mail.example.org]email or call", "from [dan at post dot example dot com]email on monday", "to [eve@localhost]email and others",
     "server [10.20.30.40]ip answered", "host [192.0.2.17]ip was down", "login from [198.51.100.9]ip at night", "address [203.0.113.77]ip , port 80",
     "card [4111 1111 1111 1111]card expires", "paid with [5500-0000-0000-0004]card yesterday", "number [340000000000009]card on file", "card [4000000000000002]card was used",
+    "please contact [maria at shop dot example dot net]email for more", "ask [bo (at) example (dot) org]email today", "you can write to [tom at shop dot example dot org]email", "[ann at mail dot example dot com]email", "or [lee.k (at) post (dot) example (dot) com]email , thanks",
     "call [+1 (212) 555-0142]phone now", "phone [+44 20 7946 0958]phone or write", "ring [(212) 555-0187]phone after six", "tel [555-0123]phone today", "fax [+49 30 901820]phone",
     "in 1999 there were 25 people", "it costs 12.50 or 3,200 in all", "version 2.4.1 was out on 2024-05-17", "at 10:30 we met 14 others", "page 12 of 300", "a 3-2 win in 45 minutes",
     "order 20394 has 7 parts", "room 101 , floor 3", "the score was 4 - 1 , then 5 - 1", "see section 3.1.2 and table 7", "about 1 000 000 people", "token 04dbebab91ab85687d33eeaa", "id 00aa11bb22cc33dd44ee",
-    "meet at noon , at the house", "he said (at last) that it is done", "one dot and another dot here",
+    "they sat at home . then it rained", "look at the dot on the map", "meet at noon , at the house", "he said (at last) that it is done", "one dot and another dot here",
 )
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 TAGS = ("O", *(f"{p}-{k}" for k in KINDS for p in "BI"))
 BITS = 12
+BRACKETS = {"[": "(", "]": ")"}
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -75,7 +77,7 @@ def shapes(tokens: list[str]) -> list[list[int]]:
     """Hashed features of each token: its shape, its length, a few telling words, and the same for its neighbours."""
     own = []
     for t in tokens:
-        kind = "9" * min(len(t), 7) if t[0] in "0123456789" else ("x" if t.isalpha() else t)
+        kind = "9" * min(len(t), 7) if t[0] in "0123456789" else ("x" if t.isalpha() else BRACKETS.get(t, t))
         own.append(t.lower() if t.lower() in ("at", "dot", "card", "call", "phone", "tel", "mail") else kind)
     padded = ["<", "<", *own, ">", ">"]
     features = []
@@ -186,39 +188,50 @@ def model_spans(texts: list[str], model: FieldModel, base: list[list[tuple[str,
                 while j < len(tags) and TAGS[tags[j]] == f"I-{kind}":
                     j += 1
                 span = kind, tokens[i].start(), tokens[j - 1].end()
+                if kind == "email" and not AT.search(texts[number], span[1], span[2]):  # the field may miss a part of the address or take in a word before it
+                    whole = SPELT.finditer(texts[number], tokens[0].start(), tokens[-1].end())
+                    span = next(((kind, *m.span()) for m in whole if m.start() < span[2] and span[1] < m.end()), span)
                 digits = sum(c in "0123456789" for c in texts[number][span[1] : span[2]])
-                enough = {"email": j - i >= 3 and AT.search(texts[number], span[1], span[2]) is not None, "ip": digits >= 4 and j - i == 7, "card": 12 <= digits <= 19, "phone": 7 <= digits <= 15}[kind]
+                enough = {"email": j - i >= 3 and bool(AT.search(texts[number], span[1], span[2]) or SPELT.fullmatch(texts[number], span[1], span[2])), "ip": digits >= 4 and j - i == 7, "card": 12 <= digits <= 19, "phone": 7 <= digits <= 15}[kind]
                 if enough and not any(a < span[2] and span[1] < b for _, a, b in base[number]):
+                    if found[number] and found[number][-1][0] == kind and span[1] < found[number][-1][2]:  # seen from two stretches
+                        _, a, b = found[number].pop()
+                        span = kind, min(a, span[1]), max(b, span[2])
                     found[number].append(span)
             i = j
     return found
 
 
-#: What joins the two parts of an address, as it is or spelt out.
-AT = re.compile(r"\S@\S|\S\s?[(\[]?\bat\b[)\]]?\s?\S")
-DIGIT_OR_AT = re.compile(r"[0-9@]")
-CONTEXT, LONGEST = 24, 400
+#: What joins the two parts of an address.
+AT = re.compile(r"\S@\S")
+#: A whole address with "at" spelt out. A capital after the last dot starts a sentence.
+SPELT = re.compile(r"[\w.%+-]+\s?[(\[]?\s?\b(?i:at)\b\s?[)\]]?\s?[\w-]+(?:(?:\.|\s?[(\[]?\s?\b(?i:dot)\b\s?[)\]]?\s?)[\w-]+)*(?:\.|\s?[(\[]?\s?\b(?i:dot)\b\s?[)\]]?\s?)(?:[^\W\d_A-Z]{2,}|[A-Z]{2,})")
+#: What an item has somewhere: a digit, an at sign, the words "at" and "dot", or a dot between letters.
+TELLING = re.compile(r"[0-9@]|\b(?:at|dot)\b|(?<=[^\W\d_])\.(?=[^\W\d_])", re.IGNORECASE)
+CONTEXT, LONGEST, NAME = 24, 400, 64
 
 
 def _stretches(text: str):
-    """Stretches with digits or at signs and some characters around them, cut at white space where there is some."""
+    """Stretches with telling signs or words and some characters around them, cut at white space where there is some."""
     end = 0
     begin = None
-    for match in DIGIT_OR_AT.finditer(text):
+    for match in TELLING.finditer(text):
         at = match.start()
         if begin is not None and (at - end > 2 * CONTEXT or at - begin > LONGEST):
             yield _cut(text, begin, end)
             begin = None
         if begin is None:
             begin = at
-        end = at + 1
+        end = match.end()
     if begin is not None:
         yield _cut(text, begin, end)
 
 
 def _cut(text: str, begin: int, end: int) -> tuple[int, int]:
     left, right = max(0, begin - CONTEXT), min(len(text), end + CONTEXT)
-    gap = text.find(" ", left, begin)
+    gap = text.rfind(" ", max(0, left - NAME), left)  # a long name before "at" stays whole
+    if gap < 0:
+        left, gap = (0, -1) if left <= NAME else (left, text.find(" ", left, begin))
     left = gap + 1 if left and gap >= 0 else left
     gap = text.rfind(" ", end, right)
     return left, gap if right < len(text) and gap >= 0 else right

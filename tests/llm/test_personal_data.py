@@ -3,7 +3,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerline.llm.personal_data import KINDS, base_spans, find, redact
+from ledgerline.llm.personal_data import KINDS, base_spans, find, fit, model_spans, redact
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -52,3 +52,15 @@ def test_the_field_adds_items_and_leaves_ordinary_numbers(spark):
     clean = redact(docs)
     assert clean.columns == docs.columns
     assert [r.text for r in clean.collect()][4] == "mail [email] or [phone] now"
+
+
+def test_addresses_spelt_out_without_digits_are_found():
+    # invented addresses
+    model = fit()
+    addresses = ["carla (at) mail.example.org", "dan at post dot example dot com", "bob [at] example [dot] org", "christopher.montgomery-smith (at) department.university.example.org"]
+    texts = [f"{'word ' * 30}write to {a} on monday" for a in addresses]
+    found = model_spans(texts, model, [base_spans(t) for t in texts])
+    assert [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, found, strict=True)] == [[a] for a in addresses]
+    assert model_spans([addresses[3], "please contact Maria at shop dot example dot net"], model, [[], []]) == [[("email", 0, len(addresses[3]))], [("email", 15, 48)]]
+    plain = ["we met at noon at the house.Then we left", "he said (at last) that it is done. At home they sat", "look at the dot here"]
+    assert model_spans(plain, model, [[]] * 3) == [[], [], []]
