@@ -53,7 +53,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         done = match.end() if match else at + 1
         at = text.find("@", done)
     for match in IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in match[0].split(".")):
+        if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in match[0].split("."))):
             found.append(("ip", *match.span()))
     for match in CARD.finditer(text):
         if match.end() - match.start() >= 12:

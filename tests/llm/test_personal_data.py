@@ -64,3 +64,8 @@ def test_addresses_spelt_out_without_digits_are_found():
     assert model_spans([addresses[3], "please contact Maria at shop dot example dot net"], model, [[], []]) == [[("email", 0, len(addresses[3]))], [("email", 15, 48)]]
     plain = ["we met at noon at the house.Then we left", "he said (at last) that it is done. At home they sat", "look at the dot here"]
     assert model_spans(plain, model, [[]] * 3) == [[], [], []]
+
+
+def test_long_numbers_with_leading_zeros():
+    assert base_spans("0" * 5000 + "10.0.0.1") == [("ip", 0, 5008)]
+    assert base_spans("9" * 5000 + ".0.0.1") == []
