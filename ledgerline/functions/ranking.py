@@ -13,18 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _block_offsets(per_block: DataFrame, block: str, total: str) -> DataFrame:
-    w = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+def _block_offsets(per_block: DataFrame, block: str, total: str, within: list[str]) -> DataFrame:
+    w = Window.partitionBy(*within).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     return per_block.withColumn("_offset", F.coalesce(F.sum(total).over(w), F.lit(0)))
 
 
-def global_row_number(df: DataFrame, block: Column, order: list[Column], name: str = "position") -> DataFrame:
-    """1-based position of each row in ``order``; ``block`` must be monotone in that order."""
+def global_row_number(df: DataFrame, block: Column, order: list[Column], name: str = "position", within: tuple[str, ...] = ()) -> DataFrame:
+    """1-based position of each row in ``order``, per group of the columns ``within``; ``block`` must be monotone in that order."""
     d = df.withColumn("_block", block)
-    w = Window.partitionBy("_block").orderBy(*order)
+    keys = [*within, "_block"]
+    w = Window.partitionBy(*keys).orderBy(*order)
     d = d.withColumn("_rn", F.row_number().over(w))
-    counts = _block_offsets(d.groupBy("_block").agg(F.count(F.lit(1)).alias("_n")), "_block", "_n")
-    out = d.join(counts.select("_block", "_offset"), "_block")
+    counts = _block_offsets(d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "_block", "_n", [*within])
+    out = d.join(counts.select(*keys, "_offset"), keys)
     return out.withColumn(name, (F.col("_rn") + F.col("_offset")).cast("int")).drop("_block", "_rn", "_offset")
 
 

@@ -82,3 +82,41 @@ def describe(df: DataFrame, rule: Rule, value_col: str, label_cols: list[str]) -
     text = F.replace(F.replace(text, F.lit("{value}"), value), F.lit("{labels}"), labels)
     summary = F.concat(F.lit(rule.summary + " ("), F.lit(rule.name), F.lit(")"))
     return df.withColumn("summary", summary).withColumn("description", text)
+
+
+def incidents(alerts: DataFrame, messages: DataFrame, dead_letters: DataFrame, step_s: int = 15) -> DataFrame:
+    """Alerts that share an instant, also through others, merged into incidents, with the log rows inside each.
+
+    ``alerts`` has alert, severity, firing_since and last_true_tick, both on the grid
+    and both included. ``messages`` (arrival_ts) and ``dead_letters`` (dead_lettered_at)
+    have one row per message and entry. Everything is reduced to ticks first: the
+    unpartitioned window sees at most one row per tick, and since incidents don't
+    overlap, their ticks are joined by equality and no row meets an incident it isn't in.
+    """
+    step = step_s * MICROS
+    spans = alerts.groupBy("firing_since").agg(F.max("last_true_tick").alias("until"))
+    w = Window.orderBy("firing_since")
+    reached = F.max("until").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("firing_since") > reached), F.col("firing_since"))
+    spans = spans.select("firing_since", begins.alias("_begin"))
+    spans = spans.select("firing_since", F.max("_begin").over(w).alias("started_at"))
+    merged = alerts.join(spans, "firing_since").groupBy("started_at").agg(
+        F.max("last_true_tick").alias("ended_at"),
+        F.when(F.max(F.col("severity") == "critical"), F.lit("critical")).otherwise(F.lit("warning")).alias("severity"),
+        F.array_sort(F.collect_set("alert")).alias("alerts"), F.count(F.lit(1)).alias("alert_runs"),
+    )
+    first, last = (F.floor(F.unix_micros(c) / step).cast("long") for c in ("started_at", "ended_at"))
+    ticks = merged.select("started_at", last.alias("_last"), F.explode(F.sequence(first, last)).alias("tick"))
+
+    def inside(rows: DataFrame, time: str, name: str) -> DataFrame:
+        us = F.unix_micros(time)
+        # of the last tick only its very instant belongs to the incident
+        per_tick = rows.groupBy(F.floor(us / step).cast("long").alias("tick")).agg(
+            F.count(F.lit(1)).alias("_all"), F.count(F.when(us % step == 0, 1)).alias("_sharp")
+        )
+        counted = F.sum(F.when(F.col("tick") == F.col("_last"), F.col("_sharp")).otherwise(F.col("_all")))
+        return ticks.join(per_tick, "tick").groupBy("started_at").agg(counted.alias(name))
+
+    for rows, time, name in ((messages, "arrival_ts", "arrived"), (dead_letters, "dead_lettered_at", "dead_lettered")):
+        merged = merged.join(inside(rows, time, name), "started_at", "left").fillna(0, [name])
+    return merged.select("started_at", "ended_at", "severity", "alerts", "alert_runs", "arrived", "dead_lettered")

@@ -8,7 +8,7 @@ per-key sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_row_number
@@ -55,6 +55,47 @@ def recover_pending(deliveries: DataFrame, messages: DataFrame, ledger: DataFram
     return out.select("position", "msg_id", "consumer", "last_delivered_at", "found", "outcome")
 
 
+def pending_at_starts(worker_events: DataFrame, deliveries: DataFrame, worker: str | None = None, broadcast_limit: int = 1_000_000) -> DataFrame:
+    """Messages that each worker had taken but not acknowledged whenever it started: worker, started_at, msg_id, delivered_at.
+
+    A delivery holds its message from the next instant on until the message is
+    delivered again or one of its deliveries so far is acknowledged. So every
+    delivery is one interval, and a start finds those of its own worker that it
+    falls into. Each worker's start times travel as one sorted list, which is
+    broadcast only when all lists together hold at most ``broadcast_limit`` starts.
+    """
+    starts = worker_events.filter(F.col("action") == "start").select("worker", "ts").distinct()
+    if worker is not None:
+        starts = starts.filter(F.col("worker") == worker)
+    lists = starts.groupBy("worker").agg(F.array_sort(F.collect_list("ts")).alias("_starts"))
+    if starts.count() <= broadcast_limit:
+        lists = F.broadcast(lists)
+    history = Window.partitionBy("msg_id").orderBy("delivered_at", "delivery_id")
+    held = deliveries.select(
+        "msg_id", F.col("consumer").alias("worker"), "delivered_at", F.lead("delivered_at").over(history).alias("_next"),
+        F.min("acked_at").over(history.rowsBetween(Window.unboundedPreceding, 0)).alias("_acked"),
+    )
+
+    def pending(start):
+        again, done = start > F.col("_next"), start >= F.col("_acked")
+        return (start > F.col("delivered_at")) & ~F.coalesce(again, F.lit(False)) & ~F.coalesce(done, F.lit(False))
+
+    found = held.join(lists, "worker").withColumn("started_at", F.explode(F.filter("_starts", pending)))
+    return found.select("worker", "started_at", "msg_id", "delivered_at")
+
+
+def restart_recovery(pending: DataFrame, messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Pending messages of every start in log order with their outcome; ids that are gone from the log have no position."""
+    known = messages.join(pending.select("msg_id").distinct(), "msg_id", "left_semi").select("msg_id", "arrival_ts", "seq")
+    out = pending.join(known, "msg_id", "left").withColumn("found", F.col("arrival_ts").isNotNull())
+    out = out.join(ledger.select("msg_id", "outcome"), "msg_id", "left")
+    block = F.coalesce(F.to_date("arrival_ts"), F.lit("9999-12-31").cast("date"))
+    order = [F.col("arrival_ts").asc_nulls_last(), F.col("seq"), F.col("msg_id")]
+    out = global_row_number(out, block, order, "position", within=("worker", "started_at"))
+    position = F.when(F.col("found"), F.col("position")).alias("position")
+    return out.select("worker", "started_at", "msg_id", "delivered_at", "found", "outcome", position)
+
+
 def pending_by_consumer(recovered: DataFrame) -> DataFrame:
     return recovered.groupBy("consumer").agg(
         F.count(F.lit(1)).alias("pending"), F.min("last_delivered_at").alias("oldest_delivered_at")

@@ -79,6 +79,20 @@ def route_events(raw: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS) -> DataFram
     return full_ledger(raw, ttl).select(*LEDGER_COLUMNS)
 
 
+def route_selected(raw: DataFrame, ids: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS) -> DataFrame:
+    """Wide ledger rows of the messages named in ``ids`` (column ``msg_id``), as in :func:`full_ledger`.
+
+    Whether a message is a duplicate depends only on messages with its content,
+    so only those go through the duplicate rule, and only the named messages
+    are described and joined.
+    """
+    named = ids.select("msg_id").distinct()
+    known = fingerprints(raw)
+    contents = known.join(named, "msg_id", "left_semi").select("fingerprint").distinct()
+    decisions = D.dedup_ttl(known.join(contents, "fingerprint", "left_semi"), ttl)
+    return with_outcomes(one_per_message(describe(parse_rows(raw.join(named, "msg_id", "left_semi")))), decisions)
+
+
 PROCESSED_COLUMNS = [
     "msg_id", "stream", "arrival_ts", "seq", "event_id", "event_type", "source", "source_timestamp", "data",
     "metadata", "processed_at", "category", "priority", "data_size_bytes",

@@ -15,6 +15,7 @@ from ..operators import dedup as D
 from ..operators import delivery as DV
 from ..operators import dlq as Q_DLQ
 from ..operators import alerts as AL
+from ..operators import lateness as LT
 from ..operators import metrics as MT
 from ..operators import series as SR
 from ..operators import retry as RY
@@ -26,7 +27,8 @@ from ..sources import events as EV
 from ..sources import tables as TB
 from ..sources.tables import load
 from ..streaming import jobs as SJ
-from ..streaming.sinks import table_stream
+from ..streaming import metrics as SM
+from ..streaming.sinks import table_stream, tables_stream
 
 
 def _raw(spark, data_dir):
@@ -211,10 +213,15 @@ def recover_pending(spark, data_dir):
     """Delivered but never acknowledged messages, routed again and appended without repeats."""
     from . import jobs
 
-    out = work_dir(spark, "recover_pending")
-    wide = ledger(spark, data_dir).persist()
-    jobs.write_ledger(wide, out)
-    return jobs.recover_pending(spark, wide, _raw(spark, data_dir), TB.deliveries(spark, data_dir), out)
+    return jobs.recover_pending(_raw(spark, data_dir), TB.deliveries(spark, data_dir), work_dir(spark, "recover_pending"))
+
+
+def restart_recovery(spark, data_dir, worker: str | None = None):
+    """Per worker start, the messages that the worker had taken but not acknowledged, routed again; for one worker or all."""
+    from . import jobs
+
+    events, deliveries = load(spark, data_dir, "worker_events"), TB.deliveries(spark, data_dir)
+    return jobs.restart_recovery(_raw(spark, data_dir), deliveries, events, work_dir(spark, "restart_recovery"), worker)
 
 
 def pending_by_consumer(spark, data_dir):
@@ -584,6 +591,12 @@ def evaluate_alert_rules(spark, data_dir):
     return jobs.evaluate_alert_rules(spark, data_dir, work_dir(spark, "evaluate_alert_rules"))
 
 
+def incident_report(spark, data_dir):
+    """Firing alerts merged into incidents that don't overlap, with severity and the messages and dead letters inside."""
+    dead = Q_DLQ.typed(load(spark, data_dir, "dead_letters"))
+    return AL.incidents(evaluate_alert_rules(spark, data_dir), TB.messages(spark, data_dir), dead)
+
+
 # ---- streams ---------------------------------------------------------------------------
 
 def _routed_stream(spark, data_dir) -> str:
@@ -634,3 +647,16 @@ def latency_histogram_stream(spark, data_dir):
     """Latency histogram of the streamed ledger and the streamed deliveries."""
     ledger = SJ.routed_table(spark, _routed_stream(spark, data_dir), "ledger")
     return MT.latency_histogram(DV.processing_latency(ledger, _delivery_stream(spark, data_dir)))
+
+
+def metrics_stream(spark, data_dir, period_end: str = PERIOD_END):
+    """The service's seven metrics as labelled samples, kept current while all logs stream in."""
+    out = work_dir(spark, "metrics_stream")
+    SM.metrics_stream(tables_stream(spark, data_dir, SM.TABLES), out, period_end)
+    return spark.read.parquet(f"{out}/metrics").select("metric", *SM.LABELS, "value")
+
+
+def stream_lateness_report(spark, data_dir):
+    """Per hour in which messages were first written, how far they lag behind the event time reached before."""
+    rows = table_stream(spark, data_dir, "log_writes")
+    return LT.lateness_report(SJ.keep_rows(rows, work_dir(spark, "log_writes_stream"), "log_writes", "write_id"))

@@ -28,6 +28,7 @@ SCHEMAS: dict[str, StructType] = {
         ("request_id", "l"), ("dlq_id", "s"), ("requested_at", "t"), ("target_stream", "s"), ("requested_by", "s"),
     ),
     "fingerprint_releases": _schema(("release_id", "l"), ("fingerprint", "s"), ("released_at", "t"), ("reason", "s")),
+    "log_writes": _schema(("write_id", "l"), ("msg_id", "s"), ("arrival_ts", "t"), ("written_at", "t")),
     "worker_events": _schema(("worker", "s"), ("ts", "t"), ("action", "s"), ("host", "s"), ("pid", "l")),
 }
 

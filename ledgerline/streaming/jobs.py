@@ -9,65 +9,68 @@ from ..functions import jsontext, rules
 from ..functions.timegrid import slice_index
 from ..operators import dedup as D
 from ..operators import routing as RT
+from ..session import child_names
 from ..sources.events import one_per_message, parse_rows
 from . import sinks
 
-#: Which time places a row of a sink in its slice; the arrival where not named.
-_SLICE_TIMES = {"claims": "claimed_at", "dead_letters": "dead_lettered_at"}
 
-
-def _slice(time: str, ttl: int) -> Column:
+def time_slice(time: str, ttl: int) -> Column:
     """The time slice of a row; rows without a time belong to slice 0."""
-    return F.coalesce(slice_index(F.col(time), ttl), F.lit(0).cast("long")).alias("_slice")
+    return F.coalesce(slice_index(F.col(time), ttl), F.lit(0).cast("long"))
+
+
+def route_batch(batch: DataFrame, batch_id: int, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS) -> int | None:
+    """Route one micro-batch of the message log; returns the first time slice that it changed, None if it was empty.
+
+    A claim outlives only the slice it was made in, so new messages can change
+    decisions in their earliest slice and later ones, and in no earlier one.
+    These slices are decided anew from the log kept so far, starting from the claims
+    of the slice before, and replaced in the ``routed`` table.
+    """
+    spark = batch.sparkSession
+    sinks.write_batch(batch.withColumn("_slice", time_slice("arrival_ts", ttl)), out_dir, "log", batch_id, by=("_slice",))
+    if not [n for n in child_names(spark, f"{out_dir}/log/batch={batch_id}") if n.startswith("_slice=")]:
+        return None
+    log = sinks.up_to(spark, out_dir, "log", batch_id)
+    first = log.filter(F.col("batch") == batch_id).agg(F.min("_slice")).first()[0]
+    open_claims = None
+    if child_names(spark, f"{out_dir}/routed"):
+        before = spark.read.parquet(f"{out_dir}/routed").filter((F.col("_slice") == first - 1) & F.col("readable") & ~F.col("duplicate"))
+        open_claims = before.select(
+            "fingerprint", F.col("claimed_at").alias("claim_ts"), F.col("seq").alias("claim_seq"), F.col("msg_id").alias("claim_id")
+        )
+    log = log.filter(F.col("_slice") >= first).drop("batch", "_slice")
+    decisions = D.dedup_ttl(RT.fingerprints(log), ttl, carried=open_claims)
+    routed = RT.with_outcomes(one_per_message(RT.describe(parse_rows(log))), decisions)
+    sinks.replace_slices(routed.withColumn("_slice", time_slice("arrival_ts", ttl)), f"{out_dir}/routed")
+
+    written = spark.read.parquet(f"{out_dir}/routed").filter(F.col("_slice") >= first)
+    counts = written.groupBy("_slice", "outcome", "metric_type").agg(F.count(F.lit(1)).alias("messages"))
+    sinks.replace_slices(counts, f"{out_dir}/outcome_counts")
+    arrived = spark.read.parquet(f"{out_dir}/log/batch={batch_id}").select("msg_id").distinct()
+    kept = written.select("msg_id", F.lit(1).alias("kept"))
+    report = arrived.join(kept, "msg_id", "left").agg(F.count(F.lit(1)).alias("messages"), (F.count(F.lit(1)) - F.count("kept")).alias("dropped"))
+    sinks.write_batch(report, out_dir, "lateness", batch_id)
+    return first
 
 
 def route_stream(
     messages: DataFrame, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS, checkpoint: str | None = None
 ) -> None:
-    """Route a streamed message log into ledger, processed, dead-letter, quarantine and claims tables.
+    """Route a streamed message log into one ``routed`` table, kept in time slices (see :func:`route_batch`).
 
-    A claim outlives only the slice it was made in, so a micro-batch can change
-    decisions in its earliest slice and later ones, and in no earlier one.
-    These are decided anew, starting from the claims of the slice before, and
-    written to every table. Rows may therefore come in any order and however
-    late: nothing is dropped, and what a late row changes is corrected in all
-    tables. Its cost is that of the slices since its arrival.
-
-    The processed counter is kept per slice in ``processed_counts``. Read the
-    tables with :func:`routed_table`.
+    Rows may come in any order and however late: nothing is dropped, and what a
+    late row changes is corrected, at the cost of the slices since its arrival.
+    ``lateness`` counts the messages of every micro-batch and those of them that were
+    dropped, which is always none. Read the tables that follow from the routed one
+    with :func:`routed_table`.
     """
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sinks.write_batch(batch.withColumn("_slice", _slice("arrival_ts", ttl)), out_dir, "log", batch_id)
-        log = spark.read.parquet(f"{out_dir}/log").filter(F.col("batch") <= batch_id)
-        first = log.filter(F.col("batch") == batch_id).agg(F.min("_slice")).first()[0]
-        older = sinks.versions(spark, out_dir, before=batch_id)
-        if first is not None:
-            open_claims = None
-            if older:
-                open_claims = sinks.newest(spark, out_dir, "claims", older).filter(F.col("_slice") == first - 1).select(
-                    "fingerprint", F.col("claimed_at").alias("claim_ts"), F.col("seq").alias("claim_seq"),
-                    F.col("msg_id").alias("claim_id"),
-                )
-            log = log.filter(F.col("_slice") >= first).drop("batch", "_slice")
-            decisions = D.dedup_ttl(RT.fingerprints(log), ttl, carried=open_claims)
-            routed = RT.with_outcomes(one_per_message(RT.describe(parse_rows(log))), decisions)
-            sinks.write_batch(routed, out_dir, "routed", batch_id)
-            routed = spark.read.parquet(f"{out_dir}/routed/batch={batch_id}")
-            for name, rows in RT.sink_tables(routed).items():
-                time = _SLICE_TIMES.get(name, "arrival_ts")
-                sinks.write_batch(rows.withColumn("_slice", _slice(time, ttl)), out_dir, name, batch_id)
-            counts = routed.filter(F.col("outcome") == "processed").groupBy(_slice("arrival_ts", ttl), "metric_type")
-            sinks.write_batch(counts.agg(F.count(F.lit(1)).alias("count")), out_dir, "processed_counts", batch_id)
-        sinks.commit(spark, out_dir, batch_id, older, first)
-
-    sinks.consume(messages, absorb, checkpoint or f"{out_dir}/checkpoint")
+    sinks.consume(messages, lambda batch, n: route_batch(batch, n, out_dir, ttl), checkpoint or f"{out_dir}/checkpoint")
 
 
 def routed_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A table kept by :func:`route_stream`, as of the last finished micro-batch."""
-    return sinks.newest(spark, out_dir, name).drop("_slice")
+    """Ledger, decisions, claims, processed events, dead letters or quarantine as of the last finished micro-batch."""
+    return RT.sink_tables(spark.read.parquet(f"{out_dir}/routed").drop("_slice"))[name]
 
 
 def decisions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -77,8 +80,8 @@ def decisions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def processed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The processed counter per type label, summed over the slices."""
-    per_slice = routed_table(spark, out_dir, "processed_counts")
-    return per_slice.groupBy("metric_type").agg(F.sum("count").alias("count")).select(
+    per_slice = spark.read.parquet(f"{out_dir}/outcome_counts").filter(F.col("outcome") == "processed")
+    return per_slice.groupBy("metric_type").agg(F.sum("messages").alias("count")).select(
         "metric_type", F.lit("success").alias("status"), "count"
     )
 

@@ -1,12 +1,8 @@
-"""Streams over table files and the folders their micro-batches write.
+"""Streams over table files and the tables that their micro-batches write.
 
-Every micro-batch writes folders named after its own number, so a batch that
-is run again after a failure replaces what it wrote and adds nothing twice.
-
-A routed table is kept in time slices. A batch that brings rows for slice S
-writes S and all later slices anew and then commits a short list that says
-which batch holds the newest version of which slices. Readers see a batch only
-once it has committed.
+Every micro-batch writes what it read to a folder named after its own number,
+and replaces whole time slices of the tables that follow from it. A batch that
+is run again after a failure therefore replaces what it wrote and adds nothing twice.
 """
 
 from __future__ import annotations
@@ -20,9 +16,6 @@ from pyspark.sql import functions as F
 from ..session import child_names, ensure_utc
 from ..sources.tables import SCHEMAS, table_path
 
-#: (batch, first slice, last slice or None for all later ones)
-Version = tuple[int, int, int | None]
-
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One table of a data folder as a stream; the table may be a file or a folder of files."""
@@ -36,42 +29,27 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(path)
 
 
+def tables_stream(spark: SparkSession, data_dir: str, names: list[str], files_per_batch: int | None = None) -> DataFrame:
+    """Several tables as one stream with a column for each, so that one checkpoint covers them all."""
+    parts = [table_stream(spark, data_dir, n, files_per_batch).select(F.struct("*").alias(n)) for n in names]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def consume(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Hand every waiting row to ``sink`` in micro-batches, going on from the checkpoint."""
     query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     query.trigger(availableNow=True).start().awaitTermination()
 
 
-def write_batch(rows: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
-
-
-def versions(spark: SparkSession, out_dir: str, before: int | None = None) -> list[Version]:
-    """The committed versions, or those before a batch. Their number is bounded by that of the slices."""
-    batches = sorted((int(n.split("=")[1]) for n in child_names(spark, f"{out_dir}/commits") or [] if "=" in n), reverse=True)
-    for batch in batches:
-        path = f"{out_dir}/commits/batch={batch}"
-        if (before is None or batch < before) and "_SUCCESS" in child_names(spark, path):
-            return [tuple(r) for r in spark.read.parquet(path).select("version", "first", "last").collect()]
-    return []
+def write_batch(rows: DataFrame, out_dir: str, name: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    rows.write.mode("overwrite").partitionBy(*by).parquet(f"{out_dir}/{name}/batch={batch_id}")
 
 
-def commit(spark: SparkSession, out_dir: str, batch_id: int, older: list[Version], first: int | None) -> None:
-    """Make the batch's slices, from ``first`` on, the newest ones (None: the batch had no rows)."""
-    kept = older
-    if first is not None:
-        ends = [(b, lo, first - 1 if hi is None else min(hi, first - 1)) for b, lo, hi in older]
-        kept = [v for v in ends if v[1] <= v[2]] + [(batch_id, first, None)]
-    frame = spark.createDataFrame(kept, "version bigint, first bigint, last bigint")
-    write_batch(frame.coalesce(1), out_dir, "commits", batch_id)
+def replace_slices(rows: DataFrame, path: str, by: tuple[str, ...] = ("_slice",)) -> None:
+    """Replace the partitions that ``rows`` belong to and leave all others as they are."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
-def newest(spark: SparkSession, out_dir: str, name: str, held: list[Version] | None = None) -> DataFrame:
-    """A sliced table with the newest version of each slice; keeps the ``_slice`` column."""
-    held = versions(spark, out_dir) if held is None else held
-    parts = [
-        (F.col("batch") == b) & (F.col("_slice") >= lo) & (F.lit(True) if hi is None else F.col("_slice") <= hi)
-        for b, lo, hi in held
-    ]
-    rows = spark.read.parquet(f"{out_dir}/{name}")
-    return rows.filter(reduce(lambda a, b: a | b, parts, F.lit(False))).drop("batch")
+def up_to(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> DataFrame:
+    """What the batches up to this one wrote; later ones are left out when a batch is run again."""
+    return spark.read.parquet(f"{out_dir}/{name}").filter(F.col("batch") <= batch_id)
