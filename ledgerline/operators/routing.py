@@ -79,7 +79,9 @@ def route_events(raw: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS) -> DataFram
     return full_ledger(raw, ttl).select(*LEDGER_COLUMNS)
 
 
-def route_selected(raw: DataFrame, ids: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS) -> DataFrame:
+def route_selected(
+    raw: DataFrame, ids: DataFrame, ttl: int = rules.DEDUP_TTL_SECONDS, releases: DataFrame | None = None
+) -> DataFrame:
     """Wide ledger rows of the messages named in ``ids`` (column ``msg_id``), as in :func:`full_ledger`.
 
     Whether a message is a duplicate depends only on messages with its content,
@@ -89,7 +91,8 @@ def route_selected(raw: DataFrame, ids: DataFrame, ttl: int = rules.DEDUP_TTL_SE
     named = ids.select("msg_id").distinct()
     known = fingerprints(raw)
     contents = known.join(named, "msg_id", "left_semi").select("fingerprint").distinct()
-    decisions = D.dedup_ttl(known.join(contents, "fingerprint", "left_semi"), ttl)
+    copies = known.join(contents, "fingerprint", "left_semi")
+    decisions = D.dedup_ttl(copies, ttl) if releases is None else D.dedup_ttl_released(copies, releases, ttl)
     return with_outcomes(one_per_message(describe(parse_rows(raw.join(named, "msg_id", "left_semi")))), decisions)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
+from ..operators import audits as AU
 from ..operators import dedup as D
 from ..operators import delivery as DV
 from ..operators import dlq as Q_DLQ
@@ -332,17 +333,22 @@ def dlq_error_breakdown(spark, data_dir):
 REPLAY_SEQ_BASE = 1 << 62
 
 
-def replay_roundtrip(spark, data_dir):
-    """Route replayed dead letters together with the log, each after a release of its content."""
+def _with_replays(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+    """Replayed dead letters, and the log with them as new messages that come last at their instant."""
     new = Q_DLQ.replay_dead_letters(*_dlq(spark, data_dir))
     new_raw = new.select(
         F.col("new_msg_id").alias("msg_id"), F.col("target_stream").alias("stream"), "arrival_ts",
         (F.lit(REPLAY_SEQ_BASE) + F.col("request_id")).alias("seq"), F.to_json("fields").alias("fields_json"),
     )
-    combined = _raw(spark, data_dir).unionByName(new_raw)
+    return new, _raw(spark, data_dir).unionByName(new_raw)
+
+
+def replay_roundtrip(spark, data_dir):
+    """Route replayed dead letters together with the log, each after a release of its content."""
+    new, combined = _with_replays(spark, data_dir)
     releases = new.select("fingerprint", F.col("arrival_ts").alias("released_at"))
-    led = RT.full_ledger(combined, releases=releases)
-    out = new.select("dlq_id", F.col("new_msg_id").alias("msg_id")).join(led, "msg_id")
+    new = new.select("dlq_id", F.col("new_msg_id").alias("msg_id"))
+    out = new.join(RT.route_selected(combined, new, releases=releases), "msg_id")
     done = F.col("outcome") == "processed"
     return out.select(
         "dlq_id", "outcome", "metric_type", F.when(done, F.col("category")).alias("category"),
@@ -350,6 +356,37 @@ def replay_roundtrip(spark, data_dir):
     )
 
 
+def replay_release_effect(spark, data_dir):
+    """Replayed messages that were accepted again only because their content was released first."""
+    new, combined = _with_replays(spark, data_dir)
+    releases = new.select("fingerprint", F.col("arrival_ts").alias("released_at"))
+    ids = new.select(F.col("new_msg_id").alias("msg_id"))
+    return AU.release_effect(new, RT.route_selected(combined, ids, releases=releases), RT.route_selected(combined, ids))
+
+
+def replay_recurrence(spark, data_dir):
+    """Whether the content of each replayed dead letter was dead-lettered again."""
+    return AU.replay_recurrence(*_dlq(spark, data_dir))
+
+
+def lost_content_audit(spark, data_dir):
+    """Content whose kept copy failed for good after later copies had been skipped."""
+    return AU.lost_content_audit(ledger(spark, data_dir), TB.attempts(spark, data_dir))
+
+
+def dead_letter_reconciliation(spark, data_dir):
+    """Owed dead letters beside stored ones; missing entries are added to the queue."""
+    from . import jobs
+
+    dead, _ = _dlq(spark, data_dir)
+    return jobs.reconcile_dead_letters(ledger(spark, data_dir), TB.attempts(spark, data_dir), dead, work_dir(spark, "reconciliation"))
+
+
+def permanent_failure_retries(spark, data_dir):
+    """Attempts of messages that fail validation, if these went through the whole retry ladder."""
+    return RY.permanent_failure_retries(ledger(spark, data_dir))
+
+
 def narrow_ledger(spark, data_dir) -> DataFrame:
     """msg_id, metric_type, outcome, error_type and arrival_ts of every message, written once."""
     checkpoint_root(spark)
