@@ -36,6 +36,9 @@ _ORDER = ("arrival_ts", "seq", "msg_id")
 #: A claim's lifetime is walked in this many steps: minutes, for a lifetime of a day.
 STEPS_PER_TTL = 1440
 
+#: A key with a larger share of all messages in one slice is decided without a shuffle.
+HEAVY_SHARE = 0.001
+
 
 def add_fingerprint(events: DataFrame, fields: str = "fields") -> DataFrame:
     return events.withColumn("fingerprint", jsontext.fingerprint(F.col(fields)))
@@ -125,30 +128,36 @@ def find_claims(rows: DataFrame, keys: list[str], ttl: int, carried: DataFrame |
     )
 
 
-def decide(rows: DataFrame, claims: DataFrame, keys: list[str], ttl: int) -> DataFrame:
+def decide(rows: DataFrame, claims: DataFrame, keys: list[str], ttl: int, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """Decide every message from the claims (at most one per key and slice).
 
     A message at or after its own slice's claim is decided by that claim; an
-    earlier one falls inside the claim of the slice before.
+    earlier one falls inside the claim of the slice before. Both claims of a key
+    and slice are put into one row first, so messages are joined once. Keys that
+    hold more than ``heavy_share`` of all messages in a slice number less than
+    ``1 / heavy_share``: their claims are broadcast, and their messages stay where they are.
     """
-    own = claims.select(
-        *keys, "_slice", F.col("claim_ts").alias("_own_ts"), F.col("claim_seq").alias("_own_seq"),
-        F.col("claim_id").alias("_own_id"),
-    )
-    prev = claims.select(
-        *keys, (F.col("_slice") + 1).alias("_slice"), F.col("claim_ts").alias("_prev_ts"),
-        F.col("claim_id").alias("_prev_id"),
-    )
-    out = rows.withColumn("_slice", slice_index(F.col("arrival_ts"), ttl))
-    out = out.join(own, [*keys, "_slice"], "left").join(prev, [*keys, "_slice"], "left")
-    after_own = F.col("_own_ts").isNotNull() & (
-        F.struct("arrival_ts", "seq") >= F.struct(F.col("_own_ts").alias("arrival_ts"), F.col("_own_seq").alias("seq"))
+    checkpoint_root(rows.sparkSession)
+    at = [*keys, "_slice"]
+    rows = rows.select(*keys, *_ORDER, slice_index(F.col("arrival_ts"), ttl).alias("_slice"))
+    claim = F.struct("claim_ts", "claim_seq", "claim_id")
+    nothing = F.lit(0).cast("long").alias("_n")
+    own = claims.select(*at, claim.alias("_own"), nothing)
+    prev = claims.select(*keys, (F.col("_slice") + 1).alias("_slice"), claim.alias("_prev"), nothing)
+    counts = rows.groupBy(*at).agg(F.count(F.lit(1)).alias("_n"))
+    known = own.unionByName(prev, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
+    known = known.groupBy(*at).agg(F.max("_own").alias("_own"), F.max("_prev").alias("_prev"), F.sum("_n").alias("_n")).filter("_n > 0").checkpoint()
+    many = heavy_share * (known.agg(F.sum("_n")).first()[0] or 0)
+    heavy = F.broadcast(known.filter(F.col("_n") > many))
+    out = rows.join(heavy, at).unionByName(rows.join(heavy.select(*at), at, "left_anti").join(known, at))
+    after_own = F.col("_own").isNotNull() & (
+        F.struct("arrival_ts", "seq") >= F.struct(F.col("_own.claim_ts").alias("arrival_ts"), F.col("_own.claim_seq").alias("seq"))
     )
-    claimed_at = F.when(after_own, F.col("_own_ts")).otherwise(F.col("_prev_ts"))
-    claim_id = F.when(after_own, F.col("_own_id")).otherwise(F.col("_prev_id"))
+    deciding = F.when(after_own, F.col("_own")).otherwise(F.col("_prev"))
+    out = out.withColumn("_claim", deciding)
     return out.select(
-        *keys, *_ORDER, (F.col("msg_id") != claim_id).alias("duplicate"), claimed_at.alias("claimed_at"),
-        add_seconds(claimed_at, ttl).alias("expires_at"), claim_id.alias("claim_id"),
+        *keys, *_ORDER, (F.col("msg_id") != F.col("_claim.claim_id")).alias("duplicate"), F.col("_claim.claim_ts").alias("claimed_at"),
+        add_seconds(F.col("_claim.claim_ts"), ttl).alias("expires_at"), F.col("_claim.claim_id").alias("claim_id"),
     )
 
 

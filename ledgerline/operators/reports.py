@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions import text as T
+from ..functions.jsontext import canonical_text
 from ..functions.ranking import top_k
 from ..functions.timegrid import iso_utc_text, parse_source_time, seconds_between
 from . import transform as TR
@@ -160,13 +161,17 @@ def top_duplicate_fingerprints(decided: DataFrame, raw: DataFrame, top: int = 20
 
 
 WIRE_COLUMNS = [
-    "event_id", "event_type", "source", "source_timestamp", "data", "processed_at", "category", "data_size_bytes",
-    "priority",
+    "event_id", "event_type", "source", "source_timestamp", "data", "metadata", "processed_at", "category",
+    "data_size_bytes", "priority",
 ]
 
 
 def processed_to_wire(processed: DataFrame) -> DataFrame:
-    """The string map written to the output stream; absent (NULL) fields are left out."""
+    """The string map written to the output stream; absent (NULL) fields are left out.
+
+    ``metadata`` is key-sorted JSON text, in the form that fingerprints are taken of.
+    """
+    processed = processed.withColumn("metadata", F.when(F.col("metadata").isNotNull(), canonical_text(F.col("metadata"), ())))
     values = {
         "processed_at": iso_utc_text(F.col("processed_at")),
         "data_size_bytes": F.col("data_size_bytes").cast("string"),
@@ -175,9 +180,7 @@ def processed_to_wire(processed: DataFrame) -> DataFrame:
     for c in WIRE_COLUMNS:
         pairs += [F.lit(c), values.get(c, F.col(c))]
     wire = F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
-    return processed.select(
-        "msg_id", wire.alias("wire"), F.when(F.col("metadata").isNotNull(), F.to_json("metadata")).alias("metadata_json")
-    )
+    return processed.select("msg_id", wire.alias("wire"), F.col("metadata").alias("metadata_json"))
 
 
 def payload_size_stats(processed: DataFrame) -> DataFrame:

@@ -66,12 +66,32 @@ def test_decisions_match_sequential_model(spark):
 
 
 def test_claims_that_run_out_within_a_busy_minute(spark):
-    """Copies every seven seconds: each claim ends between two messages of one minute."""
-    rows = [(f"m{i}", "busy", i * 7.0, i) for i in range(3000)]
+    """Several copies in each step of the walk, so that each claim ends between two messages of one step."""
+    rows = [(f"m{i}", "busy", i * 0.7, i) for i in range(60_000)]
     got = _decisions(D.dedup_ttl(_msgs(spark, rows), ttl=3600))
     assert got == _model(rows, ttl=3600.0)
 
 
+def test_a_hot_key_stays_spread(spark):
+    """Half of the log is one content; no task gets much more than its share when it is decided."""
+    hot = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+    rows = spark.range(40_000).select(
+        F.col("id").cast("string").alias("msg_id"), hot.alias("fingerprint"), F.timestamp_seconds(1_740_787_200 + F.col("id")).alias("arrival_ts"), F.col("id").alias("seq")
+    ).repartition(8)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = D.dedup_ttl(rows)
+        sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 40_000 and max(sizes) < 8_000
+    assert out.filter("not duplicate").count() == 20_001
+
+
 def test_partitioning_does_not_change_result(spark):
     rows = _random_rows(11)
     a = _decisions(D.dedup_ttl(_msgs(spark, rows).repartition(1)))

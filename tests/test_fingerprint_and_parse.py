@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import jsontext
 
+from .helpers import raw_frame
+
 
 def _py_fingerprint(m: dict) -> str:
     kept = {k: v for k, v in m.items() if k not in ("retry_count", "timestamp")}
@@ -52,3 +54,12 @@ def test_parse_object_rules(spark):
     assert out[8].m is None and out[8].r == "invalid_json"
     assert dict(out[9].m) == {} and out[9].r is None
     assert dict(out[10].m) == {"a": "b"}
+
+
+def test_wire_holds_metadata_in_fingerprint_form(spark):
+    from ledgerline.operators import reports, routing
+
+    body = {"type": "order_created", "data": "x", "tenant": 'é"', "a": "1"}
+    row = reports.processed_to_wire(routing.processed_events(routing.full_ledger(raw_frame(spark, [body])))).first()
+    assert row.wire["metadata"] == row.metadata_json == '{"a": "1", "tenant": "\\u00e9\\""}'
+    assert "event_id" not in row.wire and row.wire["data"] == "x"
