@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .rows import table
+from .rows import saved, table
 
 VERSION = "WARC/1.1"
 DATE = "2025-03-01T00:00:00Z"
 #: About the size of an archive file. A reader holds one archive at a time.
 ARCHIVE_BYTES = 16_000_000
+#: Bits of the filter of repeated pages, 8 MB. With very many repeats, more pages are looked up exactly.
+FILTER_BITS = 1 << 26
 END = "\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP = b"\x1f\x8b\x08"
@@ -43,28 +45,51 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     the smallest key is a response; the others are revisit records that name it
     and repeat its digest and length without the body. A NULL body is empty, a
     NULL address is left out. Pages that share the smallest key are all responses.
+
+    Repeats are found on digests alone. A page that the filter of repeats doesn't
+    know is written from where it was read; the others are looked up exactly.
     """
     payload = F.coalesce(F.col(body), F.lit(""))
     rows = pages.select(F.col(key).alias("_key"), F.regexp_replace(F.col(url), r"[\r\n]", "").alias("_url"), payload.alias("_body"))
     rows = rows.withColumns({"_sha1": F.sha1(F.col("_body").cast("binary")), "_bytes": F.octet_length("_body").cast("long")})
-    copies = rows.filter(F.col("_bytes") >= revisit_from).groupBy("_sha1").agg(F.min("_key").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-    rows = rows.join(copies, "_sha1", "left")
-    again = (F.col("_first") != F.col("_key")) & (F.col("_bytes") >= revisit_from)
-    again = F.coalesce(again, F.lit(False))
+    digests = saved(rows.drop("_body"), "archive-digests")
+    large = digests.filter(F.col("_bytes") >= revisit_from)
+    copies = large.groupBy("_sha1").agg(F.min("_key").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    revisits = saved(large.join(copies, "_sha1").filter("_first != _key"), "archive-revisits")
+    rows = _maybe_among(rows, revisits, ["_key", "_sha1"])
+    alone = rows.filter("NOT _maybe").drop("_maybe")
+    checked = rows.filter("_maybe").drop("_maybe").join(revisits.select("_key", "_sha1"), ["_key", "_sha1"], "left_anti")
+    mean = digests.agg(F.avg("_bytes")).first()[0] or 0
+    rows = alone.unionByName(checked).unionByName(revisits, allowMissingColumns=True)
+    records = rows.select(F.concat(_head(), F.coalesce("_body", F.lit(""))).alias("value"))
+    records.write.option("lineSep", END).option("maxRecordsPerFile", max(1, int(archive_bytes / (mean + 400)))).text(path)
+
+
+def _maybe_among(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_maybe``: false only if no row of ``others`` has the same ``keys``, by a bitmap of their hashes."""
+    place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = others.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(_byte, _bit) & 1") == 1
+    found = rows.withColumn("_part", part).join(F.broadcast(bitmaps), "_part", "left")  # FILTER_BITS at most
+    found = found.withColumns({"_byte": byte, "_bit": (bit % 8).cast("int")})
+    return found.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias("_maybe"))
+
+
+def _head():
+    """The header of a page's record; a revisit has ``_first``."""
+    again = F.col("_first").isNotNull()
     name = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     line = lambda label, value: F.coalesce(F.concat(F.lit(f"\r\n{label}: "), value), F.lit(""))
-    head = F.concat(
+    return F.concat(
         F.lit(VERSION), line("WARC-Type", F.when(again, "revisit").otherwise("response")), line("WARC-Record-ID", name(F.col("_key"))),
         line("WARC-Date", F.lit(DATE)), line("WARC-Target-URI", F.col("_url")), line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), _base32(F.col("_sha1")))),
-        line("WARC-Refers-To", F.when(again, name(F.col("_first")))),
+        line("WARC-Refers-To", name(F.col("_first"))),
         line("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         line("X-Payload-Length", F.when(again, F.col("_bytes").cast("string"))),
         line("Content-Length", F.when(again, "0").otherwise(F.col("_bytes").cast("string"))), F.lit(END),
     )
-    records = rows.select(F.concat(head, F.when(again, "").otherwise(F.col("_body"))).alias("value"))
-    mean = pages.agg(F.avg(F.octet_length(payload))).first()[0] or 0
-    per_file = max(1, int(archive_bytes / (mean + 400)))
-    records.write.option("lineSep", END).option("maxRecordsPerFile", per_file).text(path)
 
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
