@@ -22,8 +22,11 @@ ARCHIVE_BYTES = 16_000_000
 FILTER_BITS = 1 << 26
 END = "\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+#: A line break within a header field, and the mark of an HTTP body sent in chunks.
+FOLDED = re.compile(rb"\r\n[ \t]+")
+CHUNKED = re.compile(r"(?im)^transfer-encoding:.*chunked")
 GZIP = b"\x1f\x8b\x08"
-RECORD = "record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
+RECORD = "record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary, http_header string"
 
 
 def digest(payload: bytes) -> str:
@@ -104,33 +107,57 @@ def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     return (b"".join(content), min(end, len(data)) - len(unpack.unused_data)) if unpack.eof else None
 
 
-def _record(data: bytes, at: int) -> tuple[tuple, int] | None:
-    """The record at ``at`` and where the next may begin, or None unless its header, length, end mark and digest are right."""
+def _agrees(said: str | None, data: bytes) -> bool:
+    """Whether ``data`` has the digest ``said``, such as ``sha1:`` and base32 or hexadecimal; absent or of an unknown kind, it can't disagree."""
+    kind, colon, value = (said or "").partition(":")
+    if not colon or kind.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    right = hashlib.new(kind.lower(), data).digest()
+    return value.rstrip("=").upper() == base64.b32encode(right).decode().rstrip("=") or value.lower() == right.hex()
+
+
+def _record(data: bytes, at: int) -> tuple[tuple | None, int] | None:
+    """The record at ``at`` and where the next may begin.
+
+    None unless its header, length and end mark are right. If only its digests
+    are wrong and another record or the end follows, its place is known but its
+    content isn't to be trusted: the record itself is None then.
+
+    In a record of an HTTP response, the payload is what follows the HTTP header.
+    The payload of a chunked response is left as sent and its digest isn't
+    checked, because writers take it before or after joining the chunks.
+    """
     if not VERSION_LINE.match(data, at):
         return None
     stop = data.find(b"\r\n\r\n", at)
     if stop < 0:
         return None
     fields = {}
-    for text in data[at:stop].split(b"\r\n")[1:]:
+    for text in FOLDED.sub(b" ", data[at:stop]).split(b"\r\n")[1:]:
         label, colon, value = text.partition(b":")
         if not colon:
             return None
         fields[label.strip().lower()] = value.strip().decode("utf-8", "replace")
     length = fields.get(b"content-length", "")
-    if not (length.isascii() and length.isdigit()):
+    if not (length.isascii() and length.isdigit() and len(length) < 19):
         return None
     begin = stop + 4
     end = begin + int(length)
     if data[end : end + 4] != b"\r\n\r\n":
         return None
-    payload, said = data[begin:end], fields.get(b"warc-payload-digest", "").removeprefix("sha1:")
-    kind = fields.get(b"warc-type")
-    if kind == "response" and said and said != digest(payload):
-        return None
-    size = fields.get(b"x-payload-length", "") if kind == "revisit" else length
+    block, said = data[begin:end], fields.get(b"warc-payload-digest")
+    kind, payload, http = fields.get(b"warc-type"), block, None
+    if fields.get(b"content-type", "").lower().startswith("application/http"):
+        head, _, payload = block.partition(b"\r\n\r\n")
+        http = head.decode("utf-8", "replace")
+    checked = kind in ("response", "resource") and not (http and CHUNKED.search(http))
+    if not _agrees(fields.get(b"warc-block-digest"), block) or checked and not _agrees(said, payload):
+        known = end + 4 == len(data) or VERSION_LINE.match(data, end + 4)
+        return (None, end + 4) if known else None
+    size = fields.get(b"x-payload-length", "") if kind == "revisit" else str(len(payload))
     size = int(size) if size.isascii() and size.isdigit() else None
-    return (kind, fields.get(b"warc-record-id"), fields.get(b"warc-target-uri"), fields.get(b"warc-refers-to"), said or None, size, payload), end + 4
+    said = said.removeprefix("sha1:") if said else None
+    return (kind, fields.get(b"warc-record-id"), fields.get(b"warc-target-uri"), fields.get(b"warc-refers-to"), said, size, payload, http), end + 4
 
 
 def salvage(data: bytes):
@@ -138,7 +165,8 @@ def salvage(data: bytes):
 
     The archive may be plain or made of gzip members. Where a record or member
     fails its checks, reading goes on at the next place where a version line or
-    a member begins that passes them; the bytes between are one gap.
+    a member begins that passes them; the bytes between are one gap. A record
+    whose digest alone is wrong is skipped whole, with any record quoted in it.
     """
     at, bad = 0, None
     while at < len(data):
@@ -146,16 +174,19 @@ def salvage(data: bytes):
         if data.startswith(GZIP, at) and (member := _member(data, at)):
             content, after = member
             inner = 0
-            while inner < len(content) and (one := _record(content, inner)):
+            while inner < len(content) and (one := _record(content, inner)) and one[0]:
                 found.append(one[0])
                 inner = one[1]
             if inner < len(content) or not content:
                 found = [r for _, _, r in salvage(content)] if content else []
-        elif one := _record(data, at):
+        elif (one := _record(data, at)) and one[0]:
             found, after = [one[0]], one[1]
         else:
             if bad is None:
                 bad = at
+            if one:
+                at = one[1]
+                continue
             line = VERSION_LINE.search(data, at + 1)
             places = [p for p in (line.start() if line else -1, data.find(GZIP, at + 1)) if p >= 0]
             at = min(places, default=len(data))
@@ -183,7 +214,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for name, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 rows, size = [], 0
                 for offset, length, record in salvage(data.as_py()):
-                    rows.append((name, offset, length, *(record or ("quarantined", *[None] * 6))))
+                    rows.append((name, offset, length, *(record or ("quarantined", *[None] * 7))))
                     size += length
                     if size > 4_000_000:
                         yield _batch(rows)
@@ -196,7 +227,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     text, number = pa.string(), pa.int64()
-    types = [text, number, number, text, text, text, text, text, number, pa.binary()]
+    types = [text, number, number, text, text, text, text, text, number, pa.binary(), text]
     names = ["archive", "offset", "length", *(f.split()[0] for f in RECORD.split(", "))]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 

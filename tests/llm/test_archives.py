@@ -32,6 +32,31 @@ def test_damaged_archives_lose_only_the_damaged_records():
         assert read(parts[1] + parts[3][:-20]) == [bodies[1], None]
 
 
+def http_record(body, block_digest="", header="Content-Type: text/html"):
+    block = f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n".encode() + body
+    more = f"WARC-Block-Digest: {block_digest or 'sha1:' + digest(block)}\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID:\r\n <urn:x>\r\nContent-Type: application/http; msgtype=response\r\n{more}"
+    return f"{head}WARC-Payload-Digest: sha1:{digest(body)}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_responses_of_web_servers():
+    # archives made up and damaged on purpose for this test
+    one, two = http_record(b"<p>one</p>"), http_record(b"<p>two</p>")
+    found = [r for _, _, r in salvage(one + gzip.compress(two))]
+    assert [(r[1], r[5], r[6], r[7]) for r in found] == [("<urn:x>", 10, b, "HTTP/1.1 200 OK\r\nContent-Type: text/html") for b in (b"<p>one</p>", b"<p>two</p>")]
+    assert read(one.replace(b"one", b"0ne") + two) == [None, b"<p>two</p>"]
+    assert read(one.replace(b"200", b"404") + two) == [None, b"<p>two</p>"]  # only the digest of the block tells
+    assert read(http_record(b"a", "sha256:" + "0" * 64) + http_record(b"b", "unknown:1")) == [None, b"b"]
+    chunked = http_record(b"3\r\nabc\r\n0\r\n\r\n", header="Transfer-Encoding: chunked")
+    assert read(chunked.replace(b"Payload-Digest: sha1:", b"Payload-Digest: sha1:X")) == [b"3\r\nabc\r\n0\r\n\r\n"]
+
+
+def test_records_quoted_in_a_damaged_page_are_not_records():
+    # archive made up and damaged on purpose for this test
+    outer = record(1, b"see " + record(2, b"quoted") + b" here")
+    assert read(outer.replace(b"see", b"s??") + record(3, b"next")) == [None, b"next"]
+
+
 def test_round_trip_with_revisits(spark, tmp_path):
     pages = [(5, "http://a", "same é"), (3, "http://b\r\nX: 1", "same é"), (9, None, None), (8, "http://c", ""), (7, "u", "\r\n\r\nWARC/1.1\r\n"), (-2, "u", "z" * 5000)]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"), archive_bytes=3000)
