@@ -29,6 +29,8 @@ LABELLED = (
     "card [4111 1111 1111 1111]card expires", "paid with [5500-0000-0000-0004]card yesterday", "number [340000000000009]card on file", "card [4000000000000002]card was used",
     "please contact [maria at shop dot example dot net]email for more", "ask [bo (at) example (dot) org]email today", "you can write to [tom at shop dot example dot org]email", "[ann at mail dot example dot com]email", "or [lee.k (at) post (dot) example (dot) com]email , thanks",
     "call [+1 (212) 555-0142]phone now", "phone [+44 20 7946 0958]phone or write", "ring [(212) 555-0187]phone after six", "tel [555-0123]phone today", "fax [+49 30 901820]phone",
+    "card [5500.0000.0000.0004]card was lost", "by card [3400/0000/0000/009]card or cash", "dial [020 7946 0877]phone before nine", "phone [030 901855]phone and ask",
+    "train 555-0188 leaves", "look at www.example.net or example.org", "in 2003 2004 2005 2006 it grew",
     "in 1999 there were 25 people", "it costs 12.50 or 3,200 in all", "version 2.4.1 was out on 2024-05-17", "at 10:30 we met 14 others", "page 12 of 300", "a 3-2 win in 45 minutes",
     "order 20394 has 7 parts", "room 101 , floor 3", "the score was 4 - 1 , then 5 - 1", "see section 3.1.2 and table 7", "about 1 000 000 people", "token 04dbebab91ab85687d33eeaa", "id 00aa11bb22cc33dd44ee",
     "they sat at home . then it rained", "look at the dot on the map", "meet at noon , at the house", "he said (at last) that it is done", "one dot and another dot here",
@@ -192,7 +194,7 @@ def model_spans(texts: list[str], model: FieldModel, base: list[list[tuple[str,
                     whole = SPELT.finditer(texts[number], tokens[0].start(), tokens[-1].end())
                     span = next(((kind, *m.span()) for m in whole if m.start() < span[2] and span[1] < m.end()), span)
                 digits = sum(c in "0123456789" for c in texts[number][span[1] : span[2]])
-                enough = {"email": j - i >= 3 and bool(AT.search(texts[number], span[1], span[2]) or SPELT.fullmatch(texts[number], span[1], span[2])), "ip": digits >= 4 and j - i == 7, "card": 12 <= digits <= 19, "phone": 7 <= digits <= 15}[kind]
+                enough = {"email": j - i >= 3 and bool(AT.search(texts[number], span[1], span[2]) or SPELT.fullmatch(texts[number], span[1], span[2])), "ip": digits >= 4 and j - i == 7, "card": 12 <= digits <= 19 and _luhn("".join(c for c in texts[number][span[1] : span[2]] if c in "0123456789")), "phone": 7 <= digits <= 15}[kind]
                 if enough and not any(a < span[2] and span[1] < b for _, a, b in base[number]):
                     if found[number] and found[number][-1][0] == kind and span[1] < found[number][-1][2]:  # seen from two stretches
                         _, a, b = found[number].pop()

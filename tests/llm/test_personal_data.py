@@ -69,3 +69,21 @@ def test_addresses_spelt_out_without_digits_are_found():
 def test_long_numbers_with_leading_zeros():
     assert base_spans("0" * 5000 + "10.0.0.1") == [("ip", 0, 5008)]
     assert base_spans("9" * 5000 + ".0.0.1") == []
+
+
+def test_phrases_that_training_has_not_seen():
+    # invented contact details and card numbers; brackets mark the items
+    marked = [
+        "they took [6011.0000.0000.0004]card as payment", "my card is [5105/1051/0510/5100]card thanks", "you may phone [040 334455]phone on sundays",
+        "her mail was [lucy at farm dot example dot net]email then", "text [(303) 555-0111]phone first", "reach [nina (at) web.example.net]email today",
+    ]
+    plain = [
+        "please look at www.test.com", "2019 2020 2021 2022", "in 1990 1991 1992 1993 and 1994", "read docs.example.org first", "measured 0.12 0.34 0.56 0.78 times",
+        "card 12 of 52", "ticket 555-0199 was sold", "population 12 345 678 in 2011", "isbn 978-3-16-148410-0", "pick 4 8 15 16 23 42 next",
+    ]
+    texts = [re.sub(r"\[(.*)\]\w+", r"\1", t) for t in marked]
+    base = [base_spans(t) for t in texts]
+    found = model_spans(texts, fit(), base)
+    want = [re.search(r"\[(.*)\](\w+)", t) for t in marked]
+    assert [[(k, t[a:b]) for k, a, b in x + y] for t, x, y in zip(texts, base, found, strict=True)] == [[(m[2], m[1])] for m in want]
+    assert model_spans(plain, fit(), [base_spans(t) for t in plain]) == [[]] * len(plain)
