@@ -96,6 +96,17 @@ def restart_recovery(pending: DataFrame, messages: DataFrame, ledger: DataFrame)
     return out.select("worker", "started_at", "msg_id", "delivered_at", "found", "outcome", position)
 
 
+def unfinished(messages: DataFrame, deliveries: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """Messages that still need work: never acknowledged, or the original of a dead letter in the queue."""
+    acked = deliveries.filter(F.col("acked_at").isNotNull()).select("msg_id", F.lit(True).alias("_acked")).distinct()
+    dead = dead_letters.select(F.col("original_id").alias("msg_id"), F.lit(True).alias("_dead")).distinct()
+    ids = messages.select("msg_id", "stream", "arrival_ts", "seq").dropDuplicates(["msg_id"])
+    found = ids.join(acked, "msg_id", "left").join(dead, "msg_id", "left").select(
+        "msg_id", "stream", "arrival_ts", "seq", F.col("_acked").isNull().alias("unacknowledged"), F.col("_dead").isNotNull().alias("dead_lettered")
+    )
+    return found.filter("unacknowledged OR dead_lettered")
+
+
 def pending_by_consumer(recovered: DataFrame) -> DataFrame:
     return recovered.groupBy("consumer").agg(
         F.count(F.lit(1)).alias("pending"), F.min("last_delivered_at").alias("oldest_delivered_at")

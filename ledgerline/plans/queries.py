@@ -22,6 +22,7 @@ from ..operators import series as SR
 from ..operators import retry as RY
 from ..operators import reports as R
 from ..operators import routing as RT
+from ..operators import traffic as TF
 from ..operators import transform as TR
 from ..session import checkpoint_root, work_dir
 from ..sources import events as EV
@@ -225,6 +226,14 @@ def restart_recovery(spark, data_dir, worker: str | None = None):
     return jobs.restart_recovery(_raw(spark, data_dir), deliveries, events, work_dir(spark, "restart_recovery"), worker)
 
 
+def trim_message_log(spark, data_dir):
+    """Messages that stay in the log because they still need work; all others move to an archive."""
+    from . import jobs
+
+    out, queue = work_dir(spark, "trim_message_log"), Q_DLQ.current_dead_letters(*_dlq(spark, data_dir))
+    return jobs.trim_message_log(_raw(spark, data_dir), load(spark, data_dir, "deliveries"), queue, f"{out}/kept", f"{out}/archive")
+
+
 def pending_by_consumer(spark, data_dir):
     """Pending messages per consumer with the oldest delivery time."""
     return DV.pending_by_consumer(DV.pending(TB.deliveries(spark, data_dir)))
@@ -634,6 +643,21 @@ def incident_report(spark, data_dir):
     return AL.incidents(evaluate_alert_rules(spark, data_dir), TB.messages(spark, data_dir), dead)
 
 
+def traffic_anomalies(spark, data_dir):
+    """Hours in which a source fell silent or surged against its usual traffic at that time of day."""
+    return TF.traffic_anomalies(_raw(spark, data_dir))
+
+
+def failure_patterns(spark, data_dir):
+    """Smallest combinations of type, source, consumer and stream whose messages fail unusually often."""
+    return TF.failure_patterns(_raw(spark, data_dir), TB.deliveries(spark, data_dir), TB.attempts(spark, data_dir))
+
+
+def repeated_output_events(spark, data_dir):
+    """Events put out more than once, with the keys whose changes let them pass as new."""
+    return TF.repeated_output_events(ledger(spark, data_dir))
+
+
 # ---- streams ---------------------------------------------------------------------------
 
 def _routed_stream(spark, data_dir) -> str:
