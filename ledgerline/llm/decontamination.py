@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .rows import add_columns, saved, table
+from .rows import add_columns, keeping_columns, saved, table
 
 #: Maps bytes of UTF-8 text: A to Z to lower case; digits, a to z and bytes outside ASCII to themselves; others to spaces.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -198,4 +198,4 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without any benchmark passage, with their columns as they were."""
-    return find_benchmark(docs, benchmark).filter(F.size("hit_spans") == 0).select(*docs.columns)
+    return keeping_columns(docs, "text", lambda d: find_benchmark(d, benchmark).filter(F.size("hit_spans") == 0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import struct
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from .rows import chunks, saved, table
 
 ROWS_PER_GROUP = 50_000
-ROUNDS = 4
+#: More than the sequences of any group.
+GROUP_IDS = 1 << 24
 #: Entries of a worker's word cache; a full cache is emptied.
 CACHE_SIZE = 700_000
 PIECES = re.compile(rb"[a-z\x80-\xff]+|[^a-z\x80-\xff]+")
@@ -199,7 +201,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = ROWS_PER
     bound certifies the groups that can't be packed better. While the whole
     needs more sequences than the bound of all lengths, the groups put the
     pieces of sequences with room into a common pool, which is dealt and packed
-    anew; the new packing is kept where it saves sequences. Pieces must be from 1
+    anew, until that saves nothing. Pieces must be from 1
     to ``capacity`` long. Equal rows are separate pieces.
     """
     spark = pieces.sparkSession
@@ -208,10 +210,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = ROWS_PER
         counts[length] = n
     bound, names = lower_bound(counts, capacity), pieces.columns
     groups = max(1, -(-int(counts.sum()) // rows_per_group))
-    label = lambda number: F.concat_ws("-", F.lit(number), "part", "bin")
-    now = saved(_pack(pieces, groups, 0, capacity).withColumn("_bin", label(0)), "packing")
-    used, done = None, []
-    for turn in range(1, ROUNDS + 1):
+    number = lambda before: (F.lit(before).cast("long") + F.col("part")) * GROUP_IDS + F.col("bin")
+    now = saved(_pack(pieces, groups, 0, capacity).withColumn("_bin", number(0)), "packing")
+    used, done, numbered = None, [], groups
+    for turn in itertools.count(1):
         if used is None:
             used = now.filter("offset = 0").count()
         if used <= bound or groups == 1:
@@ -219,7 +221,8 @@ def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = ROWS_PER
         loose = now.filter("room > 0")
         old, rows = loose.agg(F.sum((F.col("offset") == 0).cast("long")), F.count(F.lit(1))).first()
         groups = min(groups - 1, max(1, -(-rows // rows_per_group)))
-        new = saved(_pack(loose.select(*names), groups, turn, capacity).withColumn("_bin", label(turn)), "packing")
+        new = saved(_pack(loose.select(*names), groups, turn, capacity).withColumn("_bin", number(numbered)), "packing")
+        numbered += groups
         saving = old - new.filter("offset = 0").count()
         if saving <= 0:
             break
@@ -227,7 +230,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = ROWS_PER
         now, used = new, used - saving
     for part in done:
         now = now.unionByName(part)
-    return now.select(*names, F.xxhash64("_bin").alias("sequence_id"), "offset")
+    return now.select(*names, F.col("_bin").alias("sequence_id"), "offset")
 
 
 def default_tokenizer() -> str:

@@ -64,6 +64,12 @@ def add_columns(df: DataFrame, text: str, start: Callable[[], Callable], fields:
     return df.mapInArrow(run, schema)
 
 
+def keeping_columns(docs: DataFrame, text: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)`` with the columns of ``docs`` alone, as they were, whatever names ``work`` uses for its own."""
+    names = [c if c == text else f"_{i}" for i, c in enumerate(docs.columns)]
+    return work(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def groups(batches, keys: int) -> Iterator[pa.Table]:
     """Tables of the rows that share the first ``keys`` columns; the input must be sorted by them."""
     held: list[pa.RecordBatch] = []
