@@ -12,8 +12,11 @@ STRING_MAP = MapType(StringType(), StringType())
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false"}
 
-
 _JSON_WS = " \t\n\r"
+# a string literal, or what stands between two of them
+_STRING_OR_REST = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++'
+# a number with a fraction or exponent and either 16 digits or more, or an exponent of three
+_LONG_NUMBER = r"(?<![0-9.eE+-])-?(?=[0-9]++[.eE])(?=(?:[.]?[0-9]){16}|[0-9.]++[eE][+-]?[0-9]{3})[0-9]++(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
 def json_trimmed(text: Column) -> Column:
@@ -40,17 +43,32 @@ def _decode(raw: Column, text: Column) -> Column:
     return F.when(raw.isNotNull() & whole_object, decoded)
 
 
+def _string_map(text: Column) -> Column:
+    """``text`` as a map of texts, with every digit of its numbers.
+
+    The parser reads a number with a fraction or exponent as a double. Numbers
+    that a double may not hold are quoted before and unquoted after, marked with
+    the text's own digest, which no string inside the text can hold.
+    """
+    mark = F.md5(text)
+    parts = F.regexp_extract_all(text, F.lit(_STRING_OR_REST), 0)
+    quote = lambda part: F.when(part.startswith('"'), part).otherwise(F.regexp_replace(part, F.lit(_LONG_NUMBER), F.concat(F.lit('"'), mark, F.lit('$0"'))))
+    read = lambda t: F.from_json(t, STRING_MAP, _READ_OPTIONS)
+    unquote = lambda key, value: F.replace(F.regexp_replace(value, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1")), mark, F.lit(""))
+    return F.when(text.rlike(_LONG_NUMBER), F.transform_values(read(F.array_join(F.transform(parts, quote), "")), unquote)).otherwise(read(text))
+
+
 def parse_object(text: Column) -> Column:
     """Decode JSON object text into ``map<string,string>``.
 
     String members keep their exact value, members whose value is ``null`` are
-    dropped, numbers / booleans / nested values become compact JSON text and,
-    when a key repeats, its last occurrence wins. Anything that is not a
+    dropped, numbers / booleans / nested values become compact JSON text, with
+    all digits of long numbers, and when a key repeats, its last occurrence wins. Anything that is not a
     single JSON object (bad JSON, arrays, scalars, empty text, trailing junk)
     gives NULL. For whole tables prefer :func:`with_parsed_object`, which
     decodes each body once.
     """
-    return _decode(F.from_json(text, STRING_MAP, _READ_OPTIONS), text)
+    return _decode(_string_map(text), text)
 
 
 def with_parsed_object(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -60,7 +78,7 @@ def with_parsed_object(df: DataFrame, text: str, out: str) -> DataFrame:
     an expensive expression that the next projection reads several times.
     """
     tmp = f"_{out}_decoded"
-    d = df.withColumn(tmp, F.from_json(F.col(text), STRING_MAP, _READ_OPTIONS))
+    d = df.withColumn(tmp, _string_map(F.col(text)))
     return d.withColumn(out, _decode(F.col(tmp), F.col(text))).drop(tmp)
 
 

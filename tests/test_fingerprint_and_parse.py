@@ -56,6 +56,26 @@ def test_parse_object_rules(spark):
     assert dict(out[10].m) == {"a": "b"}
 
 
+def test_long_numbers_keep_their_digits(spark):
+    bodies = {
+        '{"a": 12345678901234567890123.5}': {"a": "12345678901234567890123.5"},
+        '{"a": 12345678901234567890123.25, "s": "1.23456789012345678, \\" x", "i": 123456789012345678901}': {
+            "a": "12345678901234567890123.25", "s": '1.23456789012345678, " x', "i": "123456789012345678901"
+        },
+        '{"a": [1.5, {"k": -0.12345678901234567890}, "é"], "b": 1e400, "c": null}': {"a": '[1.5,{"k":-0.12345678901234567890},"é"]', "b": "1e400"},
+        '{"a": 1.2345678901234567, "a": 2.50}': {"a": "2.5"},
+        '{1.2345678901234567: "a"}': None,
+        '{"a": 01.2345678901234567}': None,
+        '{"a": 1.2345678901234567.8}': None,
+        '{"a": "' + '\\"1' * 50_000 + '", "b": 1.2345678901234567}': {"a": '"1' * 50_000, "b": "1.2345678901234567"},
+    }
+    rows = spark.createDataFrame([(b,) for b in bodies], "j string")
+    assert [r.m for r in jsontext.with_parsed_object(rows, "j", "m").collect()] == list(bodies.values())
+    assert [r.m for r in rows.select(jsontext.parse_object(F.col("j")).alias("m")).collect()] == list(bodies.values())
+    prints = rows.limit(2).select(jsontext.fingerprint(F.map_filter(jsontext.parse_object(F.col("j")), lambda k, v: k == "a"))).distinct()
+    assert prints.count() == 2
+
+
 def test_wire_holds_metadata_in_fingerprint_form(spark):
     from ledgerline.operators import reports, routing
 
