@@ -630,6 +630,14 @@ def process_events_batch(spark, data_dir):
     return out.select(*RT.PROCESSED_COLUMNS)
 
 
+def publish_event_tables(spark, data_dir):
+    """Typed tables of the known event types, with payload members as columns; unusable payloads are set aside."""
+    from . import jobs
+
+    out = work_dir(spark, "publish_event_tables")
+    return jobs.publish_event_tables(jobs.process_events_batch(spark, _raw(spark, data_dir), f"{out}/events"), f"{out}/published")
+
+
 def evaluate_alert_rules(spark, data_dir):
     """Monitoring job: writes the rule series and one table of firing alert runs."""
     from . import jobs
