@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 import re
 import struct
@@ -21,6 +20,8 @@ from .rows import chunks, saved, table
 ROWS_PER_GROUP = 50_000
 #: More than the sequences of any group.
 GROUP_IDS = 1 << 24
+#: What groups exchange: first by their certificates, then whatever leaves room.
+UNPROVEN, WITH_ROOM = "room > 0 AND (emptiest OR NOT proven)", "room > 0"
 #: Entries of a worker's word cache; a full cache is emptied.
 CACHE_SIZE = 700_000
 PIECES = re.compile(rb"[a-z\x80-\xff]+|[^a-z\x80-\xff]+")
@@ -176,8 +177,12 @@ def lower_bound(counts: np.ndarray, capacity: int) -> int:
 
 
 def _pack(rows: DataFrame, groups: int, seed: int, capacity: int) -> DataFrame:
-    """Pack each of ``groups`` random groups of pieces; ``room`` is what its bin leaves free, ``proven`` says that the group can't do with fewer bins."""
-    fields = [f for f in rows.schema.names if f not in ("bin", "offset", "room", "proven", "part")]
+    """Pack each of ``groups`` random groups of pieces.
+
+    ``room`` is what a piece's bin leaves free, ``proven`` says that the group can't
+    do with fewer bins, ``emptiest`` that no other bin of the group has more room.
+    """
+    fields = [f for f in rows.schema.names if f not in ("bin", "offset", "room", "proven", "emptiest", "part")]
     rows = rows.select(*fields, F.pmod(F.xxhash64(F.lit(seed), *fields), F.lit(groups)).alias("part"))
     at = fields.index("length")
 
@@ -186,23 +191,26 @@ def _pack(rows: DataFrame, groups: int, seed: int, capacity: int) -> DataFrame:
         bins, offsets = best_fit(lengths, capacity)
         filled = np.bincount(bins, lengths).astype(np.int64)
         proven = len(filled) == lower_bound(np.bincount(lengths, minlength=capacity + 1), capacity)
-        for name, values in (("bin", bins), ("offset", offsets), ("room", capacity - filled[bins]), ("proven", np.full(len(bins), proven))):
+        added = {"bin": bins, "offset": offsets, "room": capacity - filled[bins], "proven": np.full(len(bins), proven), "emptiest": bins == filled.argmin()}
+        for name, values in added.items():
             group = group.append_column(name, pa.array(values))
         return group
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.groupBy("part").applyInArrow(pack, f"{schema}, bin long, offset long, room long, proven boolean")
+    return rows.groupBy("part").applyInArrow(pack, f"{schema}, bin long, offset long, room long, proven boolean, emptiest boolean")
 
 
 def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = ROWS_PER_GROUP) -> DataFrame:
     """Put pieces into sequences of at most ``capacity``: adds ``sequence_id`` and ``offset``.
 
-    Random groups of pieces are packed apart by best-fit decreasing. A lower
-    bound certifies the groups that can't be packed better. While the whole
-    needs more sequences than the bound of all lengths, the groups put the
-    pieces of sequences with room into a common pool, which is dealt and packed
-    anew, until that saves nothing. Pieces must be from 1
-    to ``capacity`` long. Equal rows are separate pieces.
+    Random groups of pieces are packed apart by best-fit decreasing, and a lower
+    bound certifies those that can't be packed better. While the whole needs more
+    sequences than the bound of all lengths, groups exchange pieces: those without
+    a certificate put the pieces of all sequences with room into a common pool,
+    certified ones only those of their emptiest sequence. The pool is dealt and
+    packed anew. Once that saves nothing, gaps of certified groups are opened too,
+    until that saves nothing either. Pieces must be from 1 to ``capacity`` long.
+    Equal rows are separate pieces.
     """
     spark = pieces.sparkSession
     counts = np.zeros(capacity + 1, np.int64)
@@ -212,24 +220,22 @@ def pack(pieces: DataFrame, capacity: int = 4096, rows_per_group: int = ROWS_PER
     groups = max(1, -(-int(counts.sum()) // rows_per_group))
     number = lambda before: (F.lit(before).cast("long") + F.col("part")) * GROUP_IDS + F.col("bin")
     now = saved(_pack(pieces, groups, 0, capacity).withColumn("_bin", number(0)), "packing")
-    used, done, numbered = None, [], groups
-    for turn in itertools.count(1):
-        if used is None:
-            used = now.filter("offset = 0").count()
-        if used <= bound or groups == 1:
-            break
-        loose = now.filter("room > 0")
-        old, rows = loose.agg(F.sum((F.col("offset") == 0).cast("long")), F.count(F.lit(1))).first()
-        groups = min(groups - 1, max(1, -(-rows // rows_per_group)))
-        new = saved(_pack(loose.select(*names), groups, turn, capacity).withColumn("_bin", number(numbered)), "packing")
+    numbered, turn, exchanged = groups, 0, UNPROVEN
+    used = now.filter("offset = 0").count() if groups > 1 else 0
+    while used > bound:
+        turn += 1
+        pool = now.filter(exchanged)
+        old, rows = pool.agg(F.count_if(F.col("offset") == 0), F.count(F.lit(1))).first()
+        groups = max(1, -(-rows // rows_per_group))
+        new = saved(_pack(pool.select(*names), groups, turn, capacity).withColumn("_bin", number(numbered)), "packing")
         numbered += groups
         saving = old - new.filter("offset = 0").count()
-        if saving <= 0:
+        if saving > 0:
+            now, used = now.filter(f"NOT ({exchanged})").unionByName(new), used - saving
+        elif exchanged == WITH_ROOM:
             break
-        done.append(now.filter("room = 0"))
-        now, used = new, used - saving
-    for part in done:
-        now = now.unionByName(part)
+        else:
+            exchanged = WITH_ROOM
     return now.select(*names, F.col("_bin").alias("sequence_id"), "offset")
 
 

@@ -44,6 +44,13 @@ def test_groups_exchange_pieces_until_the_bound_is_met(spark):
     assert check_places(rows, 100) <= lower_bound(np.bincount(lengths, minlength=101), 100) + 1
 
 
+def test_gaps_of_certified_groups_are_filled_by_others(spark):
+    pieces = spark.createDataFrame([(i, 60) for i in range(300)] + [(i, 8) for i in range(300, 1800)], "id int, length long")
+    rows = pack(pieces, capacity=100, rows_per_group=50).collect()
+    assert len({r.id for r in rows}) == len(rows) == 1800
+    assert check_places(rows, 100) <= 1.02 * lower_bound(np.bincount([60] * 300 + [8] * 1500, minlength=101), 100)
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "id int, length long")).count() == 0
 
