@@ -48,6 +48,21 @@ def test_anchored_expiry_examples(spark):
     assert got == {"a0": False, "a20": True, "a30": False, "a50": True, "b0": False, "b24": False}
 
 
+def test_copies_within_one_lifetime_need_no_walk(spark, monkeypatch):
+    monkeypatch.setattr(D, "find_claims", None)
+    rows = [("a0", "f", 0, 0), ("a1", "f", H, 1), ("a23", "f", 23 * H, 2), ("b0", "g", 50 * H, 3)]
+    assert _decisions(D.dedup_ttl(_msgs(spark, rows))) == {"a0": False, "a1": True, "a23": True, "b0": False}
+
+
+def test_kept_messages_need_no_decision_to_hold_their_claim(spark):
+    raw = raw_frame(spark, [{"event_type": "order_created", "data": "{}"}])
+    described = routing.describe(routing.parse_rows(raw))
+    decisions = D.dedup_ttl(routing.fingerprints(raw)).filter("duplicate")
+    row = routing.with_outcomes(described, decisions).first()
+    assert (row.outcome, row.duplicate, row.claimed_at, row.claim_id) == ("processed", False, row.arrival_ts, row.msg_id)
+    assert row.expires_at - row.claimed_at == dt.timedelta(days=1)
+
+
 def _random_rows(seed, n=400):
     rnd = random.Random(seed)
     rows = []
