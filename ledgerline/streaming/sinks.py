@@ -42,12 +42,12 @@ def consume(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoin
 
 
 def write_batch(rows: DataFrame, out_dir: str, name: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
-    rows.write.mode("overwrite").partitionBy(*by).parquet(f"{out_dir}/{name}/batch={batch_id}")
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(*by).parquet(f"{out_dir}/{name}/batch={batch_id}")
 
 
 def replace_slices(rows: DataFrame, path: str, by: tuple[str, ...] = ("_slice",)) -> None:
     """Replace the partitions that ``rows`` belong to and leave all others as they are."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    rows.write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def up_to(spark: SparkSession, out_dir: str, name: str, batch_id: int) -> DataFrame:
