@@ -130,16 +130,17 @@ def consumer_throughput(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def processing_latency(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
+def processing_latency(ledger: DataFrame, deliveries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Processed messages with the latency of their deciding delivery.
 
     The deciding delivery is the one with the earliest ``acked_at`` (ties:
-    smaller delivery_id); latency = acked_at - delivered_at in seconds.
+    smaller delivery_id); latency = acked_at - delivered_at in seconds. ``keep``
+    names more columns of the ledger to return.
     """
     acks = per_message(deliveries).filter(F.col("first_ack").isNotNull()).select(
         "msg_id", F.col("first_ack.acked_at").alias("acked_at"), F.col("first_ack.delivered_at").alias("delivered_at")
     )
-    done = ledger.filter(F.col("outcome") == "processed").select("msg_id", "metric_type", "arrival_ts")
+    done = ledger.filter(F.col("outcome") == "processed").select("msg_id", "metric_type", "arrival_ts", *keep)
     out = done.join(acks, "msg_id")
     return out.withColumn("latency", seconds_between(F.col("acked_at"), F.col("delivered_at")))
 

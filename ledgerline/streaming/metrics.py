@@ -19,7 +19,7 @@ from ..operators import delivery as DV
 from ..operators import dlq
 from ..operators import metrics as MT
 from ..operators import series as SR
-from ..session import child_names
+from ..session import child_names, saved
 from . import sinks
 from .jobs import route_batch, time_slice
 
@@ -77,8 +77,9 @@ def message_samples(ledger: DataFrame, deliveries: DataFrame, attempts: DataFram
     failed = ledger.filter(F.col("outcome") == "failed").select("_slice", "metric_type", "error_type")
     tried = attempts.filter(F.col("error_type").isNotNull()).select("msg_id", "error_type").join(ledger.select("_slice", "msg_id", "metric_type"), "msg_id")
     acked = ledger.join(deliveries.filter(F.col("acked_at").isNotNull()).select("msg_id").distinct(), "msg_id")
-    latency = DV.processing_latency(ledger, deliveries).join(ledger.select("msg_id", "_slice"), "msg_id")
-    histogram = MT.latency_histogram(latency, ("_slice", "metric_type"))
+    latency = DV.processing_latency(ledger, deliveries, keep=("_slice",))
+    # three metrics read the histogram: worked out once
+    histogram = saved(MT.latency_histogram(latency, ("_slice", "metric_type")), "latency-histogram")
     total = histogram.filter(F.col("le") == rules.LATENCY_BOUND_LABELS[-1])
     seconds = "event_processing_latency_seconds"
     parts = [
