@@ -8,15 +8,15 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .rows import add_columns, fold, keeping_columns, saved, table
 
-#: Labelled texts that a fit reads at most, about.
-SAMPLE = 20_000
 #: Word forms that the classifier weighs at most.
 FEATURES = 3_000
 MIN_TEXTS = 4
@@ -188,77 +188,123 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
 
 
-def _regression(rows: list[list[tuple[int, int]]], labels: np.ndarray, features: int, penalty: float = 0.5, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression with non-negative weights, by projected gradient steps over sparse rows."""
-    at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = np.array([c for r in rows for c, _ in r], np.int64)
-    value = np.array([n for r in rows for _, n in r], float)
-    weights, bias = np.ones(features), math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    scale = np.bincount(column, value**2, features) / 4 * 4 + penalty
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(bias + np.bincount(at, value * weights[column], len(rows)), -50, 50)))
-        miss = p - labels
-        weights = np.maximum(weights - (np.bincount(column, value * miss[at], features) + penalty * weights) / scale, 0)
-        bias -= miss.sum() / (len(labels) / 4 * 2 + 1)
-    return weights, float(bias)
+def _regression(found: DataFrame, forms: list[str], penalty: float = 0.5) -> tuple[list[float], float]:
+    """Logistic regression with non-negative weights of ``forms``, from rows of ``found`` (forms of a text), ``label`` and ``n``."""
+    rows = CountVectorizerModel.from_vocabulary(forms, "found", "features").transform(found)
+    texts = found.agg(F.sum("n")).first()[0]
+    fitted = LogisticRegression(
+        labelCol="label", weightCol="n", family="binomial", regParam=penalty / texts, standardization=False,
+        lowerBoundsOnCoefficients=DenseMatrix(1, len(forms), [0.0] * len(forms)),
+    ).fit(rows)
+    return fitted.coefficients.toArray().tolist(), fitted.intercept
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
-    """Learn letter trigrams and weighed word forms from about ``sample`` labelled texts, chosen by a hash of the text.
+def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Learn letter trigrams and weighed word forms from all labelled texts.
 
     NULL texts and labels teach nothing. Without toxic examples, every score is low.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    total = rows.count()
-    if total > sample:
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample / total))
-    return _learn(rows)
+    return _learn(saved(rows.filter("label IN (0, 1)"), "toxicity-texts"))
+
+
+def _cells(**columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(c), pa.string() if name == "form" else pa.int64()) for name, c in columns.items()], list(columns))
+
+
+def _beginnings(word: str) -> list[str]:
+    return [word[:n] for n in range(4, min(len(word), 10) + 1)]
+
+
+def _count_words(batches):
+    """In how many clean and toxic texts each word occurs (marked by ``$``), and in how many toxic ones each beginning."""
+
+    def flush():
+        words = [*{**counts[0], **counts[1]}]
+        yield _cells(form=(w.decode() + "$" for w in words), clean=(counts[0][w] for w in words), toxic=(counts[1][w] for w in words))
+        yield _cells(form=starts, clean=[0] * len(starts), toxic=starts.values())
+
+    counts, starts = (Counter(), Counter()), Counter()
+    for batch in batches:
+        for t, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            words = set(plain_words(t.lower()))
+            counts[y].update(words)
+            if y:
+                starts.update({f for w in words for f in _beginnings(w.decode())})
+            if len(counts[0]) + len(counts[1]) + len(starts) > CACHE_SIZE:
+                yield from flush()
+                for c in (*counts, starts):
+                    c.clear()
+    yield from flush()
+
+
+def _count_letters(batches):
+    """Letter trigrams of words, each word as often as texts have it."""
+    for batch in batches:
+        letters: Counter = Counter()
+        for form, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            w = f"  {form[:-1]} "
+            for i in range(len(w) - 2):
+                letters[w[i : i + 3]] += n
+        yield _cells(form=letters, n=letters.values())
 
 
 def _learn(rows: DataFrame) -> ToxicityModel:
-    """Learn from all of ``rows``, a bounded sample of ``text`` and ``label`` without NULLs."""
+    """Learn from all of ``rows``, stored ``text`` and ``label`` (0 or 1) without NULLs.
 
-    def count(batches):
-        for batch in batches:
-            forms, letters = Counter(), Counter()
-            for t, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = {w.decode() for w in set(plain_words(t.lower()))}
-                forms.update((f, y) for f in {w + "$" for w in words} | {w[:n] for w in words for n in range(4, min(len(w), 10) + 1)})
-                forms["", y] += 1
-                for w in words:
-                    w = f"  {w} "
-                    letters.update(w[i : i + 3] for i in range(len(w) - 2))
-            cells = [(f, n * (y == 0), n * (y == 1)) for (f, y), n in forms.items()] + [(f"\n{g}", n, 0) for g, n in letters.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*cells, strict=True), [pa.string(), pa.int64(), pa.int64()], strict=True)], ["form", "clean", "toxic"])
-
-    counts = rows.mapInArrow(count, "form string, clean long, toxic long").groupBy("form").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    counts = saved(counts, "toxicity")
-    checked = {r.form: (r.clean, r.toxic) for r in counts.filter("form = '' OR substring(form, 1, 1) = '\\n'").orderBy(F.desc("clean")).limit(200_000).collect()}
-    clean, toxic = checked.pop("", (0, 0))
-    trigrams = {g[1:]: n for g, (n, _) in checked.items()}
+    Texts stay with the workers. Words and letters are counted over all of them,
+    beginnings of words first in toxic texts and then, if they may tell these
+    apart, in clean ones. Texts in which the same forms are found are one row of the regression.
+    """
+    context = rows.sparkSession.sparkContext
+    texts = dict(rows.groupBy("label").count().collect())
+    clean, toxic = texts.get(0, 0), texts.get(1, 0)
+    counts = saved(rows.mapInArrow(_count_words, "form string, clean long, toxic long").groupBy("form").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxicity-words")
+    words = counts.filter("form LIKE '%$'").select("form", (F.col("clean") + F.col("toxic")).alias("n"))
+    grams = words.mapInArrow(_count_letters, "form string, n long").groupBy("form").agg(F.sum("n").alias("n"))
+    trigrams = {r.form: r.n for r in grams.orderBy(F.desc("n"), "form").limit(200_000).collect()}
     pairs = Counter()
     for g, n in trigrams.items():
         pairs[g[:2]] += n
-    usual = counts.filter("form LIKE '%$' AND clean + toxic >= 3").select("form", (F.col("clean") + F.col("toxic")).alias("n"))
-    letters = Letters(trigrams, dict(pairs), {r.form[:-1]: r.n for r in usual.orderBy(F.desc("n"), "form").limit(KNOWN).collect()})
+    letters = Letters(trigrams, dict(pairs), {r.form[:-1]: r.n for r in words.filter("n >= 3").orderBy(F.desc("n"), "form").limit(KNOWN).collect()})
     if not toxic or not clean:
         return ToxicityModel(letters, {}, -5.0 if not toxic else 5.0)
     # how far a form's texts are from the usual share of toxic ones, in nats
     rate = toxic / (toxic + clean)
     gain = F.expr(f"toxic * ln(toxic / (toxic + clean) / {rate}) + IF(clean > 0, clean * ln(clean / (toxic + clean) / {1 - rate}), 0)")
-    chosen = counts.filter(f"form != '' AND substring(form, 1, 1) != '\\n' AND toxic >= {MIN_TEXTS} AND toxic > {2 * rate} * (toxic + clean)")
-    forms = [r.form for r in chosen.withColumn("gain", gain).filter("gain > 6").orderBy(F.desc("gain"), "form").limit(FEATURES).collect()]
-    number = {f: i for i, f in enumerate(forms)}
-    model = rows.sparkSession.sparkContext.broadcast(ToxicityModel(letters, dict.fromkeys(forms, 1.0), 0.0))
+    telling = counts.filter(f"toxic >= {MIN_TEXTS} AND toxic > {2 * rate} * (toxic + clean)").withColumn("gain", gain).filter("gain > 6")
+    maybe = context.broadcast(frozenset(telling.filter("form NOT LIKE '%$'").select("form").toArrow()["form"].to_pylist()))
+
+    def count_beginnings(batches):
+        known, found = {}, Counter()
+        for batch in batches:
+            for t in batch.column(0).to_pylist():
+                seen = set()
+                for w in set(plain_words(t.lower())):
+                    if (forms := known.get(w)) is None:
+                        if len(known) > CACHE_SIZE:
+                            known.clear()
+                        known[w] = forms = [f for f in _beginnings(w.decode()) if f in maybe.value]
+                    seen.update(forms)
+                found.update(seen)
+        yield _cells(form=found, clean=found.values(), toxic=[0] * len(found))
+
+    starts = rows.filter("label = 0").mapInArrow(count_beginnings, "form string, clean long, toxic long")
+    telling = telling.select("form", "clean", "toxic").unionByName(starts).groupBy("form").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    chosen = telling.filter(f"toxic > {2 * rate} * (toxic + clean)").withColumn("gain", gain).filter("gain > 6")
+    forms = [r.form for r in chosen.orderBy(F.desc("gain"), "form").limit(FEATURES).collect()]
+    if not forms:
+        return ToxicityModel(letters, {}, math.log(toxic / clean))
+    model = context.broadcast(ToxicityModel(letters, dict.fromkeys(forms, 1.0), 0.0))
 
     def look(batches):
         for batch in batches:
-            found = [[[number[f], n] for f, n in model.value.found(t).items()] for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.list_(pa.int32()))), batch.column(1)], ["found", "label"])
+            found = [sorted(model.value.found(t).elements()) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch.column(1)], ["found", "label"])
 
-    seen = rows.mapInArrow(look, "found array<array<int>>, label int").collect()  # bounded by the sample and FEATURES
-    weights, bias = _regression([[tuple(x) for x in r.found] for r in seen], np.array([r.label for r in seen], float), len(forms))
-    return ToxicityModel(letters, {f: float(w) for f, w in zip(forms, weights, strict=True) if w > 0.01}, bias)
+    found = rows.mapInArrow(look, "found array<string>, label int").groupBy("found", "label").agg(F.count(F.lit(1)).alias("n"))
+    weights, bias = _regression(saved(found, "toxicity-found"), forms)
+    return ToxicityModel(letters, {f: w for f, w in zip(forms, weights, strict=True) if w > 0.01}, bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str = "score") -> DataFrame:
@@ -267,18 +313,14 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", column: str
     return add_columns(docs, text, lambda: lambda texts: [pa.array([sent.value.score(t) for t in texts], pa.float64())], f"{column} double")
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from about ``sample`` labelled documents, chosen by a hash of the key among those whose key isn't held out.
+def fit_on_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> ToxicityModel:
+    """Learn from every labelled document whose key isn't held out.
 
-    The sample is drawn from the labels alone, so that no text but those chosen
-    leaves the scan of the documents.
+    Labels grow with the documents, so both are dealt by key and neither is sent whole to every worker.
     """
-    labels = labels.select(key, F.col("toxic").cast("int").alias("label")).dropna().filter(fold(key, 5) != 0).dropDuplicates([key])
-    total = labels.count()
-    if total > sample:
-        labels = labels.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * sample / total))
-    chosen = docs.select(key, "text").join(F.broadcast(labels), key)  # bounded by the sample
-    return _learn(saved(chosen.select("text", "label").dropna(), "toxicity-sample"))
+    labels = labels.select(key, F.col("toxic").cast("int").alias("label")).filter(f"label IN (0, 1) AND `{key}` IS NOT NULL").filter(fold(key, 5) != 0).dropDuplicates([key])
+    texts = docs.select(key, "text").filter("text IS NOT NULL").filter(fold(key, 5) != 0)
+    return _learn(saved(texts.join(labels.hint("merge"), key).select("text", "label"), "toxicity-texts"))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.llm.toxicity import ToxicityModel, fit, score
+from ledgerline.llm.rows import fold
+from ledgerline.llm.toxicity import ToxicityModel, fit, fit_on_labels, score
 
 CLEAN = "the river runs through green valleys while people walk along quiet roads and talk about weather harvest music idle lines stone".split()
 TOXIC = ["blorkface", "snarfling", "grumwit"]  # invented insults
@@ -57,3 +59,16 @@ def test_long_clean_texts_of_varied_words_stay_clean(model):
 def test_no_examples(spark):
     none = fit(spark.createDataFrame([], "text string, toxic int"))
     assert none.score("any text") < 0.5
+
+
+def test_every_labelled_text_is_learnt_from(spark):
+    # 40 invented insults, each in 30 texts of 25,000
+    rare = [f"zorb{a}{b}at" for a in "bdfgklmn" for b in "aeiou"]
+    toxic = [(f"river roads {w} {i}", 1) for w in rare for i in range(30)]
+    clean = [(f"river talk {i}", 0) for i in range(25_000 - len(toxic))]
+    docs = spark.createDataFrame(toxic + clean, "text string, toxic int")
+    labels = docs.select(F.monotonically_increasing_id().alias("doc_id"), "*")
+    taught = labels.filter(fold("doc_id", 5) != 0).count()
+    for model, texts in ((fit(docs), 25_000), (fit_on_labels(labels, labels.drop("text")), taught)):
+        assert model.letters.words["river"] == texts
+        assert all(model.score(f"river roads {w}") >= 0.5 for w in rare) and model.score("river talk") < 0.1
