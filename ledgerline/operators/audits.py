@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions import jsontext, rules
 from ..functions.timegrid import parse_instant
 from . import dlq
-from .retry import dead_letter_envelopes
 
 
 def next_after(asked: DataFrame, events: DataFrame, key: str, time: str, order: str, name: str) -> DataFrame:
@@ -83,9 +82,9 @@ def reconcile_dead_letters(owed: DataFrame, stored: DataFrame) -> DataFrame:
     return out.select("original_id", status.alias("status"), "stored_entries", "error_type", "retry_count")
 
 
-def missing_dead_letters(ledger: DataFrame, attempts: DataFrame, stored: DataFrame) -> DataFrame:
+def missing_dead_letters(owed: DataFrame, stored: DataFrame) -> DataFrame:
     """Owed dead letters of messages without any stored entry."""
-    return dead_letter_envelopes(ledger, attempts).join(stored.select("original_id").distinct(), "original_id", "left_anti")
+    return owed.join(stored.select("original_id").distinct(), "original_id", "left_anti")
 
 
 def release_effect(new: DataFrame, released: DataFrame, unreleased: DataFrame) -> DataFrame:
