@@ -184,10 +184,10 @@ def processed_to_wire(processed: DataFrame) -> DataFrame:
 
 
 def payload_size_stats(processed: DataFrame) -> DataFrame:
-    size = F.when(F.col("data").isNotNull(), F.col("data_size_bytes"))
+    size = F.col("data_size_bytes")  # NULL without a payload
     return processed.groupBy("category").agg(
         F.count(F.lit(1)).alias("messages"),
-        _count_if(F.col("data").isNotNull()).alias("with_data"),
+        _count_if(size.isNotNull()).alias("with_data"),
         F.min(size).cast("int").alias("min_size"),
         F.max(size).cast("int").alias("max_size"),
         F.avg(size).alias("mean_size"),
