@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.timegrid import add_seconds, add_seconds_col
+from ..session import saved
 from ..sources.events import one_per_message, parse_rows
 from . import transform as TR
 from .routing import describe
@@ -92,25 +93,24 @@ def failure_patterns(raw: DataFrame, deliveries: DataFrame, attempts: DataFrame,
     return left.select(*PATTERN, "messages", "failed", (F.col("failed") / F.col("messages") / overall).alias("times_overall"))
 
 
-def repeated_output_events(ledger: DataFrame) -> DataFrame:
+def repeated_output_events(ledger: DataFrame, raw: DataFrame) -> DataFrame:
     """Event ids that several processed messages carry, and the keys whose changed values let them pass as new.
 
-    ``ledger`` is the wide ledger. Values are compared by their SHA-256, so that long
-    payloads aren't shuffled, and are counted per id and key before they meet.
+    ``ledger`` needs msg_id, arrival_ts, fingerprint, event_id and outcome. Only messages whose
+    event id comes again are looked up in ``raw`` for their values, which are compared by their SHA-256.
     """
-    out = ledger.filter((F.col("outcome") == "processed") & (F.col("event_id") != ""))
+    out = saved(ledger.filter((F.col("outcome") == "processed") & (F.col("event_id") != "")).select("msg_id", "event_id", "arrival_ts", "fingerprint"), "output-events")
+    ids = saved(out.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("outputs"), F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"),
+        F.count_distinct("fingerprint").alias("fingerprints"),
+    ).filter("outputs > 1"), "repeated-events")
+    again = saved(out.join(ids.select("event_id"), "event_id", "left_semi").select("msg_id", "event_id"), "repeated-outputs")
     content = F.map_filter("fields", lambda k, v: ~k.isin(*rules.FINGERPRINT_EXCLUDED_KEYS))
-    values = F.transform(F.map_entries(content), lambda e: F.struct(e["key"].alias("key"), F.sha2(e["value"], 256).alias("value")))
-    whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("fingerprint").alias("value")))
-    keys = out.select("event_id", "arrival_ts", F.explode(F.concat(whole, values)).alias("e")).groupBy("event_id", "e.key").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("e.value").alias("kinds"), F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")
-    )
-    message = F.col("key").isNull()
-    ids = keys.groupBy("event_id").agg(
-        F.max(F.when(message, F.col("n"))).alias("outputs"), F.min("first").alias("first_arrival"), F.max("last").alias("last_arrival"),
-        F.max(F.when(message, F.col("kinds"))).alias("fingerprints"), F.collect_list(F.when(~message, F.struct("key", "n", "kinds"))).alias("keys"),
-    )
-    changed = F.filter("keys", lambda k: (k["kinds"] > 1) | (k["n"] < F.col("outputs")))
-    return ids.filter("outputs > 1").select(
-        "event_id", "outputs", "first_arrival", "last_arrival", "fingerprints", F.array_sort(F.transform(changed, lambda k: k["key"])).alias("changed_keys")
+    values = F.transform(F.map_entries(content), lambda e: F.struct(e["key"].alias("key"), F.unhex(F.sha2(e["value"], 256)).alias("value")))
+    bodies = parse_rows(raw.join(again.select("msg_id"), "msg_id", "left_semi")).select("msg_id", values.alias("values"))
+    keys = again.join(one_per_message(bodies), "msg_id").select("event_id", F.explode("values").alias("e")).groupBy("event_id", "e.key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("e.value").alias("_least"), F.max("e.value").alias("_most")
     )
+    changed = keys.join(ids.select("event_id", "outputs"), "event_id").filter("_least != _most OR n < outputs")
+    changed = changed.groupBy("event_id").agg(F.array_sort(F.collect_list("key")).alias("changed_keys"))
+    return ids.join(changed, "event_id", "left").withColumn("changed_keys", F.coalesce("changed_keys", F.array().cast("array<string>")))
