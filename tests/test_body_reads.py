@@ -50,3 +50,13 @@ def test_selected_messages_share_stored_fingerprints(log):
     before = reads.value
     assert routing.route_selected(raw, ids, known=known).count() == 3
     assert reads.value - before <= 2 * n
+
+
+def test_stored_ledger_holds_each_body_once(spark):
+    # made-up bodies: processed, duplicate, failed and unreadable
+    routed = routing.full_ledger(raw_frame(spark, [{"type": "order", "data": "1", "tenant": "a"}] * 2 + [{"data": "x"}, "no json"]))
+    stored = routing.to_store(routed)
+    forms = [F.col(c).isNotNull().cast("int") for c in ("fields_json", "fields", "data")]
+    assert {r.outcome: r.n for r in stored.select("outcome", sum(forms).alias("n")).collect()} == {"processed": 1, "duplicate": 0, "failed": 1}
+    for name, rows in routing.sink_tables(stored).items():
+        assert sorted(map(str, rows.collect())) == sorted(map(str, routing.sink_tables(routed)[name].collect())), name
