@@ -41,7 +41,7 @@ def route_batch(batch: DataFrame, batch_id: int, out_dir: str, ttl: int = rules.
         )
     log = log.filter(F.col("_slice") >= first).drop("batch", "_slice")
     decisions = D.dedup_ttl(RT.fingerprints(log), ttl, carried=open_claims)
-    routed = RT.with_outcomes(RT.describe(parse_rows(one_per_message(log))), decisions, ttl)
+    routed = RT.to_store(RT.with_outcomes(RT.describe(parse_rows(one_per_message(log))), decisions, ttl))
     sinks.replace_slices(routed.withColumn("_slice", time_slice("arrival_ts", ttl)), f"{out_dir}/routed")
 
     written = spark.read.parquet(f"{out_dir}/routed").filter(F.col("_slice") >= first)
