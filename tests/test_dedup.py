@@ -107,6 +107,17 @@ def test_a_hot_key_stays_spread(spark):
     assert out.filter("not duplicate").count() == 20_001
 
 
+def test_contents_with_many_messages_are_walked_to_the_same_decisions(spark):
+    rows = _random_rows(13)
+    few = D.decide_by_span(_msgs(spark, rows), ["fingerprint"], 86400, gathered=20)
+    assert _decisions(few) == _model(rows)
+
+
+def test_messages_are_shuffled_once(spark):
+    plan = D.dedup_ttl(_msgs(spark, _random_rows(17)))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_partitioning_does_not_change_result(spark):
     rows = _random_rows(11)
     a = _decisions(D.dedup_ttl(_msgs(spark, rows).repartition(1)))
