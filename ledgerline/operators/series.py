@@ -117,17 +117,24 @@ def sample_series(ledger: DataFrame, outcomes, step_s: int = 15) -> DataFrame:
     return out.select("p.outcome", F.timestamp_micros("t").alias("tick"), F.col("p.value").cast("long").alias("value"))
 
 
-def trailing_sum(per_tick: DataFrame, labels: list[str], value: str, range_s: int, step_s: int = 15) -> DataFrame:
-    """Sum of ``value`` over ticks in (T - range, T] for every T that has a non-empty range.
+def trailing(per_tick: DataFrame, labels: list[str], range_s: int, step_s: int = 15) -> DataFrame:
+    """Every per-tick row once for each tick ``T`` whose range (T - range, T] holds it.
 
-    Each per-tick row is copied to the range_s/step_s ticks whose range holds
-    it and summed there: a bounded fan-out of already aggregated rows.
+    Rows are shuffled before they are copied, by labels and the day of ``T``. Group the
+    copies by the labels, ``_day`` and ``T``: that needs no further shuffle.
     """
-    n = range_s // step_s
     step = step_s * MICROS
-    fanned = per_tick.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    fanned = fanned.withColumn("T", F.col("t") + F.col("_k").cast("long") * F.lit(step).cast("long"))
-    return fanned.groupBy(*labels, "T").agg(F.sum(value).alias(value))
+    last = F.col("t") + F.lit((range_s // step_s - 1) * step)
+    days = F.sequence(F.floor(F.col("t") / DAY_US), F.floor(last / DAY_US))
+    placed = per_tick.withColumn("_day", F.explode(days)).repartition(*labels, "_day")
+    copies = placed.withColumn("T", F.explode(F.sequence(F.col("t"), last, F.lit(step).cast("long"))))
+    return copies.filter(F.floor(F.col("T") / DAY_US) == F.col("_day"))
+
+
+def trailing_sum(per_tick: DataFrame, labels: list[str], value: str, range_s: int, step_s: int = 15) -> DataFrame:
+    """Sum of ``value`` over ticks in (T - range, T] for every T that has a non-empty range."""
+    summed = trailing(per_tick, labels, range_s, step_s).groupBy(*labels, "_day", "T").agg(F.sum(value).alias(value))
+    return summed.drop("_day")
 
 
 def counter_rate(failures: DataFrame, labels: list[str], range_s: int = 300, step_s: int = 15) -> DataFrame:

@@ -37,6 +37,17 @@ def test_runs_pending_then_firing(spark):
     assert zero[1].firing_since == zero[1].active_since
 
 
+def test_trailing_ranges_are_shuffled_before_they_are_copied(spark):
+    step, midnight = 15_000_000, series.DAY_US * 20_000
+    ticks = spark.createDataFrame([("a", midnight - step, 2), ("a", midnight, 3), ("b", midnight, 1)], "kind string, t long, n long")
+    summed = series.trailing_sum(ticks, ["kind"], "n", 60)
+    got = {(r.kind, (r["T"] - midnight) // step): r.n for r in summed.collect()}
+    assert got == {("a", -1): 2, ("a", 0): 5, ("a", 1): 5, ("a", 2): 5, ("a", 3): 3, **{("b", k): 1 for k in range(4)}}
+    # one shuffle, by labels and day
+    plan = summed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1
+
+
 def test_counter_rate_trailing_range(spark):
     at = [T0 + dt.timedelta(seconds=s) for s in (1, 14, 15, 300)]
     df = spark.createDataFrame([("t", "e", a) for a in at], "metric_type string, error_type string, at timestamp")
