@@ -9,7 +9,7 @@ from ..functions import jsontext, rules
 from ..functions.timegrid import slice_index
 from ..operators import dedup as D
 from ..operators import routing as RT
-from ..session import child_names
+from ..session import child_names, saved
 from ..sources.events import one_per_message, parse_rows
 from . import sinks
 
@@ -19,15 +19,20 @@ def time_slice(time: str, ttl: int) -> Column:
     return F.coalesce(slice_index(F.col(time), ttl), F.lit(0).cast("long"))
 
 
-def route_batch(batch: DataFrame, batch_id: int, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS) -> int | None:
+def route_batch(batch: DataFrame, batch_id: int, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS, bodies: bool = True) -> int | None:
     """Route one micro-batch of the message log; returns the first time slice that it changed, None if it was empty.
 
     A claim outlives only the slice it was made in, so new messages can change
     decisions in their earliest slice and later ones, and in no earlier one.
     These slices are decided anew from the log kept so far, starting from the claims
     of the slice before, and replaced in the ``routed`` table.
+
+    Without ``bodies``, for jobs that read the ledger, decisions or claims only, a body
+    is described once, as it comes, and neither kept nor shuffled.
     """
     spark = batch.sparkSession
+    if not bodies:
+        batch = RT.describe_narrow(batch, RT.LEDGER_COLUMNS)
     sinks.write_batch(batch.withColumn("_slice", time_slice("arrival_ts", ttl)), out_dir, "log", batch_id, by=("_slice",))
     if not [n for n in child_names(spark, f"{out_dir}/log/batch={batch_id}") if n.startswith("_slice=")]:
         return None
@@ -40,8 +45,14 @@ def route_batch(batch: DataFrame, batch_id: int, out_dir: str, ttl: int = rules.
             "fingerprint", F.col("claimed_at").alias("claim_ts"), F.col("seq").alias("claim_seq"), F.col("msg_id").alias("claim_id")
         )
     log = log.filter(F.col("_slice") >= first).drop("batch", "_slice")
-    decisions = D.dedup_ttl(RT.fingerprints(log), ttl, carried=open_claims)
-    routed = RT.to_store(RT.with_outcomes(RT.describe(parse_rows(one_per_message(log))), decisions, ttl))
+    if bodies:
+        decisions = D.dedup_ttl(RT.fingerprints(log), ttl, carried=open_claims)
+        routed = RT.to_store(RT.with_outcomes(RT.describe(parse_rows(one_per_message(log))), decisions, ttl))
+    else:
+        log = saved(one_per_message(log), "described-messages")
+        readable = log.select("fingerprint", "arrival_ts", "seq", "msg_id").dropna(subset=["fingerprint", "arrival_ts"])
+        routed = RT.with_outcomes(log, D.decide_by_span(readable, ["fingerprint"], ttl, open_claims), ttl)
+        routed = routed.select(*RT.LEDGER_COLUMNS, "readable", "duplicate", "claimed_at", "expires_at")
     sinks.replace_slices(routed.withColumn("_slice", time_slice("arrival_ts", ttl)), f"{out_dir}/routed")
 
     written = spark.read.parquet(f"{out_dir}/routed").filter(F.col("_slice") >= first)
@@ -55,7 +66,7 @@ def route_batch(batch: DataFrame, batch_id: int, out_dir: str, ttl: int = rules.
 
 
 def route_stream(
-    messages: DataFrame, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS, checkpoint: str | None = None
+    messages: DataFrame, out_dir: str, ttl: int = rules.DEDUP_TTL_SECONDS, checkpoint: str | None = None, bodies: bool = True
 ) -> None:
     """Route a streamed message log into one ``routed`` table, kept in time slices (see :func:`route_batch`).
 
@@ -65,12 +76,15 @@ def route_stream(
     dropped, which is always none. Read the tables that follow from the routed one
     with :func:`routed_table`.
     """
-    sinks.consume(messages, lambda batch, n: route_batch(batch, n, out_dir, ttl), checkpoint or f"{out_dir}/checkpoint")
+    sinks.consume(messages, lambda batch, n: route_batch(batch, n, out_dir, ttl, bodies), checkpoint or f"{out_dir}/checkpoint")
 
 
 def routed_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Ledger, decisions, claims, processed events, dead letters or quarantine as of the last finished micro-batch."""
-    return RT.sink_tables(spark.read.parquet(f"{out_dir}/routed").drop("_slice"))[name]
+    """Ledger, decisions, claims, processed events, dead letters or quarantine as of the last finished micro-batch.
+
+    The last three need a log that was routed with its bodies.
+    """
+    return RT.SINKS[name](spark.read.parquet(f"{out_dir}/routed").drop("_slice"))
 
 
 def decisions(spark: SparkSession, out_dir: str) -> DataFrame:

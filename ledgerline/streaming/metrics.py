@@ -128,7 +128,7 @@ def absorb(batch: DataFrame, batch_id: int, out_dir: str, period_end: str, ttl:
         sinks.replace_slices(rows.withColumn("part", F.lit(part)), f"{out_dir}/samples", ("part", "_slice"))
 
     changed = [
-        route_batch(new("raw_messages"), batch_id, out_dir, ttl),
+        route_batch(new("raw_messages"), batch_id, out_dir, ttl, bodies=False),
         file_rows(new("deliveries"), "delivery_id", out_dir, "deliveries", batch_id),
         file_rows(new("attempts").select("attempt_id", "msg_id", "error_type"), "attempt_id", out_dir, "attempts", batch_id),
     ]

@@ -64,6 +64,19 @@ def test_late_rows_and_a_repeated_batch_leave_the_batch_result(spark, tmp_path):
     check()
 
 
+def test_ledger_streamed_without_bodies_is_the_same_and_keeps_none(spark, tmp_path):
+    source, outs = str(tmp_path / "in"), [str(tmp_path / n) for n in ("whole", "narrow")]
+    for number, rows in enumerate([[(10, ORDER), (40, ORDER), (41, "no json")], [(5, ORDER), (71, {"data": "x"})]]):
+        _write(spark, source, number, rows)
+        for out, bodies in zip(outs, (True, False), strict=True):
+            jobs.route_stream(sinks.table_stream(spark, source, "raw_messages", 1), out, bodies=bodies)
+    for name in ("ledger", "decisions", "claims"):
+        whole, narrow = (sorted(map(str, jobs.routed_table(spark, out, name).collect())) for out in outs)
+        assert whole == narrow
+    for table in ("log", "routed"):
+        assert not {"fields_json", "fields", "data", "metadata"} & set(spark.read.parquet(f"{outs[1]}/{table}").columns)
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_root):
     return f"{data_root}/{request.param}"
