@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ranking import attach_scalars, running_sum
+from ..functions.ranking import running_sum
 from ..functions.timegrid import MICROS, tick_micros
+from ..session import saved
 
 DAY_US = 86_400 * MICROS
 
@@ -41,21 +42,27 @@ def _cumulate(grid: DataFrame, counts: DataFrame, partition: list[str], value: s
 
 
 def backlog_series(messages: DataFrame, deliveries: DataFrame, step_s: int = 15) -> DataFrame:
-    """stream_length (messages arrived) and backlog (arrived minus acknowledged) per tick."""
-    arr = messages.select(tick_micros(F.col("arrival_ts"), step_s).alias("t"))
-    acks = (
-        deliveries.filter(F.col("acked_at").isNotNull())
-        .groupBy("msg_id").agg(F.min("acked_at").alias("a"))
-        .select(tick_micros(F.col("a"), step_s).alias("t"))
+    """stream_length (messages arrived) and backlog (arrived minus acknowledged) per tick.
+
+    Both tables are read once: their counts per tick are stored, and the grid and
+    the running totals, which need them several times, read them from there.
+    """
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    arrived = messages.select(
+        tick_micros(F.col("arrival_ts"), step_s).alias("t"), one.alias("n_arr"), zero.alias("n_ack"), F.lit(None).cast("long").alias("last")
     )
-    arr_n = arr.groupBy("t").agg(F.count(F.lit(1)).alias("n_arr"))
-    ack_n = acks.groupBy("t").agg(F.count(F.lit(1)).alias("n_ack"))
     # a message may be acknowledged again later: the grid reaches to the last acknowledgement, the counts use the first
-    last_ack = deliveries.agg(F.max(tick_micros(F.col("acked_at"), step_s)).alias("k_hi"))
-    bounds = attach_scalars(arr_n.agg(F.min("t").alias("lo"), F.max("t").alias("a_hi")), last_ack)
-    bounds = bounds.select("lo", F.greatest("a_hi", F.coalesce("k_hi", "a_hi")).alias("hi"))
-    grid = tick_grid(bounds, step_s)
-    counts = grid.join(arr_n, "t", "left").join(ack_n, "t", "left").fillna(0, ["n_arr", "n_ack"])
+    acks = deliveries.filter(F.col("acked_at").isNotNull()).groupBy("msg_id").agg(F.min("acked_at").alias("a"), F.max("acked_at").alias("z"))
+    acked = acks.select(
+        tick_micros(F.col("a"), step_s).alias("t"), zero.alias("n_arr"), one.alias("n_ack"), tick_micros(F.col("z"), step_s).cast("long").alias("last")
+    )
+    per_tick = saved(
+        arrived.unionByName(acked).groupBy("t").agg(F.sum("n_arr").alias("n_arr"), F.sum("n_ack").alias("n_ack"), F.max("last").alias("last")),
+        "backlog-ticks",
+    )
+    arrival = F.when(F.col("n_arr") > 0, F.col("t"))
+    bounds = per_tick.agg(F.min(arrival).alias("lo"), F.greatest(F.max(arrival), F.max("last")).alias("hi"))
+    counts = tick_grid(bounds, step_s).join(per_tick.drop("last"), "t", "left").fillna(0, ["n_arr", "n_ack"])
     counts = counts.withColumn("_d", F.col("n_arr") - F.col("n_ack"))
     block = F.floor(F.col("t") / DAY_US)
     out = running_sum(counts, [], "t", "n_arr", block, "stream_length")

@@ -81,3 +81,12 @@ def test_sample_series_matches_brute_force(spark, small_dir):
     assert len(got) == 4 * got.t.nunique()
     for r in got.sample(300, random_state=3).itertuples():
         assert r.value == int(((led.outcome == r.outcome) & (led.t <= r.t)).sum())
+
+
+def test_backlog_is_worked_out_from_stored_counts(spark):
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    messages = spark.createDataFrame([("a", at(0)), ("b", at(15)), ("c", None)], "msg_id string, arrival_ts timestamp")
+    rows = [("a", at(30)), ("a", at(60)), ("b", None)]
+    found = series.backlog_series(messages, spark.createDataFrame(rows, "msg_id string, acked_at timestamp"))
+    assert [(r.stream_length, r.backlog) for r in found.orderBy("tick").collect()] == [(1, 1), (2, 2), (2, 1), (2, 1), (2, 1)]
+    assert found.inputFiles() and all("backlog-ticks" in name for name in found.inputFiles())
